@@ -31,9 +31,9 @@ def unwrap_results(df: DataFrame, body: str = "body", array_path: str = "results
     )
 
 
-def first_result_json(first: Column = F.col(FIRST)) -> Column:
+def first_result_json(first: str = FIRST) -> Column:
     """Element 0 as compact JSON text."""
-    return F.to_json(first)
+    return F.to_json(F.col(first))
 
 
 def missing_path(first: Column, required: Sequence[str]) -> Column:
