@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ingestflow.functions import ids
 from ingestflow.functions.json import object_fields, utf8_text
+from ingestflow.operators.compute import evaluate_once
 
 POSITION = ["topic", "partition", "offset"]
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -44,8 +45,9 @@ def decode_json(messages: DataFrame, fields: Sequence[str], value: str = "value"
     give their decimal text). Undeclared members are dropped. When ``parsed`` is false all fields are NULL.
     """
     keep = [c for c in messages.columns if c not in fields] if keep is None else list(keep)
-    ok, struct = object_fields(utf8_text(F.col(value)), fields)
-    staged = messages.select(*[F.col(c) for c in keep], ok.alias(parsed), struct.alias("_fields"))
+    ok, struct = object_fields(utf8_text(F.col("_value")), fields)
+    staged = evaluate_once(messages.select(*[F.col(c) for c in keep], F.col(value).alias("_value")),
+                           {parsed: ok, "_fields": struct})
     return staged.select(*keep, parsed, *[F.col("_fields")[f].alias(f) for f in fields])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ingestflow.functions import ids
 from ingestflow.functions.json import has_path, object_variant, path_text, variant_path
+from ingestflow.operators.compute import evaluate_once
 
 DOC = "_doc"
 FIRST = "_first"
@@ -22,13 +23,12 @@ def unwrap_results(df: DataFrame, body: str = "body", array_path: str = "results
     array, NULL when the body is not an object or the path is not an array) and ``_first`` (element 0 as a
     VARIANT, NULL for an empty array). Later elements are discarded, never exploded.
     """
-    staged = df.withColumn(DOC, object_variant(F.col(body)))
+    staged = evaluate_once(df, {DOC: object_variant(F.col(body))})
     arr = F.try_variant_get(F.col(DOC), variant_path(array_path), "array<variant>")
-    return staged.select(
-        "*",
-        F.when(arr.isNotNull(), F.size(arr)).cast("int").alias("n_results"),
-        F.get(arr, 0).alias(FIRST),
-    )
+    return evaluate_once(staged, {
+        "n_results": F.when(arr.isNotNull(), F.size(arr)).cast("int"),
+        FIRST: F.get(arr, 0),
+    })
 
 
 def first_result_json(first: str = FIRST) -> Column:

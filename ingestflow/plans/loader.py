@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from ingestflow.functions import ids
@@ -239,16 +239,14 @@ def _publish_batch(out_dir: str):
     from ingestflow.operators import records
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        from ingestflow.plans.producer import land_classified
+
         spark = batch.sparkSession
-        classified = P.classify_responses(batch)
-        staged = classified.select("request_id", "reject_reason",
-                                   F.to_json(F.col(records.FIRST)).alias("first_json"))
-        staged.write.mode("overwrite").parquet(runner.batch_folder(f"{out_dir}/classified", batch_id))
-        landed = spark.read.parquet(runner.batch_folder(f"{out_dir}/classified", batch_id))
-        accepted, rejected = quality.split_bad_records(landed)
+        classified = P.classify_responses(batch.select("request_id", "body", "error"))
+        accepted, rejected = land_classified(
+            spark, classified, runner.batch_folder(f"{out_dir}/classified", batch_id))
         runner.write_batch(rejected.select("request_id", "reject_reason"), f"{out_dir}/rejected", batch_id)
-        first = accepted.select("request_id", F.parse_json("first_json").alias(records.FIRST))
-        flat = P.with_random_id(records.flatten_record(first, records.FIRST, P.record_mapping(),
+        flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
                                                        keep=["request_id"]))
         runner.write_batch(flat.select("request_id", *P.RECORD_FIELDS), f"{out_dir}/outbox", batch_id)
         outbox = spark.read.parquet(runner.batch_folder(f"{out_dir}/outbox", batch_id))
@@ -301,5 +299,3 @@ def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str
     runner.run_to_end(writer, f"{out_dir}/checkpoint")
     return runner.read_upsert_log(spark, f"{out_dir}/log", STATUS_SCHEMA, ["status"])
 
-
-PARSED_FLAG = StructField("parsed", BooleanType())

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.functions.json import utf8_text
 from ingestflow.functions.text import error_kind
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day, utc_hour
 from ingestflow.operators import quality, records
@@ -26,8 +25,10 @@ DEFAULT_API_URL = "https://api.userfeed.example.test/api/"
 def unwrap_first_result(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: how many elements ``results`` held, and element 0 as JSON text."""
     P.use_last_duplicate_json_key(spark)
-    un = records.unwrap_results(P.distinct_responses(spark, folder))
-    return un.select("request_id", "n_results", records.first_result_json().alias("first_result"))
+    raw = P.load(spark, folder, "profile_responses").select("request_id", "body")
+    un = records.unwrap_results(raw)
+    out = un.select("request_id", "n_results", records.first_result_json().alias("first_result"))
+    return out.dropDuplicates(["request_id"])
 
 
 def split_bad_responses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -49,10 +50,21 @@ def split_bad_responses(spark: SparkSession, folder: str, out_dir: str | None =
 
 def flatten_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted responses as flat 12-field records without an id."""
-    flat = P.flatten_accepted(P.classify_responses(P.distinct_responses(spark, folder)))
+    raw = P.load(spark, folder, "profile_responses")
+    flat = P.flatten_accepted(P.classified_responses(raw, keep=("request_id",)))
     return flat.select("request_id", *[f for f in P.RECORD_FIELDS if f != "id"])
 
 
+def land_classified(spark: SparkSession, classified: DataFrame, path: str,
+                    keep: tuple[str, ...] = ("request_id",)) -> tuple[DataFrame, DataFrame]:
+    """Write the classification (reason and first profile, as a VARIANT) once and split what was written.
+
+    Both sides read the landed rows, so the bodies are parsed once and each response lands on one side.
+    """
+    classified.select(*keep, "reject_reason", records.FIRST).write.mode("overwrite").parquet(path)
+    return quality.split_bad_records(spark.read.parquet(path))
+
+
 def profile_batch_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Flagship batch job: landed responses to the current 11-column user table, keyed by a repeatable id.
 
@@ -63,18 +75,12 @@ def profile_batch_load(spark: SparkSession, folder: str, out_dir: str | None = N
     from ingestflow.operators.tables import latest_by_key
 
     out_dir = out_dir or new_job_dir(spark, "profile_batch_load")
-    classified = P.classify_responses(P.distinct_responses(spark, folder))
-    staged = classified.select(
-        "request_id", "reject_reason", F.to_json(F.col(records.FIRST)).alias("first_json"))
-    # Persist the parsed classification once; both sides of the split read it back.
-    staged.write.mode("overwrite").parquet(f"{out_dir}/classified")
-    landed = spark.read.parquet(f"{out_dir}/classified")
-    accepted, rejected = quality.split_bad_records(landed)
+    raw = P.load(spark, folder, "profile_responses")
+    accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
+                                         f"{out_dir}/classified")
     rejected.select("request_id", "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    first = accepted.select("request_id", F.parse_json("first_json").alias(records.FIRST))
-    flat = records.flatten_record(first, records.FIRST, P.record_mapping(), keep=["request_id"])
-    rows = P.with_seeded_id(flat)
-    table = latest_by_key(rows, "id", ["request_id"], columns=P.STORED_FIELDS)
+    flat = records.flatten_record(accepted, records.FIRST, P.record_mapping(), keep=["request_id"])
+    table = latest_by_key(P.with_seeded_id(flat), "id", ["request_id"], columns=P.STORED_FIELDS)
     table.select(*P.STORED_FIELDS).write.mode("overwrite").parquet(f"{out_dir}/created_users")
     return spark.read.parquet(f"{out_dir}/created_users")
 
@@ -109,14 +115,12 @@ def publish_profiles(spark: SparkSession, folder: str, out_dir: str | None = Non
     as JSON on ``users_created``; rejected responses are logged with their reason, and a delivery report
     says per message whether it landed."""
     out_dir = out_dir or new_job_dir(spark, "publish_profiles")
-    classified = P.classify_responses(P.distinct_responses(spark, folder))
-    classified.select("request_id", "reject_reason", F.to_json(F.col(records.FIRST)).alias("first_json")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/classified")
-    landed = spark.read.parquet(f"{out_dir}/classified")
-    accepted, rejected = quality.split_bad_records(landed)
+    raw = P.load(spark, folder, "profile_responses")
+    accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
+                                         f"{out_dir}/classified")
     rejected.select("request_id", "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    first = accepted.select("request_id", F.parse_json("first_json").alias(records.FIRST))
-    flat = P.with_random_id(records.flatten_record(first, records.FIRST, P.record_mapping(), keep=["request_id"]))
+    flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
+                                                   keep=["request_id"]))
     outbox = publish_records(spark, flat.select("request_id", *P.RECORD_FIELDS), out_dir,
                              kafka_options=kafka_options)
     if kafka_options is None:
@@ -134,20 +138,15 @@ def timed_publish_runs(spark: SparkSession, folder: str, out_dir: str | None = N
     ones are published with a fresh id, the others carry the reason they failed."""
     out_dir = out_dir or new_job_dir(spark, "timed_publish_runs")
     runs = P.load(spark, folder, "producer_runs").select("run_id", "started_at")
-    resp = P.distinct_responses(spark, folder).join(runs, on="run_id", how="inner")
-    resp = resp.filter(in_budget(F.col("requested_at"), F.col("started_at"), budget_seconds))
-    classified = P.classify_responses(resp.drop("started_at"))
-    classified.select("run_id", "request_id", "reject_reason",
-                      F.to_json(F.col(records.FIRST)).alias("first_json")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/classified")
-    landed = spark.read.parquet(f"{out_dir}/classified")
-    accepted, _ = quality.split_bad_records(landed)
-    first = accepted.select("run_id", "request_id", F.parse_json("first_json").alias(records.FIRST))
-    flat = P.with_random_id(records.flatten_record(first, records.FIRST, P.record_mapping(),
+    raw = P.load(spark, folder, "profile_responses").join(runs, on="run_id", how="inner")
+    raw = raw.filter(in_budget(F.col("requested_at"), F.col("started_at"), budget_seconds))
+    classified = P.classified_responses(raw, keep=("run_id", "request_id"))
+    accepted, _ = land_classified(spark, classified, f"{out_dir}/classified", keep=("run_id", "request_id"))
+    flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
                                                    keep=["run_id", "request_id"]))
     outbox = publish_records(spark, flat.select("run_id", "request_id", *P.RECORD_FIELDS), out_dir)
-    ids = outbox.select("request_id", "id")
-    return landed.join(ids, on="request_id", how="left").select(
+    landed = spark.read.parquet(f"{out_dir}/classified").select("run_id", "request_id", "reject_reason")
+    return landed.join(outbox.select("request_id", "id"), on="request_id", how="left").select(
         "run_id", "request_id",
         F.coalesce(F.col("reject_reason"), F.lit("published")).alias("outcome"),
         F.when(F.col("reject_reason").isNull(), F.col("id")).alias("id"))
@@ -170,7 +169,7 @@ def fetch_profiles(spark: SparkSession, folder: str, url: str = DEFAULT_API_URL,
 
 def reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Responses per producer run and reason (``accepted`` included)."""
-    classified = P.classify_responses(P.distinct_responses(spark, folder))
+    classified = P.classified_responses(P.load(spark, folder, "profile_responses"))
     reason = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return classified.groupBy("run_id", reason.alias("reason")).agg(F.count(F.lit(1)).alias("requests"))
 
@@ -233,8 +232,3 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("_variants") == 1).alias("identical"))
 
     return dupes("profile_responses", "request_id").unionByName(dupes("produce_attempts", "attempt_id"))
-
-
-def body_text(df: DataFrame) -> DataFrame:
-    """Response bodies as UTF-8 text (helper for callers landing raw bytes)."""
-    return df.withColumn("body", utf8_text(F.col("body")))

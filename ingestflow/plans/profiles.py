@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ingestflow.functions.json import path_text, string_schema
 from ingestflow.functions.text import format_address
 from ingestflow.operators import quality, records
+from ingestflow.operators.compute import evaluate_once
 from ingestflow.operators.messages import ORDER, decode_json, topic_messages
 from ingestflow.functions import ids
 from ingestflow.session import use_last_duplicate_json_key
@@ -81,11 +82,23 @@ def distinct_attempts(spark: SparkSession, folder: str) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Unwrap each response once and name its reject reason (NULL when accepted).
 
-    Keeps the response columns, ``n_results``, the first profile ``_first`` and ``reject_reason``.
+    Keeps the response columns, ``n_results``, the first profile ``_first`` and ``reject_reason``. The
+    body is parsed once per row; later filters on the reason do not parse it again.
     """
     use_last_duplicate_json_key(responses.sparkSession)
     unwrapped = records.unwrap_results(responses, body="body", array_path="results")
-    return unwrapped.withColumn("reject_reason", quality.response_reject_reason(REQUIRED_PATHS))
+    classified = evaluate_once(unwrapped, {"reject_reason": quality.response_reject_reason(REQUIRED_PATHS)})
+    return classified.drop(records.DOC)
+
+
+def classified_responses(responses: DataFrame, keep: tuple[str, ...] = ("request_id", "run_id")) -> DataFrame:
+    """Classify raw landed responses, then count each request once.
+
+    The de-duplication runs after the body has been reduced to its first profile, so the shuffle moves
+    the small profile rather than the whole response.
+    """
+    c = classify_responses(responses.select(*keep, "body", "error"))
+    return c.select(*keep, "n_results", records.FIRST, "reject_reason").dropDuplicates(["request_id"])
 
 
 def flatten_accepted(classified: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
