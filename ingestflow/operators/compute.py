@@ -18,3 +18,14 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``df`` plus ``columns``, each computed once per row and never re-inlined by the optimizer."""
     one_row = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
     return df.select("*", F.inline(one_row))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a coarse input over the available cores before CPU-heavy per-row work.
+
+    A table stored as one large row group is read by one task; JSON parsing after it would run on one
+    core. Inputs already split at least as finely as the default parallelism (any large table) are left
+    as they are, so this never adds a shuffle where the scan is already parallel.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

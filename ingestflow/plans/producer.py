@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions.text import error_kind
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day, utc_hour
 from ingestflow.operators import quality, records
+from ingestflow.operators.compute import spread
 from ingestflow.operators.messages import encode_json
 from ingestflow.plans import profiles as P
 from ingestflow.session import new_job_dir
@@ -25,7 +26,7 @@ DEFAULT_API_URL = "https://api.userfeed.example.test/api/"
 def unwrap_first_result(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: how many elements ``results`` held, and element 0 as JSON text."""
     P.use_last_duplicate_json_key(spark)
-    raw = P.load(spark, folder, "profile_responses").select("request_id", "body")
+    raw = spread(P.load(spark, folder, "profile_responses").select("request_id", "body"))
     un = records.unwrap_results(raw)
     out = un.select("request_id", "n_results", records.first_result_json().alias("first_result"))
     return out.dropDuplicates(["request_id"])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ingestflow.functions.json import path_text, string_schema
 from ingestflow.functions.text import format_address
 from ingestflow.operators import quality, records
-from ingestflow.operators.compute import evaluate_once
+from ingestflow.operators.compute import evaluate_once, spread
 from ingestflow.operators.messages import ORDER, decode_json, topic_messages
 from ingestflow.functions import ids
 from ingestflow.session import use_last_duplicate_json_key
@@ -97,7 +97,7 @@ def classified_responses(responses: DataFrame, keep: tuple[str, ...] = ("request
     The de-duplication runs after the body has been reduced to its first profile, so the shuffle moves
     the small profile rather than the whole response.
     """
-    c = classify_responses(responses.select(*keep, "body", "error"))
+    c = classify_responses(spread(responses.select(*keep, "body", "error")))
     return c.select(*keep, "n_results", records.FIRST, "reject_reason").dropDuplicates(["request_id"])
 
 
