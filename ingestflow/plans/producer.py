@@ -233,3 +233,30 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("_variants") == 1).alias("identical"))
 
     return dupes("profile_responses", "request_id").unionByName(dupes("produce_attempts", "attempt_id"))
+
+
+# Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.
+FETCH_HEALTH_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_responses)
+SELECT date_trunc('hour', requested_at) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE error IS NOT NULL OR body IS NULL) AS failed,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code <> 200) AS non_ok,
+       avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
+FROM r GROUP BY 1
+"""
+
+ATTEMPT_OUTCOMES_BY_HOUR_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM produce_attempts)
+SELECT date_trunc('hour', attempted_at) AS hour,
+       CASE WHEN error IS NULL THEN 'ok' ELSE trim(split_part(error, ':', 1)) END AS outcome,
+       count(*) AS attempts
+FROM a GROUP BY 1, 2
+"""
+
+OVERRUN_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_responses)
+SELECT r.run_id, r.request_id,
+       CAST(floor((epoch_us(r.requested_at) - epoch_us(p.started_at) - 180000000) / 1000.0) AS BIGINT) AS over_ms
+FROM r JOIN producer_runs p USING (run_id)
+WHERE r.requested_at >= p.started_at + INTERVAL 180 SECOND OR r.requested_at < p.started_at
+"""

@@ -235,3 +235,35 @@ def distinct_users_per_day_approx(spark: SparkSession, folder: str) -> DataFrame
     v = P.valid_messages(spark, folder, ["id"])
     return v.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("id_norm"), HLL_LG_K)).cast("double").alias("users_est"))
+
+
+# Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.
+TOPIC_PARTITION_STATS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM profile_messages)
+SELECT topic, partition, count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min(timestamp) AS min_ts, max(timestamp) AS max_ts,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE key IS NOT NULL) AS keyed
+FROM m GROUP BY 1, 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset" FROM profile_messages),
+n AS (SELECT topic, partition, "offset",
+             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM m)
+SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS size
+FROM n WHERE nxt > "offset" + 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH m AS (SELECT DISTINCT partition, "offset" FROM profile_messages WHERE topic = 'users_created'),
+q AS (SELECT DISTINCT query_name FROM stream_commits),
+p AS (SELECT partition, max("offset") + 1 AS log_end_offset FROM m GROUP BY 1),
+c AS (SELECT query_name, partition, max(end_offset) AS committed_offset
+      FROM stream_commits WHERE topic = 'users_created' GROUP BY 1, 2)
+SELECT q.query_name, p.partition, c.committed_offset, p.log_end_offset,
+       (SELECT count(*) FROM m WHERE m.partition = p.partition
+          AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)) AS lag_messages
+FROM q CROSS JOIN p LEFT JOIN c ON c.query_name = q.query_name AND c.partition = p.partition
+"""

@@ -90,3 +90,48 @@ def duplicate_persons(spark: SparkSession, folder: str) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, on="component").filter(F.col("group_size") >= 2).select(
         F.col("node").alias("id"), F.col("component").alias("group_id"), F.col("group_size").cast("long"))
+
+
+# Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.
+GENDER_BY_COUNTRY_SQL = """
+SELECT CASE WHEN strpos(address, ', ') > 0 THEN string_split(address, ', ')[-1] END AS country,
+       gender, count(*) AS users
+FROM created_users GROUP BY 1, 2
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = """
+SELECT CASE WHEN strpos(e, '@') > 0 AND string_split(e, '@')[-1] <> '' THEN lower(string_split(e, '@')[-1]) END
+         AS domain,
+       count(*) AS users
+FROM (SELECT trim(email) AS e FROM created_users) GROUP BY 1
+"""
+
+REGISTRATION_COHORTS_SQL = """
+SELECT CASE WHEN regexp_matches(registered_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(substr(registered_date, 1, 4) AS INTEGER) END AS year,
+       count(*) AS users
+FROM created_users GROUP BY 1
+"""
+
+POSTCODE_SHAPES_SQL = """
+SELECT country, shape, count(*) AS users,
+       CASE WHEN shape = 'missing' THEN NULL ELSE min(length(post_code)) END AS min_length
+FROM (
+  SELECT CASE WHEN strpos(address, ', ') > 0 THEN string_split(address, ', ')[-1] END AS country,
+         CASE WHEN post_code IS NULL THEN 'missing'
+              WHEN regexp_full_match(post_code, '0[0-9]*') THEN 'leading_zero'
+              WHEN regexp_full_match(post_code, '[0-9]+') THEN 'digits'
+              WHEN regexp_full_match(post_code, '[A-Za-z0-9]+( [A-Za-z0-9]+)*')
+                   AND regexp_matches(post_code, '[A-Za-z]') THEN 'alnum'
+              ELSE 'other' END AS shape,
+         post_code
+  FROM created_users)
+GROUP BY 1, 2
+"""
+
+USERNAME_COLLISIONS_SQL = """
+SELECT u AS username, count(DISTINCT id) AS ids, min(id) AS min_id
+FROM (SELECT id, lower(trim(username)) AS u FROM created_users)
+WHERE u IS NOT NULL AND u <> ''
+GROUP BY 1 HAVING count(DISTINCT id) >= 2
+"""
