@@ -29,3 +29,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Broadcast ``df`` only after counting it: a side proven small is shipped to every task; a larger
+    one falls back to a shuffle join, where adaptive execution splits skewed partitions."""
+    return F.broadcast(df) if df.count() <= max_rows else df

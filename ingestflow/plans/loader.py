@@ -18,6 +18,7 @@ from ingestflow.functions import ids
 from ingestflow.functions.json import object_fields, utf8_text
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality
+from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.tables import latest_by_key, upsert_rows
@@ -189,8 +190,8 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     commits = P.load(spark, folder, "stream_commits")
     points = resume_points(commits, query_name)
     msgs = topic_messages(P.topic_archive(spark, folder), P.TOPIC)
-    # One row per (topic, partition) of this query: a small side, joined without moving the messages.
-    new = msgs.join(F.broadcast(points), on=["topic", "partition"], how="left").filter(
+    # One row per (topic, partition) of this query: counted, then shipped to the tasks holding messages.
+    new = msgs.join(bounded_broadcast(points), on=["topic", "partition"], how="left").filter(
         F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at")))
     checked = checked_records(new.drop("resume_at"))
     checked.write.mode("overwrite").parquet(f"{out_dir}/checked")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions import ids
 from ingestflow.functions.json import object_keys, utf8_text, starts_like_object, single_json_value
 from ingestflow.functions.time import MICROS_PER_MS, utc_day
+from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import ORDER, POSITION, message_ids, topic_messages
 from ingestflow.operators.sequence import assign_to_ranges, with_max_before, with_next
 from ingestflow.plans import profiles as P
@@ -24,12 +25,6 @@ def _positions(spark: SparkSession, folder: str, topic: str | None) -> DataFrame
     return topic_messages(P.topic_archive(spark, folder), topic)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it: small sides are shipped to every task, larger ones fall
-    back to a shuffle join (where adaptive execution splits skewed partitions)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def topic_partition_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per (topic, partition): messages, offset and time span, missing offsets, null values, keyed."""
     m = _positions(spark, folder, None)
@@ -215,8 +210,8 @@ def heavy_hitter_ids_approx(spark: SparkSession, folder: str, share: float = 0.0
     distinct ids outgrow memory, so memory per task stays bounded; the total is a scalar subquery.
     """
     v = P.valid_messages(spark, folder, ["id"])
-    total = v.select(F.count(F.lit(1))).scalar()
     counts = v.groupBy(F.col("id_norm").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= F.lit(share) * total).select("id", F.col("n").cast("double").alias("messages_est"))
 
 
