@@ -19,7 +19,7 @@ from ingestflow.functions.json import path_text, string_schema
 from ingestflow.functions.text import format_address
 from ingestflow.operators import quality, records
 from ingestflow.operators.compute import evaluate_once, spread
-from ingestflow.operators.messages import ORDER, decode_json, topic_messages
+from ingestflow.operators.messages import ORDER, decode_json, encode_json, topic_messages
 from ingestflow.functions import ids
 from ingestflow.session import use_last_duplicate_json_key
 from ingestflow.sources.tables import read_table
@@ -153,3 +153,23 @@ def stored_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def profile_pipeline(responses: DataFrame, seeded: bool = True) -> DataFrame:
+    """End to end as one DataFrame transform: landed responses in, the current 11-column user table out.
+
+    Unwrap the first profile, drop rejected responses, flatten and id the record, encode it as the JSON
+    message, decode it against the stored schema, check the key and keep the latest row per id (the
+    request id orders rows of one id). ``seeded`` gives repeatable ids from the request id.
+    """
+    from ingestflow.operators.tables import latest_by_key
+
+    classified = classified_responses(responses, keep=("request_id",))
+    flat = flatten_accepted(classified)
+    with_id = with_seeded_id(flat) if seeded else with_random_id(flat)
+    messages = encode_json(with_id, RECORD_FIELDS, keep=["request_id"])
+    decoded = decode_json(messages, STORED_FIELDS, keep=["request_id"])
+    checked = quality.validate_key(decoded, key="id")
+    valid, _ = quality.split_by_key(checked)
+    rows = valid.withColumn("id", F.col("id_norm"))
+    return latest_by_key(rows, "id", ["request_id"], columns=STORED_FIELDS).select(*STORED_FIELDS)
