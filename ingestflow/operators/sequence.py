@@ -106,3 +106,26 @@ def assign_to_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str],
     hit = F.col("_cover").isNotNull() & (F.col("_pos") < F.col("_cover.e"))
     return scanned.filter(F.col("_kind") == 1).select(
         *pcols, *[F.when(hit, F.col("_cover")[c]).alias(c) for c in payload])
+
+
+def with_position_and_next(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                           values: Sequence[str], out: str = "position", prefix: str = "next_",
+                           flag: str = "has_next") -> DataFrame:
+    """Add ``out`` (1-based position within the key) and the values of the next row, in one scan."""
+    part = [*keys, bucket]
+    w = Window.partitionBy(*part).orderBy(*_cols(order))
+    inner = df.select(
+        "*", *[F.lead(v).over(w).alias(prefix + v) for v in values],
+        F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_n"))
+    summary = inner.groupBy(*part).agg(
+        F.min_by(F.struct(*[F.col(v) for v in values]), F.struct(*_cols(order))).alias("_first"),
+        F.count(F.lit(1)).alias("_size"))
+    wk = Window.partitionBy(*keys).orderBy(bucket)
+    carry = summary.select(
+        *part, F.lead("_first").over(wk).alias("_carry"),
+        F.coalesce(F.sum("_size").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    j = inner.join(carry, on=part, how="left")
+    last_in_block = F.col("_rn") == F.col("_n")
+    nxt = [F.when(last_in_block, F.col("_carry")[v]).otherwise(F.col(prefix + v)).alias(prefix + v) for v in values]
+    return j.select(*df.columns, (F.col("_rn") + F.col("_before")).cast("int").alias(out), *nxt,
+                    (~last_in_block | F.col("_carry").isNotNull()).alias(flag))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions.time import hour_bucket, utc_day
-from ingestflow.operators.sequence import with_next, with_previous, with_running_count
+from ingestflow.operators.sequence import with_position_and_next, with_previous
 from ingestflow.plans import profiles as P
 
 C = P.CONTENT_FIELDS
@@ -72,8 +72,7 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     order = ["t", "src", "partition", "offset"]
     prev = with_previous(ev, ["id"], "_b", order, C, prefix="p_")
     starts = prev.filter(~F.col("has_prev") | ~_same("", "p_")).select("id", "_b", *order, *C)
-    numbered = with_running_count(starts, ["id"], "_b", order, "version")
-    closed = with_next(numbered, ["id"], "_b", order, ["t"], prefix="next_")
+    closed = with_position_and_next(starts, ["id"], "_b", order, ["t"], out="version", prefix="next_")
     return closed.select("id", "version", F.col("t").alias("valid_from"), F.col("next_t").alias("valid_to"), *C)
 
 
