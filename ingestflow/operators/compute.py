@@ -8,7 +8,7 @@ inlined past it, and the expression runs exactly once per row, still inside whol
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,18 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(one_row))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a coarse input over the available cores before CPU-heavy per-row work.
+def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
+    """Spread a coarse input over the available cores before CPU-heavy per-row work.
 
     A table stored as one large row group is read by one task; JSON parsing after it would run on one
     core. Inputs already split at least as finely as the default parallelism (any large table) are left
-    as they are, so this never adds a shuffle where the scan is already parallel.
+    as they are, so this never adds a shuffle where the scan is already parallel. With ``keys`` the rows
+    are hash-partitioned by them, which a later grouping on the same keys reuses instead of shuffling.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -85,14 +86,19 @@ def _archive_batch(path: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(POSITION).withColumn("day", utc_day(F.col("timestamp")))
+        fresh = batch.dropDuplicates(POSITION).withColumn("day", utc_day(F.col("timestamp"))).persist()
+        # The days a batch touches are a handful of values; reading only those day folders keeps the
+        # comparison with what is already archived proportional to the batch, not to the archive.
+        days = [r.day for r in fresh.select("day").distinct().collect()]
         try:
             have = spark.read.parquet(path).select(*POSITION, "day")
-        except Exception:  # nothing archived yet
+        except AnalysisException:
             have = None
-        if have is not None:
+        if have is not None and days:
+            have = have.filter(F.col("day").isin(days))
             fresh = fresh.join(have, on=[*POSITION, "day"], how="left_anti")
         fresh.write.mode("append").partitionBy("day").parquet(path)
+        fresh.unpersist()
 
     return sink
 
@@ -201,10 +207,10 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     rows = latest_by_key(valid.select(*P.STORED_FIELDS, *ORDER), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
     rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at")) \
         .write.mode("overwrite").parquet(f"{out_dir}/upserts")
-    last = commits.filter(F.col("query_name") == F.lit(query_name)).agg(F.max("batch_id").alias("b"))
+    last = commits.filter(F.col("query_name") == F.lit(query_name)).select(F.max("batch_id")).scalar()
     read_to = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    read_to.join(last, how="left").select(
-        F.lit(query_name).alias("query_name"), (F.coalesce(F.col("b"), F.lit(-1)) + 1).alias("batch_id"),
+    read_to.select(
+        F.lit(query_name).alias("query_name"), (F.coalesce(last, F.lit(-1)) + 1).alias("batch_id"),
         "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"),
     ).write.mode("overwrite").parquet(f"{out_dir}/commits")
     return spark.read.parquet(f"{out_dir}/upserts")

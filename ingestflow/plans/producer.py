@@ -26,7 +26,7 @@ DEFAULT_API_URL = "https://api.userfeed.example.test/api/"
 def unwrap_first_result(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: how many elements ``results`` held, and element 0 as JSON text."""
     P.use_last_duplicate_json_key(spark)
-    raw = spread(P.load(spark, folder, "profile_responses").select("request_id", "body"))
+    raw = spread(P.load(spark, folder, "profile_responses").select("request_id", "body"), keys=["request_id"])
     un = records.unwrap_results(raw)
     out = un.select("request_id", "n_results", records.first_result_json().alias("first_result"))
     return out.dropDuplicates(["request_id"])
@@ -73,15 +73,15 @@ def profile_batch_load(spark: SparkSession, folder: str, out_dir: str | None = N
     seeded by the request id, so a rerun writes the same keys). ``dob`` travels in the record but is not
     stored.
     """
-    from ingestflow.operators.tables import latest_by_key
-
     out_dir = out_dir or new_job_dir(spark, "profile_batch_load")
     raw = P.load(spark, folder, "profile_responses")
     accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
                                          f"{out_dir}/classified")
     rejected.select("request_id", "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
     flat = records.flatten_record(accepted, records.FIRST, P.record_mapping(), keep=["request_id"])
-    table = latest_by_key(P.with_seeded_id(flat), "id", ["request_id"], columns=P.STORED_FIELDS)
+    # Requests are counted once and the id is a digest of the request id, so ids are already unique:
+    # one row per id without another shuffle.
+    table = P.with_seeded_id(flat)
     table.select(*P.STORED_FIELDS).write.mode("overwrite").parquet(f"{out_dir}/created_users")
     return spark.read.parquet(f"{out_dir}/created_users")
 
@@ -222,14 +222,20 @@ def attempt_outcomes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids landed more than once in the response and attempt logs, and whether the copies are identical."""
+    """Ids landed more than once in the response and attempt logs, and whether the copies are identical.
+
+    Repeated ids are found from the id column alone; only rows of those ids are then compared in full,
+    so whole bodies are shuffled only for the (few) repeated requests.
+    """
     def dupes(name: str, key: str) -> DataFrame:
         t = P.load(spark, folder, name)
+        repeated = t.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+        rows = t.join(repeated.select(key), on=key, how="left_semi")
         row = F.struct(*[F.col(c) for c in t.columns])
-        per_variant = t.groupBy(F.col(key).alias("id"), row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
-        per_id = per_variant.groupBy("id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-        return per_id.filter(F.col("copies") > 1).select(
-            F.lit(name).alias("source"), F.col("id").cast("long"), F.col("copies").cast("long"),
+        variants = rows.groupBy(key, row.alias("_row")).agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
+            F.count(F.lit(1)).alias("_variants"))
+        return repeated.join(variants, on=key).select(
+            F.lit(name).alias("source"), F.col(key).cast("long").alias("id"), F.col("copies").cast("long"),
             (F.col("_variants") == 1).alias("identical"))
 
     return dupes("profile_responses", "request_id").unionByName(dupes("produce_attempts", "attempt_id"))

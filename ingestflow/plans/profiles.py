@@ -97,7 +97,7 @@ def classified_responses(responses: DataFrame, keep: tuple[str, ...] = ("request
     The de-duplication runs after the body has been reduced to its first profile, so the shuffle moves
     the small profile rather than the whole response.
     """
-    c = classify_responses(spread(responses.select(*keep, "body", "error")))
+    c = classify_responses(spread(responses.select(*keep, "body", "error"), keys=["request_id"]))
     return c.select(*keep, "n_results", records.FIRST, "reject_reason").dropDuplicates(["request_id"])
 
 

@@ -54,20 +54,23 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per streaming query and partition of ``users_created``: committed offset, log end and lag."""
     commits = P.load(spark, folder, "stream_commits")
     msgs = _positions(spark, folder, P.TOPIC).select("partition", "offset")
-    parts = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("log_end_offset"))
-    names = commits.select(F.collect_set("query_name").alias("q"))
+    parts = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("log_end_offset"),
+                                          F.count(F.lit(1)).alias("_all"))
     committed = commits.filter(F.col("topic") == F.lit(P.TOPIC)).groupBy("query_name", "partition").agg(
         F.max("end_offset").alias("committed_offset"))
+    # One row per (query, partition) with a commit: counted from the offset log, then shipped to the
+    # tasks holding messages, so the messages are never shuffled by their few partition values.
+    behind = msgs.join(bounded_broadcast(committed), on="partition").filter(
+        F.col("offset") >= F.col("committed_offset")).groupBy("query_name", "partition").agg(
+        F.count(F.lit(1)).alias("_behind"))
     # Every (query, partition) pair: the set of query names is small (one per streaming query).
-    pairs = parts.withColumn("query_name", F.explode(names.scalar())).join(
-        committed, on=["query_name", "partition"], how="left")
-    pairs = bounded_broadcast(pairs.select("query_name", "partition", "committed_offset", "log_end_offset"))
-    behind = msgs.join(pairs, on="partition").filter(
-        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    lag = behind.groupBy("query_name", "partition").agg(F.count(F.lit(1)).alias("lag_messages"))
-    return pairs.join(lag, on=["query_name", "partition"], how="left").select(
-        "query_name", "partition", "committed_offset", "log_end_offset",
-        F.coalesce(F.col("lag_messages"), F.lit(0)).cast("long").alias("lag_messages"))
+    names = commits.select(F.collect_set("query_name"))
+    pairs = parts.withColumn("query_name", F.explode(names.scalar()))
+    out = pairs.join(committed, on=["query_name", "partition"], how="left").join(
+        behind, on=["query_name", "partition"], how="left")
+    lag = F.when(F.col("committed_offset").isNull(), F.col("_all")).otherwise(F.coalesce(F.col("_behind"), F.lit(0)))
+    return out.select("query_name", "partition", "committed_offset", "log_end_offset",
+                      lag.cast("long").alias("lag_messages"))
 
 
 def micro_batch_sizes(spark: SparkSession, folder: str, block: int = OFFSET_BLOCK) -> DataFrame:
