@@ -72,10 +72,11 @@ def encode_json(df: DataFrame, columns: Sequence[str], out: str = "value",
 def inspect_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """``topic, partition, offset, value_text, valid_utf8`` of each message.
 
-    ``value_text`` is NULL when the value is NULL or not UTF-8; ``valid_utf8`` is false only in the second case.
+    ``value_text`` is NULL when the value is NULL or not UTF-8; ``valid_utf8`` is false only in the second
+    case (a NULL value holds no invalid bytes).
     """
     text = F.col("value").cast("string")
-    valid = F.is_valid_utf8(text)
+    valid = F.coalesce(F.is_valid_utf8(text), F.col("value").isNull())
     return on_topic(messages, topic).select(
         "topic", "partition", "offset",
         F.when(valid, text).alias("value_text"),

@@ -389,7 +389,7 @@ def dump_topic(folder):
     out = []
     for m in messages(folder):
         t = utf8(m["value"])
-        out.append((m["topic"], m["partition"], m["offset"], t, None if m["value"] is None else t is not None))
+        out.append((m["topic"], m["partition"], m["offset"], t, m["value"] is None or t is not None))
     return out
 
 
