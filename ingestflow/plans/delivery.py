@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day
+from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import delivery_report, first_arrivals, message_ids, topic_messages
 from ingestflow.plans import profiles as P
 from ingestflow.plans.producer import QUANTILE_ACCURACY
@@ -62,7 +63,8 @@ def run_summary(spark: SparkSession, folder: str, budget_seconds: int = P.BUDGET
     """One line per producer run: requests, requests in budget, fetch failures, hand-overs, hand-over
     errors and records that reached the topic. Every count is 0, not NULL, for a run without rows."""
     runs = P.load(spark, folder, "producer_runs").select("run_id", "state", "started_at")
-    resp = P.distinct_responses(spark, folder).join(runs.select("run_id", "started_at"), on="run_id")
+    resp = P.distinct_responses(spark, folder).join(bounded_broadcast(runs.select("run_id", "started_at")),
+                                                    on="run_id")
     in_budget = (F.col("requested_at") >= F.col("started_at")) & (
         F.col("requested_at") < plus_seconds(F.col("started_at"), budget_seconds))
     req = resp.groupBy("run_id").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions.text import error_kind
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day, utc_hour
 from ingestflow.operators import quality, records
-from ingestflow.operators.compute import spread
+from ingestflow.operators.compute import bounded_broadcast, spread
 from ingestflow.operators.messages import encode_json
 from ingestflow.plans import profiles as P
 from ingestflow.session import new_job_dir
@@ -138,7 +138,9 @@ def timed_publish_runs(spark: SparkSession, folder: str, out_dir: str | None = N
     """Time-bounded producer runs: only requests started within the run's budget are handled; accepted
     ones are published with a fresh id, the others carry the reason they failed."""
     out_dir = out_dir or new_job_dir(spark, "timed_publish_runs")
-    runs = P.load(spark, folder, "producer_runs").select("run_id", "started_at")
+    # One row per run (counted before it is broadcast): the runaway run's many requests never meet
+    # in one task.
+    runs = bounded_broadcast(P.load(spark, folder, "producer_runs").select("run_id", "started_at"))
     raw = P.load(spark, folder, "profile_responses").join(runs, on="run_id", how="inner")
     raw = raw.filter(in_budget(F.col("requested_at"), F.col("started_at"), budget_seconds))
     classified = P.classified_responses(raw, keep=("run_id", "request_id"))
@@ -177,7 +179,7 @@ def reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def overrun_requests(spark: SparkSession, folder: str, budget_seconds: int = P.BUDGET_SECONDS) -> DataFrame:
     """Requests started outside their run's budget, with how far past its end (negative: before start)."""
-    runs = P.load(spark, folder, "producer_runs").select("run_id", "started_at")
+    runs = bounded_broadcast(P.load(spark, folder, "producer_runs").select("run_id", "started_at"))
     resp = P.distinct_responses(spark, folder).select("request_id", "run_id", "requested_at")
     j = resp.join(runs, on="run_id", how="inner")
     over = ~in_budget(F.col("requested_at"), F.col("started_at"), budget_seconds)
