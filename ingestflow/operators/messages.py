@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions import ids
 from ingestflow.functions.json import object_fields, utf8_text
 from ingestflow.operators.compute import evaluate_once
+from ingestflow.operators.records import expand_struct
 
 POSITION = ["topic", "partition", "offset"]
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -48,7 +49,7 @@ def decode_json(messages: DataFrame, fields: Sequence[str], value: str = "value"
     ok, struct = object_fields(utf8_text(F.col("_value")), fields)
     staged = evaluate_once(messages.select(*[F.col(c) for c in keep], F.col(value).alias("_value")),
                            {parsed: ok, "_fields": struct})
-    return staged.select(*keep, parsed, *[F.col("_fields")[f].alias(f) for f in fields])
+    return expand_struct(staged, "_fields", keep=[*keep, parsed])
 
 
 def message_ids(messages: DataFrame, value: str = "value") -> DataFrame:

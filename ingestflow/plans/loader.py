@@ -22,12 +22,14 @@ from ingestflow.operators import quality
 from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
                                            message_ids, topic_messages)
+from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import latest_by_key, upsert_rows
 from ingestflow.plans import profiles as P
 from ingestflow.session import new_job_dir
 from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic
 from ingestflow.streaming import runner
+from ingestflow.streaming.jobs import incremental_load
 
 LOADER_QUERY = "users_to_table"
 
@@ -118,6 +120,8 @@ VALID_ROW_SCHEMA = StructType(
     [StructField(f, StringType()) for f in P.STORED_FIELDS]
     + [StructField("timestamp", TimestampType()), StructField("partition", IntegerType()),
        StructField("offset", LongType())])
+TABLE_SCHEMA = StructType([StructField(f, StringType()) for f in P.STORED_FIELDS]
+                          + [StructField("written_at", TimestampType())])
 REJECT_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
                             StructField("offset", LongType()), StructField("key_status", StringType())])
 
@@ -130,12 +134,12 @@ def checked_records(messages: DataFrame) -> DataFrame:
 
 
 def _loader_batch(out_dir: str):
-    """foreachBatch of the table loader: valid rows to the change log, the rest to the reject log."""
+    """foreachBatch of the table loader (on checked records): valid rows to the change log, the rest to
+    the reject log, both from one landed copy of the batch."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        staged = checked_records(batch)
+    def sink(staged: DataFrame, batch_id: int) -> None:
         staged.write.mode("overwrite").parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
-        landed = batch.sparkSession.read.parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
+        landed = staged.sparkSession.read.parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
         valid, rejected = quality.split_by_key(landed)
         runner.write_batch(valid.select(*VALID_ROW_SCHEMA.fieldNames()), f"{out_dir}/changes", batch_id)
         runner.write_batch(rejected.select(*REJECT_SCHEMA.fieldNames()), f"{out_dir}/rejected", batch_id)
@@ -147,7 +151,7 @@ def current_table(base: DataFrame, changes: DataFrame) -> DataFrame:
     """The keyed table after applying the change log: per id, its greatest change by (timestamp,
     partition, offset) replaces the stored row in full and ``written_at`` becomes that timestamp."""
     incoming = changes.select(*P.STORED_FIELDS, F.col("timestamp").alias("written_at"), "partition", "offset")
-    cur = base.select(*P.STORED_FIELDS, "written_at")
+    cur = conform_columns(base, TABLE_SCHEMA)
     return upsert_rows(cur, incoming, "id", ["written_at", "partition", "offset"])
 
 
@@ -156,7 +160,7 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
     into the keyed user table. The offset checkpoint makes a restart read only later offsets."""
     out_dir = out_dir or new_job_dir(spark, "stream_users_to_table")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    runner.run_to_end(src.writeStream.foreachBatch(_loader_batch(out_dir)), f"{out_dir}/checkpoint")
+    incremental_load(src, checked_records, _loader_batch(out_dir), f"{out_dir}/checkpoint")
     changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
     table = current_table(P.stored_users(spark, folder), changes)
     table.write.mode("overwrite").parquet(f"{out_dir}/created_users")

@@ -108,11 +108,13 @@ def flatten_accepted(classified: DataFrame, keep: tuple[str, ...] = ("request_id
 
 
 def with_seeded_id(flat: DataFrame, seed: str = "request_id") -> DataFrame:
-    return flat.withColumn("id", ids.seeded_uuid(F.col(seed), "user:"))
+    """A repeatable id per record, derived from the request id."""
+    return records.assign_id(flat, "id", seed=seed, namespace="user:")
 
 
 def with_random_id(flat: DataFrame) -> DataFrame:
-    return flat.withColumn("id", ids.random_uuid())
+    """A fresh random version 4 id per record."""
+    return records.assign_id(flat, "id")
 
 
 def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
