@@ -7,6 +7,7 @@ forms (rebuild, resume) share the same steps.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -18,13 +19,14 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ingestflow.functions import ids
 from ingestflow.functions.json import object_fields, utf8_text
 from ingestflow.functions.time import utc_day
-from ingestflow.operators import quality
+from ingestflow.operators import quality, records
 from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import latest_by_key, upsert_rows
 from ingestflow.plans import profiles as P
+from ingestflow.plans.producer import land_classified
 from ingestflow.session import new_job_dir
 from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic
@@ -47,10 +49,10 @@ def validate_message_keys(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or new_job_dir(spark, "validate_message_keys")
     msgs = message_ids(topic_messages(P.topic_archive(spark, folder), P.TOPIC))
     checked = msgs.select(*POSITION, "key_status", "id_norm")
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked.write.parquet(f"{out_dir}/checked")
     landed = spark.read.parquet(f"{out_dir}/checked")
     _, rejected = quality.split_by_key(landed)
-    rejected.select(*POSITION, "key_status").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select(*POSITION, "key_status").write.parquet(f"{out_dir}/rejected")
     return landed
 
 
@@ -138,7 +140,7 @@ def _loader_batch(out_dir: str):
     the reject log, both from one landed copy of the batch."""
 
     def sink(staged: DataFrame, batch_id: int) -> None:
-        staged.write.mode("overwrite").parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
+        runner.write_batch(staged, f"{out_dir}/staged", batch_id)
         landed = staged.sparkSession.read.parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
         valid, rejected = quality.split_by_key(landed)
         runner.write_batch(valid.select(*VALID_ROW_SCHEMA.fieldNames()), f"{out_dir}/changes", batch_id)
@@ -163,8 +165,10 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
     incremental_load(src, checked_records, _loader_batch(out_dir), f"{out_dir}/checkpoint")
     changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
     table = current_table(P.stored_users(spark, folder), changes)
-    table.write.mode("overwrite").parquet(f"{out_dir}/created_users")
-    return spark.read.parquet(f"{out_dir}/created_users")
+    # Each run compacts the change log into a new snapshot folder; earlier snapshots stay untouched.
+    snapshot = f"{out_dir}/created_users/{uuid.uuid4().hex}"
+    table.write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def rebuild_user_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -172,14 +176,14 @@ def rebuild_user_table(spark: SparkSession, folder: str, out_dir: str | None = N
     latest valid record per id; invalid messages are written aside with their reason."""
     out_dir = out_dir or new_job_dir(spark, "rebuild_user_table")
     msgs = topic_messages(P.topic_archive(spark, folder), P.TOPIC)
-    checked_records(msgs).write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked_records(msgs).write.parquet(f"{out_dir}/checked")
     landed = spark.read.parquet(f"{out_dir}/checked")
     valid, rejected = quality.split_by_key(landed)
-    rejected.select(*REJECT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select(*REJECT_SCHEMA.fieldNames()).write.parquet(f"{out_dir}/rejected")
     table = latest_by_key(valid.select(*P.STORED_FIELDS, *ORDER), "id", ORDER,
                           columns=[*P.STORED_FIELDS, "timestamp"])
     table.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/created_users")
+        .write.parquet(f"{out_dir}/created_users")
     return spark.read.parquet(f"{out_dir}/created_users")
 
 
@@ -204,19 +208,19 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     new = msgs.join(bounded_broadcast(points), on=["topic", "partition"], how="left").filter(
         F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at")))
     checked = checked_records(new.drop("resume_at"))
-    checked.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    checked.write.parquet(f"{out_dir}/checked")
     landed = spark.read.parquet(f"{out_dir}/checked")
     valid, rejected = quality.split_by_key(landed)
-    rejected.select(*REJECT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select(*REJECT_SCHEMA.fieldNames()).write.parquet(f"{out_dir}/rejected")
     rows = latest_by_key(valid.select(*P.STORED_FIELDS, *ORDER), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
     rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/upserts")
+        .write.parquet(f"{out_dir}/upserts")
     last = commits.filter(F.col("query_name") == F.lit(query_name)).select(F.max("batch_id")).scalar()
     read_to = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     read_to.select(
         F.lit(query_name).alias("query_name"), (F.coalesce(last, F.lit(-1)) + 1).alias("batch_id"),
         "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"),
-    ).write.mode("overwrite").parquet(f"{out_dir}/commits")
+    ).write.parquet(f"{out_dir}/commits")
     return spark.read.parquet(f"{out_dir}/upserts")
 
 
@@ -247,15 +251,11 @@ PUBLISH_SCHEMA = StructType([StructField("request_id", LongType())]
 def _publish_batch(out_dir: str):
     """foreachBatch of the streaming producer: classify the batch once, publish accepted records with
     fresh ids, set the rejected aside. Each batch owns its folders, so a replay replaces them."""
-    from ingestflow.operators import records
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from ingestflow.plans.producer import land_classified
-
         spark = batch.sparkSession
         classified = P.classify_responses(batch.select("request_id", "body", "error"))
         accepted, rejected = land_classified(
-            spark, classified, runner.batch_folder(f"{out_dir}/classified", batch_id))
+            spark, classified, runner.batch_folder(f"{out_dir}/classified", batch_id), once=True)
         runner.write_batch(rejected.select("request_id", "reject_reason"), f"{out_dir}/rejected", batch_id)
         flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
                                                        keep=["request_id"]))

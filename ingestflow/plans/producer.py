@@ -19,6 +19,7 @@ from ingestflow.plans import profiles as P
 from ingestflow.session import new_job_dir
 from ingestflow.sources import http
 from ingestflow.sources.topic import write_topic
+from ingestflow.streaming import runner
 
 DEFAULT_API_URL = "https://api.userfeed.example.test/api/"
 
@@ -41,11 +42,11 @@ def split_bad_responses(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_job_dir(spark, "split_bad_responses")
     classified = P.classify_responses(P.distinct_responses(spark, folder))
     base = ["request_id", "run_id", "url", "requested_at", "status_code", "elapsed_ms", "body", "error"]
-    classified.select(*base, "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/classified")
+    classified.select(*base, "reject_reason").write.parquet(f"{out_dir}/classified")
     landed = spark.read.parquet(f"{out_dir}/classified")
     accepted, rejected = quality.split_bad_records(landed)
-    accepted.drop("reject_reason").write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    accepted.drop("reject_reason").write.parquet(f"{out_dir}/accepted")
+    rejected.write.parquet(f"{out_dir}/rejected")
     return landed.select("request_id", "reject_reason")
 
 
@@ -57,12 +58,17 @@ def flatten_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_classified(spark: SparkSession, classified: DataFrame, path: str,
-                    keep: tuple[str, ...] = ("request_id",)) -> tuple[DataFrame, DataFrame]:
+                    keep: tuple[str, ...] = ("request_id",), once: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the classification (reason and first profile, as a VARIANT) once and split what was written.
 
     Both sides read the landed rows, so the bodies are parsed once and each response lands on one side.
+    ``once`` keeps output an earlier attempt already committed at ``path`` (for replayed micro-batches).
     """
-    classified.select(*keep, "reject_reason", records.FIRST).write.mode("overwrite").parquet(path)
+    landed = classified.select(*keep, "reject_reason", records.FIRST)
+    if once:
+        runner.write_once(landed, path)
+    else:
+        landed.write.parquet(path)
     return quality.split_bad_records(spark.read.parquet(path))
 
 
@@ -77,12 +83,12 @@ def profile_batch_load(spark: SparkSession, folder: str, out_dir: str | None = N
     raw = P.load(spark, folder, "profile_responses")
     accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
                                          f"{out_dir}/classified")
-    rejected.select("request_id", "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select("request_id", "reject_reason").write.parquet(f"{out_dir}/rejected")
     flat = records.flatten_record(accepted, records.FIRST, P.record_mapping(), keep=["request_id"])
     # Requests are counted once and the id is a digest of the request id, so ids are already unique:
     # one row per id without another shuffle.
     table = P.with_seeded_id(flat)
-    table.select(*P.STORED_FIELDS).write.mode("overwrite").parquet(f"{out_dir}/created_users")
+    table.select(*P.STORED_FIELDS).write.parquet(f"{out_dir}/created_users")
     return spark.read.parquet(f"{out_dir}/created_users")
 
 
@@ -93,7 +99,7 @@ def publish_records(spark: SparkSession, flat_with_ids: DataFrame, out_dir: str,
     Ids are random, so the records are written before anything reads them twice: the published
     messages, the report and the returned rows all see the same ids.
     """
-    flat_with_ids.write.mode("overwrite").parquet(f"{out_dir}/outbox")
+    flat_with_ids.write.parquet(f"{out_dir}/outbox")
     outbox = spark.read.parquet(f"{out_dir}/outbox")
     write_topic(encode_json(outbox, P.RECORD_FIELDS), topic, path=f"{out_dir}/topic",
                 kafka_options=kafka_options)
@@ -119,13 +125,13 @@ def publish_profiles(spark: SparkSession, folder: str, out_dir: str | None = Non
     raw = P.load(spark, folder, "profile_responses")
     accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
                                          f"{out_dir}/classified")
-    rejected.select("request_id", "reject_reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select("request_id", "reject_reason").write.parquet(f"{out_dir}/rejected")
     flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
                                                    keep=["request_id"]))
     outbox = publish_records(spark, flat.select("request_id", *P.RECORD_FIELDS), out_dir,
                              kafka_options=kafka_options)
     if kafka_options is None:
-        publish_report(spark, outbox, f"{out_dir}/topic").write.mode("overwrite").parquet(f"{out_dir}/report")
+        publish_report(spark, outbox, f"{out_dir}/topic").write.parquet(f"{out_dir}/report")
     return outbox.select("request_id", *P.RECORD_FIELDS)
 
 
@@ -166,7 +172,7 @@ def fetch_profiles(spark: SparkSession, folder: str, url: str = DEFAULT_API_URL,
     runs = P.load(spark, folder, "producer_runs").select(F.col("run_id").alias("request_id"), F.lit(url).alias("url"))
     n = partitions or spark.sparkContext.defaultParallelism
     http.fetch_json(runs, n, timeout, make_fetcher).select("request_id", "body", "error") \
-        .write.mode("overwrite").parquet(f"{out_dir}/responses")
+        .write.parquet(f"{out_dir}/responses")
     return spark.read.parquet(f"{out_dir}/responses")
 
 

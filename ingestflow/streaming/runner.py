@@ -1,15 +1,16 @@
 """Structured Streaming runners: checkpointed runs, idempotent per-batch sinks and upsert logs.
 
 Every query keeps its offsets in a checkpoint folder, so a restart continues after the last committed
-micro-batch and a rerun with no new input adds nothing. Sinks written from ``foreachBatch`` overwrite the
-folder of their batch id, so a batch replayed after a failure replaces its own output instead of adding
-a second copy.
+micro-batch and a rerun with no new input adds nothing. Sinks written from ``foreachBatch`` own one folder
+per batch id and write it once, so a batch replayed after a failure neither adds a second copy nor
+deletes anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,9 +52,29 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` already holds committed Parquet output (readable files)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
+
+    A micro-batch replayed after a failure finds its folder committed and keeps what was written (the
+    same records, with the same ids); nothing is deleted. Uncommitted leftovers of a crashed attempt sit
+    in the committer's temporary folder, which readers ignore.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    """Write one micro-batch to its own folder, once."""
+    write_once(df, batch_folder(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
