@@ -68,7 +68,14 @@ def encode_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return encode_json(users, P.STORED_FIELDS, keep=["id"], as_binary=False)
 
 
-def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir: str | None = None) -> DataFrame:
+def once_per_position(stream: DataFrame, dedupe_copies: bool) -> DataFrame:
+    """A stream with each position once. An archive replay can repeat a position and needs this (the
+    stream then keeps one state entry per position seen); a Kafka source never repeats one."""
+    return stream.dropDuplicates(POSITION) if dedupe_copies else stream
+
+
+def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir: str | None = None,
+               dedupe_copies: bool = True) -> DataFrame:
     """Diagnostic consumer: topic, partition, offset and text of each message as it arrives.
 
     Runs as a stream over the topic archive; a source error fails the query instead of being skipped.
@@ -76,7 +83,7 @@ def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir:
     """
     out_dir = out_dir or new_job_dir(spark, "dump_topic")
     src = read_topic(spark, topic, path=table_path(folder, "profile_messages"), stream=True)
-    listed = inspect_topic(src.dropDuplicates(POSITION), topic)
+    listed = inspect_topic(once_per_position(src, dedupe_copies), topic)
     runner.run_to_end(runner.file_sink(listed, f"{out_dir}/out"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/out")
 
@@ -282,7 +289,8 @@ MINUTE_SCHEMA = StructType([StructField("window_start", TimestampType()), Struct
                             StructField("valid", LongType())])
 
 
-def messages_per_minute_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def messages_per_minute_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               dedupe_copies: bool = True) -> DataFrame:
     """Streaming throughput monitor: messages and valid-id messages per one-minute window of create time.
 
     No watermark: a late message still updates its window. Each micro-batch emits the windows it changed
@@ -290,7 +298,7 @@ def messages_per_minute_stream(spark: SparkSession, folder: str, out_dir: str |
     """
     out_dir = out_dir or new_job_dir(spark, "messages_per_minute_stream")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    msgs = message_ids(src.dropDuplicates(POSITION))
+    msgs = message_ids(once_per_position(src, dedupe_copies))
     counts = msgs.groupBy(F.window("timestamp", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("key_status") == ids.VALID, 1)).alias("valid"))
@@ -300,11 +308,12 @@ def messages_per_minute_stream(spark: SparkSession, folder: str, out_dir: str |
     return runner.read_upsert_log(spark, f"{out_dir}/log", MINUTE_SCHEMA, ["window_start"])
 
 
-def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                 dedupe_copies: bool = True) -> DataFrame:
     """Streaming quality monitor: running message counts by id status (valid, null_key, invalid_key)."""
     out_dir = out_dir or new_job_dir(spark, "message_status_counts_stream")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    msgs = message_ids(src.dropDuplicates(POSITION))
+    msgs = message_ids(once_per_position(src, dedupe_copies))
     counts = msgs.groupBy(F.col("key_status").alias("status")).agg(F.count(F.lit(1)).alias("messages"))
     writer = counts.writeStream.outputMode("update").foreachBatch(runner.upsert_log(f"{out_dir}/log"))
     runner.run_to_end(writer, f"{out_dir}/checkpoint")

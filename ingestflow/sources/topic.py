@@ -93,7 +93,9 @@ def read_topic(spark: SparkSession, topic: str, path: str | None = None,
         raise ValueError("read_topic needs kafka_options or the path of a topic archive")
     if stream:
         from ingestflow.sources.tables import stream_source_path
-        df = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(stream_source_path(path))
+        df = (spark.readStream.schema(ENVELOPE_SCHEMA)
+              .option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false")
+              .parquet(stream_source_path(path)))
         return on_topic(df, topic).filter(from_offsets(starting_offsets))
     df = spark.read.parquet(path)
     return distinct_positions(on_topic(df, topic).filter(from_offsets(starting_offsets))).select(
