@@ -144,14 +144,15 @@ def checked_records(messages: DataFrame) -> DataFrame:
 
 def _loader_batch(out_dir: str):
     """foreachBatch of the table loader (on checked records): valid rows to the change log, the rest to
-    the reject log, both from one landed copy of the batch."""
+    the reject log. The batch is persisted so both outputs come from one parse; a failed batch is replayed
+    from the offset checkpoint, so nothing needs to be landed in between."""
 
-    def sink(staged: DataFrame, batch_id: int) -> None:
-        runner.write_batch(staged, f"{out_dir}/staged", batch_id)
-        landed = staged.sparkSession.read.parquet(runner.batch_folder(f"{out_dir}/staged", batch_id))
-        valid, rejected = quality.split_by_key(landed)
+    def sink(checked: DataFrame, batch_id: int) -> None:
+        checked = checked.persist()
+        valid, rejected = quality.split_by_key(checked)
         runner.write_batch(valid.select(*VALID_ROW_SCHEMA.fieldNames()), f"{out_dir}/changes", batch_id)
         runner.write_batch(rejected.select(*REJECT_SCHEMA.fieldNames()), f"{out_dir}/rejected", batch_id)
+        checked.unpersist()
 
     return sink
 
