@@ -202,14 +202,17 @@ def resume_points(commits: DataFrame, query_name: str) -> DataFrame:
 
 
 def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOADER_QUERY,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, commit_logs: tuple[str, ...] = ()) -> DataFrame:
     """Restart the table loader after its last committed offsets: the rows to upsert from new messages.
 
-    Messages below the committed end offset of their partition are never re-read; the job commits the
-    offsets it read, so a second restart from its own log adds nothing.
+    Messages below the committed end offset of their partition are never re-read. The job writes the
+    offsets it read to ``<out_dir>/commits`` in the offset-log layout; passing earlier runs' commit
+    folders as ``commit_logs`` resumes after them too, so a second restart adds nothing.
     """
     out_dir = out_dir or new_job_dir(spark, "resume_users_stream")
     commits = P.load(spark, folder, "stream_commits")
+    for log in commit_logs:
+        commits = commits.unionByName(spark.read.parquet(log))
     points = resume_points(commits, query_name)
     msgs = topic_messages(P.topic_archive(spark, folder), P.TOPIC)
     # One row per (topic, partition) of this query: counted, then shipped to the tasks holding messages.
