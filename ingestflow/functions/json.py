@@ -52,30 +52,34 @@ def string_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
+def fields_parser(text: Column, fields: Sequence[str]) -> Column:
+    """``from_json`` of ``text`` against the named string fields plus a corrupt-record marker."""
+    schema = StructType(string_schema(fields).fields + [StructField(CORRUPT, StringType())])
+    return F.from_json(text, schema, STRICT_JSON_OPTIONS)
+
+
+def parsed_is_object(text: Column, parsed: Column, single: Column) -> Column:
+    """Whether ``text`` is one strict JSON object, from its ``fields_parser`` result and ``single_json_value``."""
+    ok = text.isNotNull() & starts_like_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull() & single
+    return F.coalesce(ok, F.lit(False))
+
+
 def object_fields(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     """Decode ``text`` as one strict JSON object with the named string fields.
 
     Returns ``(is_object, fields_struct)``. ``fields_struct`` holds every field by exact name; absent and
     JSON null both give NULL, numbers give their decimal text, nested values their JSON text. When
-    ``is_object`` is false the struct is NULL.
+    ``is_object`` is false the struct is NULL. Use it inside one projection, where Spark computes the
+    shared parse once; :func:`ingestflow.operators.messages.decode_json` stages it for reuse.
     """
-    schema = StructType(string_schema(fields).fields + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(text, schema, STRICT_JSON_OPTIONS)
-    ok = (
-        text.isNotNull()
-        & starts_like_object(text)
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & single_json_value(text)
-    )
-    ok = F.coalesce(ok, F.lit(False))
+    parsed = fields_parser(text, fields)
+    ok = parsed_is_object(text, parsed, single_json_value(text))
     return ok, F.when(ok, F.struct(*[parsed[f].alias(f) for f in fields]))
 
 
 def object_variant(text: Column) -> Column:
-    """``text`` parsed to a VARIANT when it is one strict JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(starts_like_object(text) & v.isNotNull() & single_json_value(text), v)
+    """``text`` parsed to a VARIANT when it is one strict JSON object, else NULL (a failed parse is NULL)."""
+    return F.when(starts_like_object(text) & single_json_value(text), F.try_parse_json(text))
 
 
 def variant_path(path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestflow.functions import ids
-from ingestflow.functions.json import object_fields, utf8_text
+from ingestflow.functions.json import fields_parser, parsed_is_object, single_json_value, utf8_text
 from ingestflow.operators.compute import evaluate_once
 from ingestflow.operators.records import expand_struct
 
@@ -46,10 +46,15 @@ def decode_json(messages: DataFrame, fields: Sequence[str], value: str = "value"
     give their decimal text). Undeclared members are dropped. When ``parsed`` is false all fields are NULL.
     """
     keep = [c for c in messages.columns if c not in fields] if keep is None else list(keep)
-    ok, struct = object_fields(utf8_text(F.col("_value")), fields)
+    # Each costly step runs once per message: the UTF-8 check, then the parse and the strictness check.
     staged = evaluate_once(messages.select(*[F.col(c) for c in keep], F.col(value).alias("_value")),
-                           {parsed: ok, "_fields": struct})
-    return expand_struct(staged, "_fields", keep=[*keep, parsed])
+                           {"_text": utf8_text(F.col("_value"))})
+    staged = evaluate_once(staged, {"_raw": fields_parser(F.col("_text"), fields),
+                                    "_single": single_json_value(F.col("_text"))})
+    ok = parsed_is_object(F.col("_text"), F.col("_raw"), F.col("_single"))
+    staged = evaluate_once(staged, {parsed: ok})
+    struct = F.when(F.col(parsed), F.struct(*[F.col("_raw")[f].alias(f) for f in fields]))
+    return expand_struct(staged.select(*keep, parsed, struct.alias("_fields")), "_fields", keep=[*keep, parsed])
 
 
 def message_ids(messages: DataFrame, value: str = "value") -> DataFrame:

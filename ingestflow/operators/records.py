@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ingestflow.functions import ids
-from ingestflow.functions.json import has_path, object_variant, path_text, variant_path
+from ingestflow.functions.json import has_path, path_text, single_json_value, starts_like_object, variant_path
 from ingestflow.operators.compute import evaluate_once
 
 DOC = "_doc"
@@ -23,12 +23,18 @@ def unwrap_results(df: DataFrame, body: str = "body", array_path: str = "results
     array, NULL when the body is not an object or the path is not an array) and ``_first`` (element 0 as a
     VARIANT, NULL for an empty array). Later elements are discarded, never exploded.
     """
-    staged = evaluate_once(df, {DOC: object_variant(F.col(body))})
-    arr = F.try_variant_get(F.col(DOC), variant_path(array_path), "array<variant>")
+    text = F.col(body)
+    # Parse and strictness check once each; later steps only read the produced columns.
+    staged = evaluate_once(df, {"_parsed": F.try_parse_json(text), "_single": single_json_value(text)})
+    doc = F.when(starts_like_object(text) & F.col("_single"), F.col("_parsed"))
+    staged = evaluate_once(staged, {DOC: doc}).drop("_parsed", "_single")
+    staged = evaluate_once(staged, {"_arr": F.try_variant_get(F.col(DOC), variant_path(array_path),
+                                                              "array<variant>")})
+    arr = F.col("_arr")
     return evaluate_once(staged, {
         "n_results": F.when(arr.isNotNull(), F.size(arr)).cast("int"),
         FIRST: F.get(arr, 0),
-    })
+    }).drop("_arr")
 
 
 def first_result_json(first: str = FIRST) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from ingestflow.functions import ids
-from ingestflow.functions.json import object_fields, utf8_text
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality, records
 from ingestflow.operators.compute import bounded_broadcast
@@ -248,8 +247,8 @@ def stream_dedup_replays(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_job_dir(spark, "stream_dedup_replays")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
     src = src.filter(F.col("value").isNotNull())
-    ok, fields = object_fields(utf8_text(F.col("value")), ["id"])
-    keyed = src.select(F.md5(F.col("value")).alias("value_md5"), fields["id"].alias("id"), "partition", "offset")
+    dec = decode_json(src.select("value", "partition", "offset"), ["id"], keep=["value", "partition", "offset"])
+    keyed = dec.select(F.md5(F.col("value")).alias("value_md5"), "id", "partition", "offset")
     deduped = keyed.dropDuplicates(["value_md5"])
     runner.run_to_end(runner.file_sink(deduped, f"{out_dir}/out"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/out")
