@@ -26,6 +26,7 @@ from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import latest_by_key, upsert_rows
 from ingestflow.plans import profiles as P
 from ingestflow.plans.producer import land_classified
+from ingestflow.plans.topic_health import assert_checkpoint_sound, checkpoint_audit
 from ingestflow.session import new_job_dir
 from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic
@@ -209,6 +210,9 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     folders as ``commit_logs`` resumes after them too, so a second restart adds nothing.
     """
     out_dir = out_dir or new_job_dir(spark, "resume_users_stream")
+    # A restart from an unsound offset log (offsets going backwards, past the log, or disagreeing)
+    # would skip or repeat messages: refuse it.
+    assert_checkpoint_sound(checkpoint_audit(spark, folder).filter(F.col("query_name") == F.lit(query_name)))
     commits = P.load(spark, folder, "stream_commits")
     for log in commit_logs:
         commits = commits.unionByName(spark.read.parquet(log))
