@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ingestflow.functions.json import path_text, string_schema
 from ingestflow.functions.text import format_address
@@ -153,9 +152,6 @@ def stored_users(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "created_users")
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
 
 def profile_pipeline(responses: DataFrame, seeded: bool = True) -> DataFrame:
     """End to end as one DataFrame transform: landed responses in, the current 11-column user table out.

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.functions import ids
-from ingestflow.functions.json import object_keys, utf8_text, starts_like_object, single_json_value
+from ingestflow.functions.json import object_keys, object_variant, utf8_text
 from ingestflow.functions.time import MICROS_PER_MS, utc_day
 from ingestflow.operators.compute import bounded_broadcast
-from ingestflow.operators.messages import ORDER, POSITION, message_ids, topic_messages
+from ingestflow.operators.messages import ORDER, message_ids, topic_messages
 from ingestflow.operators.sequence import assign_to_ranges, with_max_before, with_next
 from ingestflow.plans import profiles as P
 
@@ -178,9 +178,7 @@ def undeclared_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level members of message objects that the 12-field record does not declare, with counts."""
     m = _positions(spark, folder, P.TOPIC)
     text = utf8_text(F.col("value"))
-    obj = m.select(text.alias("t")).filter(
-        F.col("t").isNotNull() & starts_like_object(F.col("t")) & single_json_value(F.col("t"))
-        & F.try_parse_json(F.col("t")).isNotNull())
+    obj = m.select(text.alias("t")).filter(object_variant(F.col("t")).isNotNull())
     keys = obj.select(F.explode(object_keys(F.col("t"))).alias("field"))
     undeclared = keys.filter(~F.col("field").isin(*P.RECORD_FIELDS))
     return undeclared.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))

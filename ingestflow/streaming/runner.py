@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -111,7 +110,3 @@ def file_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w
-
-
-def with_batch_literal(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))

@@ -1,7 +1,6 @@
 """Each job against a brute-force Python version of its rules, on a small folder and on the odd folder
 (nulls, repeated rows, repeated keys)."""
 
-import datetime as dt
 import json
 import re
 from collections import Counter
