@@ -171,3 +171,19 @@ def test_heavy_hitters_bounds(spark, folder):
             assert k not in got
     for k, est in got.items():
         assert abs(est - counts[k]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("job,brute", [
+    (producer.fetch_health_by_hour, B.fetch_health_by_hour),
+    (topic_health.distinct_users_per_day, B.distinct_users_per_day),
+    (history.profile_changes_per_day, B.profile_changes_per_day),
+], ids=["hours", "days", "changes"])
+def test_days_and_hours_are_utc_whatever_the_session_zone(spark, job, brute):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        expect(job(spark, folder), brute(folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
