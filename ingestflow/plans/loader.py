@@ -75,14 +75,18 @@ def once_per_position(stream: DataFrame, dedupe_copies: bool) -> DataFrame:
 
 
 def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir: str | None = None,
-               dedupe_copies: bool = True) -> DataFrame:
+               dedupe_copies: bool = True, kafka_options: Mapping[str, str] | None = None) -> DataFrame:
     """Diagnostic consumer: topic, partition, offset and text of each message as it arrives.
 
-    Runs as a stream over the topic archive; a source error fails the query instead of being skipped.
-    Positions seen twice (archive copies) are listed once.
+    Runs as a stream over the topic archive, or over a live topic from its latest offset when
+    ``kafka_options`` are given; a source error fails the query instead of being skipped. Positions seen
+    twice (archive copies) are listed once.
     """
     out_dir = out_dir or new_job_dir(spark, "dump_topic")
-    src = read_topic(spark, topic, path=table_path(folder, "profile_messages"), stream=True)
+    if kafka_options is not None:
+        src = read_topic(spark, topic, starting_offsets="latest", kafka_options=kafka_options, stream=True)
+    else:
+        src = read_topic(spark, topic, path=table_path(folder, "profile_messages"), stream=True)
     listed = inspect_topic(once_per_position(src, dedupe_copies), topic)
     runner.run_to_end(runner.file_sink(listed, f"{out_dir}/out"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/out")

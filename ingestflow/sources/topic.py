@@ -53,33 +53,37 @@ RELIABLE_PRODUCER_OPTIONS = {
 }
 
 
-def kafka_starting_offsets(topic: str, offsets: Mapping[int, int] | None) -> str:
-    """``startingOffsets`` JSON for Kafka: ``earliest`` when no offsets are given."""
+def kafka_starting_offsets(topic: str, offsets: Mapping[int, int] | str | None) -> str:
+    """``startingOffsets`` for Kafka: ``earliest`` when none are given, ``earliest``/``latest`` as given,
+    else JSON with one offset per partition."""
     if not offsets:
         return "earliest"
+    if isinstance(offsets, str):
+        return offsets
     inner = ", ".join(f'"{int(p)}": {int(o)}' for p, o in sorted(offsets.items()))
     return f'{{"{topic}": {{{inner}}}}}'
 
 
-def from_offsets(starting: Mapping[int, int] | None) -> Column:
+def from_offsets(starting: Mapping[int, int] | str | None) -> Column:
     """Filter for an archive: offset at least the partition's starting offset (all when none given).
 
     A start below the smallest offset still present simply starts there, as ``failOnDataLoss=false`` does.
     """
-    if not starting:
+    if not starting or isinstance(starting, str):
         return F.lit(True)
     m = F.create_map(*[x for p, o in sorted(starting.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
     return F.col("offset") >= F.coalesce(F.element_at(m, F.col("partition")), F.lit(-1).cast("long"))
 
 
 def read_topic(spark: SparkSession, topic: str, path: str | None = None,
-               starting_offsets: Mapping[int, int] | None = None,
+               starting_offsets: Mapping[int, int] | str | None = None,
                kafka_options: Mapping[str, str] | None = None, stream: bool = False,
                fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to ``topic`` from the given starting offsets (default earliest).
 
     With ``kafka_options`` this is Spark's Kafka source; otherwise ``path`` is a Parquet topic archive
-    with the envelope columns. Batch reads of an archive return each position once.
+    with the envelope columns. Batch reads of an archive return each position once. ``"latest"`` (Kafka
+    streams only) starts at the end of the log; on an archive every landed file counts as arriving.
     """
     if kafka_options is not None:
         reader = spark.readStream if stream else spark.read
