@@ -24,17 +24,14 @@ def unwrap_results(df: DataFrame, body: str = "body", array_path: str = "results
     VARIANT, NULL for an empty array). Later elements are discarded, never exploded.
     """
     text = F.col(body)
-    # Parse and strictness check once each; later steps only read the produced columns.
+    # Parse and strictness check once each; the second stage reads only their results.
     staged = evaluate_once(df, {"_parsed": F.try_parse_json(text), "_single": single_json_value(text)})
     doc = F.when(starts_like_object(text) & F.col("_single"), F.col("_parsed"))
-    staged = evaluate_once(staged, {DOC: doc}).drop("_parsed", "_single")
-    staged = evaluate_once(staged, {"_arr": F.try_variant_get(F.col(DOC), variant_path(array_path),
-                                                              "array<variant>")})
-    arr = F.col("_arr")
-    return evaluate_once(staged, {
-        "n_results": F.when(arr.isNotNull(), F.size(arr)).cast("int"),
-        FIRST: F.get(arr, 0),
-    }).drop("_arr")
+    arr = F.try_variant_get(doc, variant_path(array_path), "array<variant>")
+    staged = evaluate_once(staged, {DOC: doc, "_arr": arr}).drop("_parsed", "_single")
+    a = F.col("_arr")
+    return staged.select("*", F.when(a.isNotNull(), F.size(a)).cast("int").alias("n_results"),
+                         F.get(a, 0).alias(FIRST)).drop("_arr")
 
 
 def first_result_json(first: str = FIRST) -> Column:
