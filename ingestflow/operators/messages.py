@@ -52,9 +52,9 @@ def decode_json(messages: DataFrame, fields: Sequence[str], value: str = "value"
     staged = evaluate_once(staged, {"_raw": fields_parser(F.col("_text"), fields),
                                     "_single": single_json_value(F.col("_text"))})
     ok = parsed_is_object(F.col("_text"), F.col("_raw"), F.col("_single"))
-    staged = evaluate_once(staged, {parsed: ok})
-    struct = F.when(F.col(parsed), F.struct(*[F.col("_raw")[f].alias(f) for f in fields]))
-    return expand_struct(staged.select(*keep, parsed, struct.alias("_fields")), "_fields", keep=[*keep, parsed])
+    struct = F.when(ok, F.struct(*[F.col("_raw")[f].alias(f) for f in fields]))
+    return expand_struct(staged.select(*keep, ok.alias(parsed), struct.alias("_fields")), "_fields",
+                         keep=[*keep, parsed])
 
 
 def message_ids(messages: DataFrame, value: str = "value") -> DataFrame:
