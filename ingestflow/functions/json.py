@@ -78,7 +78,10 @@ def object_fields(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
 
 
 def object_variant(text: Column) -> Column:
-    """``text`` parsed to a VARIANT when it is one strict JSON object, else NULL (a failed parse is NULL)."""
+    """``text`` parsed to a VARIANT when it is one strict JSON object, else NULL (a failed parse is NULL).
+
+    Objects with a repeated key parse only with :func:`ingestflow.session.use_last_duplicate_json_key`.
+    """
     return F.when(starts_like_object(text) & single_json_value(text), F.try_parse_json(text))
 
 

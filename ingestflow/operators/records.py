@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from ingestflow.functions import ids
 from ingestflow.functions.json import has_path, path_text, single_json_value, starts_like_object, variant_path
 from ingestflow.operators.compute import evaluate_once
+from ingestflow.session import use_last_duplicate_json_key
 
 DOC = "_doc"
 FIRST = "_first"
@@ -23,6 +24,7 @@ def unwrap_results(df: DataFrame, body: str = "body", array_path: str = "results
     array, NULL when the body is not an object or the path is not an array) and ``_first`` (element 0 as a
     VARIANT, NULL for an empty array). Later elements are discarded, never exploded.
     """
+    use_last_duplicate_json_key(df.sparkSession)
     text = F.col(body)
     # Parse and strictness check once each; the second stage reads only their results.
     staged = evaluate_once(df, {"_parsed": F.try_parse_json(text), "_single": single_json_value(text)})

@@ -17,6 +17,7 @@ from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import ORDER, message_ids, topic_messages
 from ingestflow.operators.sequence import assign_to_ranges, with_max_before, with_next
 from ingestflow.plans import profiles as P
+from ingestflow.session import use_last_duplicate_json_key
 
 OFFSET_BLOCK = 1 << 20  # offsets per block when spreading one partition's offsets over tasks
 
@@ -176,6 +177,7 @@ def key_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def undeclared_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level members of message objects that the 12-field record does not declare, with counts."""
+    use_last_duplicate_json_key(spark)
     m = _positions(spark, folder, P.TOPIC)
     text = utf8_text(F.col("value"))
     obj = m.select(text.alias("t")).filter(object_variant(F.col("t")).isNotNull())
