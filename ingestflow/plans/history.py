@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions.time import hour_bucket, utc_day
 from ingestflow.operators.sequence import with_position_and_next, with_previous
 from ingestflow.plans import profiles as P
+from ingestflow.session import ensure_rdd_checkpoints
 
 C = P.CONTENT_FIELDS
 
@@ -67,11 +68,15 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     Events (the stored row at ``written_at``, then each valid message) are ordered by (time, stored
     first, partition, offset); an event equal to the one before starts no version.
     """
+    ensure_rdd_checkpoints(spark)
     ev = _stored_events(spark, folder).unionByName(_message_events(spark, folder))
-    ev = ev.withColumn("_b", hour_bucket(F.col("t")))
+    # Each ordered scan reads its input twice (rows and per-block summaries); checkpointing the events
+    # and the version starts in the shared folder keeps the messages from being decoded again and the
+    # plans small, and a lost executor replays from the checkpoint.
+    ev = ev.withColumn("_b", hour_bucket(F.col("t"))).checkpoint()
     order = ["t", "src", "partition", "offset"]
     prev = with_previous(ev, ["id"], "_b", order, C, prefix="p_")
-    starts = prev.filter(~F.col("has_prev") | ~_same("", "p_")).select("id", "_b", *order, *C)
+    starts = prev.filter(~F.col("has_prev") | ~_same("", "p_")).select("id", "_b", *order, *C).checkpoint()
     closed = with_position_and_next(starts, ["id"], "_b", order, ["t"], out="version", prefix="next_")
     return closed.select("id", "version", F.col("t").alias("valid_from"), F.col("next_t").alias("valid_to"), *C)
 
