@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,12 @@ def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None =
     as they are, so this never adds a shuffle where the scan is already parallel. With ``keys`` the rows
     are hash-partitioned by them, which a later grouping on the same keys reuses instead of shuffling.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:  # sessions without RDD access (Spark Connect): leave as is
+        return df
+    if have >= want:
         return df
     return df.repartition(want, *keys) if keys else df.repartition(want)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -20,13 +21,17 @@ def shared_root(spark: SparkSession) -> str:
     Only a single-machine ``local`` master without the setting gets a private temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:  # Spark Connect: only the session setting is visible
+        sc = None
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
+    if not root and sc is not None and sc.master.startswith("local"):
         import tempfile
 
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ingestflow-"))
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ingestflow-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at a shared folder (for example an object store "
@@ -42,7 +47,10 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_rdd_checkpoints(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared root when the context has no folder yet."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:  # Spark Connect checkpoints on the server
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/ingestflow/rdd-checkpoints")
 
