@@ -97,14 +97,16 @@ ARCHIVE_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField("day", StringT
 
 def _archive_batch(path: str):
     """foreachBatch: write the batch's new positions into day folders, skipping positions already archived
-    (copies within the batch, or from earlier batches of the same days)."""
+    (copies within the batch, from earlier batches of the same days, or from an earlier attempt of this
+    batch, which makes a replayed batch add nothing)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(POSITION).withColumn("day", utc_day(F.col("timestamp"))).persist()
+        staged = batch.dropDuplicates(POSITION).withColumn("day", utc_day(F.col("timestamp"))).persist()
+        fresh = staged
         # The days a batch touches are a handful of values; reading only those day folders keeps the
         # comparison with what is already archived proportional to the batch, not to the archive.
-        days = [r.day for r in fresh.select("day").distinct().collect()]
+        days = [r.day for r in staged.select("day").distinct().collect()]
         try:
             have = spark.read.parquet(path).select(*POSITION, "day")
         except AnalysisException:
@@ -113,7 +115,7 @@ def _archive_batch(path: str):
             have = have.filter(F.col("day").isin(days))
             fresh = fresh.join(have, on=[*POSITION, "day"], how="left_anti")
         fresh.write.mode("append").partitionBy("day").parquet(path)
-        fresh.unpersist()
+        staged.unpersist()
 
     return sink
 
