@@ -270,7 +270,8 @@ PUBLISH_SCHEMA = StructType([StructField("request_id", LongType())]
 
 def _publish_batch(out_dir: str):
     """foreachBatch of the streaming producer: classify the batch once, publish accepted records with
-    fresh ids, set the rejected aside. Each batch owns its folders, so a replay replaces them."""
+    fresh ids, set the rejected aside. Each batch owns its folders and writes them once, so a replay keeps
+    the records (and ids) it already committed."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = P.classify_responses(batch.select("request_id", "body", "error"))

@@ -23,7 +23,7 @@ def keyed_change_log(path: str, key: Sequence[str], order: Sequence[str]) -> Cal
     """A ``foreachBatch`` sink appending each batch's rows, reduced to the latest per key, to a change log.
 
     Reading the log through :func:`ingestflow.operators.tables.latest_by_key` (by ``order``) gives the
-    keyed table; a replayed batch overwrites its own folder, so the table never holds a row twice.
+    keyed table; a replayed batch keeps its already committed folder, so the table never holds a row twice.
     """
     from ingestflow.operators.tables import latest_by_key
 
