@@ -274,3 +274,14 @@ SELECT r.run_id, r.request_id,
 FROM r JOIN producer_runs p USING (run_id)
 WHERE r.requested_at >= p.started_at + INTERVAL 180 SECOND OR r.requested_at < p.started_at
 """
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT 'profile_responses' AS source, request_id AS id, count(*) AS copies,
+       count(DISTINCT (request_id, run_id, url, requested_at, status_code, elapsed_ms, body, error)) = 1
+         AS identical
+FROM profile_responses GROUP BY request_id HAVING count(*) > 1
+UNION ALL
+SELECT 'produce_attempts', attempt_id, count(*),
+       count(DISTINCT (attempt_id, request_id, run_id, profile_id, topic, payload_bytes, attempted_at, error)) = 1
+FROM produce_attempts GROUP BY attempt_id HAVING count(*) > 1
+"""

@@ -265,3 +265,46 @@ SELECT q.query_name, p.partition, c.committed_offset, p.log_end_offset,
           AND (c.committed_offset IS NULL OR m."offset" >= c.committed_offset)) AS lag_messages
 FROM q CROSS JOIN p LEFT JOIN c ON c.query_name = q.query_name AND c.partition = p.partition
 """
+
+CHECKPOINT_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT query_name, batch_id, topic, partition, end_offset FROM stream_commits),
+b AS (SELECT query_name, batch_id, topic, partition, min(end_offset) AS lo, max(end_offset) AS hi,
+             count(*) AS n FROM c GROUP BY ALL),
+e AS (SELECT topic, partition, max("offset") + 1 AS log_end FROM profile_messages GROUP BY ALL)
+SELECT b.query_name, b.batch_id, b.topic, b.partition, 'regressed' AS problem FROM b
+WHERE EXISTS (SELECT 1 FROM c WHERE c.query_name = b.query_name AND c.topic = b.topic
+              AND c.partition = b.partition AND c.batch_id < b.batch_id AND c.end_offset > b.lo)
+UNION ALL
+SELECT query_name, batch_id, topic, partition, 'conflict' FROM b WHERE n > 1
+UNION ALL
+SELECT b.query_name, b.batch_id, b.topic, b.partition, 'beyond_log'
+FROM b LEFT JOIN e USING (topic, partition) WHERE e.log_end IS NULL OR b.hi > e.log_end
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", timestamp
+           FROM profile_messages WHERE topic = 'users_created'),
+s AS (SELECT partition, "offset", timestamp,
+             max(timestamp) OVER (PARTITION BY partition ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM m)
+SELECT partition, "offset", timestamp,
+       CAST(floor((epoch_us(seen_max) - epoch_us(timestamp)) / 1000.0) AS BIGINT) AS lateness_ms
+FROM s WHERE timestamp < seen_max - INTERVAL 10 MINUTE
+"""
+
+MICRO_BATCH_SIZES_SQL = """
+WITH r AS (SELECT query_name, batch_id, topic, partition, max(end_offset) AS end_offset
+           FROM stream_commits GROUP BY ALL),
+w AS (SELECT query_name, batch_id, max(committed_at) AS committed_at FROM stream_commits GROUP BY ALL),
+m AS (SELECT DISTINCT topic, partition, "offset" FROM profile_messages WHERE topic = 'users_created'),
+f AS (SELECT topic, partition, min("offset") AS first_offset FROM m GROUP BY ALL),
+g AS (SELECT r.*, coalesce(lag(r.end_offset) OVER (PARTITION BY r.query_name, r.topic, r.partition
+                                                   ORDER BY r.batch_id), f.first_offset) AS start_offset
+      FROM r LEFT JOIN f USING (topic, partition)),
+c AS (SELECT g.query_name, g.batch_id, count(*) AS messages
+      FROM g JOIN m ON m.topic = g.topic AND m.partition = g.partition
+                   AND m."offset" >= g.start_offset AND m."offset" < g.end_offset
+      WHERE g.topic = 'users_created' GROUP BY ALL)
+SELECT w.query_name, w.batch_id, coalesce(c.messages, 0) AS messages, w.committed_at
+FROM w LEFT JOIN c USING (query_name, batch_id)
+"""

@@ -22,6 +22,10 @@ CASES = [
     (topic_health.topic_partition_stats, topic_health.TOPIC_PARTITION_STATS_SQL),
     (topic_health.offset_gaps, topic_health.OFFSET_GAPS_SQL),
     (topic_health.consumer_lag, topic_health.CONSUMER_LAG_SQL),
+    (topic_health.checkpoint_audit, topic_health.CHECKPOINT_AUDIT_SQL),
+    (topic_health.late_messages, topic_health.LATE_MESSAGES_SQL),
+    (topic_health.micro_batch_sizes, topic_health.MICRO_BATCH_SIZES_SQL),
+    (producer.duplicate_landings, producer.DUPLICATE_LANDINGS_SQL),
 ]
 
 
