@@ -333,3 +333,16 @@ def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str
     runner.run_to_end(writer, f"{out_dir}/checkpoint")
     return runner.read_upsert_log(spark, f"{out_dir}/log", STATUS_SCHEMA, ["status"])
 
+
+
+# Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.
+READ_USER_TOPIC_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", timestamp, timestampType
+FROM profile_messages WHERE topic = 'users_created'
+"""
+
+ARCHIVE_MESSAGES_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", timestamp, timestampType,
+       CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day
+FROM profile_messages WHERE topic = 'users_created'
+"""

@@ -252,7 +252,7 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 # Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.
 FETCH_HEALTH_BY_HOUR_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_responses)
-SELECT date_trunc('hour', requested_at) AS hour, count(*) AS requests,
+SELECT date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
        count(*) FILTER (WHERE error IS NOT NULL OR body IS NULL) AS failed,
        count(*) FILTER (WHERE status_code IS NULL OR status_code <> 200) AS non_ok,
        avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
@@ -261,7 +261,7 @@ FROM r GROUP BY 1
 
 ATTEMPT_OUTCOMES_BY_HOUR_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM produce_attempts)
-SELECT date_trunc('hour', attempted_at) AS hour,
+SELECT date_trunc('hour', attempted_at AT TIME ZONE 'UTC') AS hour,
        CASE WHEN error IS NULL THEN 'ok' ELSE trim(split_part(error, ':', 1)) END AS outcome,
        count(*) AS attempts
 FROM a GROUP BY 1, 2

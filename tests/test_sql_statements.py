@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ingestflow.plans import producer, topic_health, user_stats
+from ingestflow.plans import loader, producer, topic_health, user_stats
 
 CASES = [
     (user_stats.gender_by_country, user_stats.GENDER_BY_COUNTRY_SQL),
@@ -26,6 +26,8 @@ CASES = [
     (topic_health.late_messages, topic_health.LATE_MESSAGES_SQL),
     (topic_health.micro_batch_sizes, topic_health.MICRO_BATCH_SIZES_SQL),
     (producer.duplicate_landings, producer.DUPLICATE_LANDINGS_SQL),
+    (loader.read_user_topic, loader.READ_USER_TOPIC_SQL),
+    (loader.archive_messages, loader.ARCHIVE_MESSAGES_SQL),
 ]
 
 
@@ -41,7 +43,7 @@ def norm(v):
 
 def duck(folder, sql):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Kolkata'")  # statements must not depend on the session zone
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
