@@ -202,6 +202,7 @@ def top_ids_by_messages(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     v = P.valid_messages(spark, folder, ["id"])
     counts = v.groupBy(F.col("id_norm").alias("id")).agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("id").asc()).limit(k)
+    # Ranking needs one ordered partition, which holds only the k rows kept by the distributed top-k.
     w = Window.orderBy(F.col("messages").desc(), F.col("id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "messages")
 
