@@ -187,3 +187,20 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark, job, brute):
         expect(job(spark, folder), brute(folder))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("job,brute", [
+    (history.profile_versions, B.profile_versions),
+    (topic_health.offset_gaps, B.offset_gaps),
+    (topic_health.micro_batch_sizes, B.micro_batch_sizes),
+    (user_stats.duplicate_persons, B.duplicate_persons),
+], ids=["versions", "gaps", "batches", "persons"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, job, brute):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        expect(job(spark, folder), brute(folder))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
