@@ -204,3 +204,11 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, job, brute):
         expect(job(spark, folder), brute(folder))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("block", [3, 64])
+def test_offset_jobs_with_small_blocks(spark, folder, block):
+    """Small offset blocks put every partition's offsets into many blocks, so values must carry across."""
+    expect(topic_health.offset_gaps(spark, folder, block=block), B.offset_gaps(folder))
+    expect(topic_health.late_messages(spark, folder, block=block), B.late_messages(folder))
+    expect(topic_health.micro_batch_sizes(spark, folder, block=block), B.micro_batch_sizes(folder))
