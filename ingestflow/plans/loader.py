@@ -19,7 +19,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ingestflow.functions import ids
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality, records
-from ingestflow.operators.compute import bounded_broadcast
+from ingestflow.operators.compute import bounded_broadcast, spread
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.records import conform_columns
@@ -149,12 +149,13 @@ def checked_records(messages: DataFrame) -> DataFrame:
 
 
 def _loader_batch(out_dir: str):
-    """foreachBatch of the table loader (on checked records): valid rows to the change log, the rest to
-    the reject log. The batch is persisted so both outputs come from one parse; a failed batch is replayed
-    from the offset checkpoint, so nothing needs to be landed in between."""
+    """foreachBatch of the table loader: check the batch's records, then valid rows to the change log and
+    the rest to the reject log. The checked batch is persisted so both outputs come from one parse (spread
+    over the cores first when the batch arrives as too few partitions); a failed batch is replayed from
+    the offset checkpoint, so nothing needs to be landed in between."""
 
-    def sink(checked: DataFrame, batch_id: int) -> None:
-        checked = checked.persist()
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_records(spread(batch, keys=POSITION)).persist()
         valid, rejected = quality.split_by_key(checked)
         runner.write_batch(valid.select(*VALID_ROW_SCHEMA.fieldNames()), f"{out_dir}/changes", batch_id)
         runner.write_batch(rejected.select(*REJECT_SCHEMA.fieldNames()), f"{out_dir}/rejected", batch_id)
@@ -176,7 +177,7 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
     into the keyed user table. The offset checkpoint makes a restart read only later offsets."""
     out_dir = out_dir or new_job_dir(spark, "stream_users_to_table")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    incremental_load(src, checked_records, _loader_batch(out_dir), f"{out_dir}/checkpoint")
+    incremental_load(src, None, _loader_batch(out_dir), f"{out_dir}/checkpoint")
     changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
     table = current_table(P.stored_users(spark, folder), changes)
     # Each run compacts the change log into a new snapshot folder; earlier snapshots stay untouched.

@@ -12,11 +12,13 @@ from ingestflow.streaming import runner
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def incremental_load(source: DataFrame, transform: Transform, sink: Callable[[DataFrame, int], None],
+def incremental_load(source: DataFrame, transform: Transform | None, sink: Callable[[DataFrame, int], None],
                      checkpoint: str) -> None:
     """Load what the source holds past ``checkpoint``: the first run takes the whole backlog, a restart
-    only what arrived since the last committed micro-batch, a rerun with nothing new adds nothing."""
-    runner.run_to_end(transform(source).writeStream.foreachBatch(sink), checkpoint)
+    only what arrived since the last committed micro-batch, a rerun with nothing new adds nothing.
+    ``transform`` (optional) shapes the stream before ``sink`` sees each micro-batch."""
+    stream = transform(source) if transform is not None else source
+    runner.run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def keyed_change_log(path: str, key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
