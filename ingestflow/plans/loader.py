@@ -258,10 +258,12 @@ def stream_dedup_replays(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_job_dir(spark, "stream_dedup_replays")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
     src = src.filter(F.col("value").isNotNull())
-    dec = decode_json(src.select("value", "partition", "offset"), ["id"], keep=["value", "partition", "offset"])
-    keyed = dec.select(F.md5(F.col("value")).alias("value_md5"), "id", "partition", "offset")
+    # The id depends only on the value bytes: de-duplicate by digest first, then parse the kept values.
+    keyed = src.select(F.md5(F.col("value")).alias("value_md5"), "value", "partition", "offset")
     deduped = keyed.dropDuplicates(["value_md5"])
-    runner.run_to_end(runner.file_sink(deduped, f"{out_dir}/out"), f"{out_dir}/checkpoint")
+    out = decode_json(deduped, ["id"], keep=["value_md5", "partition", "offset"]).select(
+        "value_md5", "id", "partition", "offset")
+    runner.run_to_end(runner.file_sink(out, f"{out_dir}/out"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/out")
 
 
