@@ -1,8 +1,10 @@
 """Fetch JSON documents over HTTP as a Spark job: one row in per request, one row out per reply.
 
 Requests are spread over ``partitions`` tasks, which bounds how many run at once; each task reuses one
-HTTP opener for its requests. A failed request becomes a row with its error text and never stops the job.
-Task retries fetch again, so land the result (write it) before reading it more than once.
+HTTP opener for its requests. Rows follow the landed-response layout: any reply (a 503 page included)
+keeps its status and body, and ``error`` holds client-side failures only (timeouts, refused
+connections), which never stop the job. Task retries fetch again, so land the result (write it) before
+reading it more than once.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ Fetcher = Callable[[str, float], tuple[int | None, str | None]]
 
 def urllib_fetcher() -> Fetcher:
     """A fetcher on the standard library: returns ``(status, body)`` or raises."""
+    import urllib.error
     import urllib.request
 
     opener = urllib.request.build_opener()
 
     def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
-        with opener.open(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+        try:
+            with opener.open(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as reply:  # a non-2xx reply is still a reply with a body
+            return reply.code, reply.read().decode("utf-8", errors="replace")
 
     return fetch
 
@@ -44,11 +50,8 @@ def _fetch_partition(make_fetcher: Callable[[], Fetcher], timeout: float,
             try:
                 status, body = fetch(url, timeout)
                 elapsed = int((time.monotonic() - t0) * 1000)
-                if status is not None and not 200 <= status < 300:
-                    error = f"HTTP {status}"
             except Exception as exc:  # a failed request is data, not a job failure
                 error = f"{type(exc).__name__}: {exc}"
-                status = getattr(exc, "code", None)
             out["request_id"].append(int(rid))
             out["url"].append(url)
             out["status_code"].append(status)
@@ -62,8 +65,8 @@ def fetch_json(requests: DataFrame, partitions: int, timeout: float = 2.5,
                make_fetcher: Callable[[], Fetcher] = urllib_fetcher) -> DataFrame:
     """GET each ``url`` of ``requests(request_id, url)`` with ``timeout`` seconds.
 
-    Returns ``request_id, url, status_code, elapsed_ms, body, error``; a non-2xx reply or an exception
-    fills ``error``. ``make_fetcher`` builds the per-task client (tests pass one that replays bodies).
+    Returns ``request_id, url, status_code, elapsed_ms, body, error``; ``error`` is filled only when no
+    reply arrived. ``make_fetcher`` builds the per-task client (tests pass one that replays bodies).
     """
     from functools import partial
 

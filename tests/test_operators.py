@@ -110,6 +110,8 @@ def test_fetch_json_never_stops_on_failure(spark):
             rid = int(url.rsplit("=", 1)[1])
             if rid % 2:
                 raise TimeoutError("timed out")
+            if rid % 4 == 2:
+                return 503, "<html>unavailable</html>"
             return 200, '{"results": [{"gender": "female"}]}'
         return fetch
 
@@ -119,7 +121,9 @@ def test_fetch_json_never_stops_on_failure(spark):
     assert set(got) == set(range(20))
     for i, r in got.items():
         if i % 2:
-            assert r.body is None and r.error.startswith("TimeoutError")
+            assert r.body is None and r.error.startswith("TimeoutError") and r.status_code is None
+        elif i % 4 == 2:
+            assert r.status_code == 503 and r.error is None and r.body.startswith("<html>")
         else:
             assert r.status_code == 200 and r.error is None and r.body.startswith('{"results"')
 
