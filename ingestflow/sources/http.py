@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FETCH_SCHEMA = "request_id BIGINT, url STRING, status_code INT, elapsed_ms INT, body STRING, error STRING"
+FETCH_SCHEMA = ("request_id BIGINT, url STRING, requested_at TIMESTAMP, status_code INT, elapsed_ms INT, "
+                "body STRING, error STRING")
 
 Fetcher = Callable[[str, float], tuple[int | None, str | None]]
 
@@ -43,8 +44,10 @@ def _fetch_partition(make_fetcher: Callable[[], Fetcher], timeout: float,
 
     fetch = make_fetcher()
     for batch in batches:
-        out = {"request_id": [], "url": [], "status_code": [], "elapsed_ms": [], "body": [], "error": []}
+        out = {"request_id": [], "url": [], "requested_at": [], "status_code": [], "elapsed_ms": [],
+               "body": [], "error": []}
         for rid, url in zip(batch["request_id"], batch["url"]):
+            out["requested_at"].append(pd.Timestamp.now(tz="UTC"))
             t0 = time.monotonic()
             status, body, error, elapsed = None, None, None, None
             try:
@@ -65,7 +68,7 @@ def fetch_json(requests: DataFrame, partitions: int, timeout: float = 2.5,
                make_fetcher: Callable[[], Fetcher] = urllib_fetcher) -> DataFrame:
     """GET each ``url`` of ``requests(request_id, url)`` with ``timeout`` seconds.
 
-    Returns ``request_id, url, status_code, elapsed_ms, body, error``; ``error`` is filled only when no
+    Returns ``request_id, url, requested_at, status_code, elapsed_ms, body, error``; ``error`` is filled only when no
     reply arrived. ``make_fetcher`` builds the per-task client (tests pass one that replays bodies).
     """
     from functools import partial

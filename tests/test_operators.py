@@ -119,6 +119,7 @@ def test_fetch_json_never_stops_on_failure(spark):
                                  "request_id long, url string")
     got = {r.request_id: r for r in http.fetch_json(reqs, 4, 2.5, replay_fetcher).collect()}
     assert set(got) == set(range(20))
+    assert all(r.requested_at is not None for r in got.values())
     for i, r in got.items():
         if i % 2:
             assert r.body is None and r.error.startswith("TimeoutError") and r.status_code is None
