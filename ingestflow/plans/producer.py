@@ -166,14 +166,17 @@ def fetch_profiles(spark: SparkSession, folder: str, url: str = DEFAULT_API_URL,
                    make_fetcher=http.urllib_fetcher, out_dir: str | None = None) -> DataFrame:
     """One HTTP fetch per producer run (the request id is the run id), landed before it is returned.
 
-    Never stops on a failed request: the error text is a column. ``partitions`` bounds concurrency.
+    Never stops on a failed request: the error text is a column. ``partitions`` bounds concurrency. The
+    full rows (with run id, url, request time, status and elapsed time) land in the response layout;
+    the result is request id, body and error.
     """
     out_dir = out_dir or new_job_dir(spark, "fetch_profiles")
     runs = P.load(spark, folder, "producer_runs").select(F.col("run_id").alias("request_id"), F.lit(url).alias("url"))
     n = partitions or spark.sparkContext.defaultParallelism
-    http.fetch_json(runs, n, timeout, make_fetcher).select("request_id", "body", "error") \
-        .write.parquet(f"{out_dir}/responses")
-    return spark.read.parquet(f"{out_dir}/responses")
+    fetched = http.fetch_json(runs, n, timeout, make_fetcher)
+    fetched.select("request_id", F.col("request_id").alias("run_id"), "url", "requested_at", "status_code",
+                   "elapsed_ms", "body", "error").write.parquet(f"{out_dir}/responses")
+    return spark.read.parquet(f"{out_dir}/responses").select("request_id", "body", "error")
 
 
 def reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
