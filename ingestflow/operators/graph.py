@@ -1,10 +1,13 @@
 """Connected components of an undirected graph, as repeated DataFrame joins and aggregates.
 
-Min-label propagation with pointer jumping: every node starts with the smallest id among itself and its
-neighbours; each round takes the smallest label over the neighbours, then replaces a label by the label of
-that label. Labels only decrease, stay inside the component, and stop changing exactly when every
-component carries its smallest node id. Rounds grow with the logarithm of the path lengths, and each round
-checkpoints its labels so the lineage stays short and a lost executor replays one round, not all.
+Each round applies two star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+The large-star step links every larger neighbour of a node to the smallest node it knows; the small-star
+step does the same with the smaller neighbours. Neither step joins or separates components, and the edges
+end as one star per component around its smallest node. The number of rounds grows with the logarithm of
+the graph's size, also for long chains, and there is no limit on rounds.
+
+Every round is written to the shared folder, so the lineage stays short and a lost executor repeats one
+round at most.
 """
 
 from __future__ import annotations
@@ -12,36 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestflow.session import ensure_rdd_checkpoints
+from ingestflow.session import land
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` for every node that has an edge; ``component`` is the smallest node id.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node that has an edge to another; ``component`` is the smallest node.
 
-    ``edges`` may be given in one direction only and may repeat. Build edges as stars (each member linked
-    to one representative) rather than all pairs, so a group of n members costs n edges, not n squared.
+    ``edges`` may be given in one direction only and may repeat; edges with a NULL end or from a node to
+    itself are ignored. Build edges as stars (each member linked to one representative) rather than all
+    pairs, so a group of n members costs n edges, not n squared.
     """
-    spark = edges.sparkSession
-    ensure_rdd_checkpoints(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = e.checkpoint()
-    labels = e.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        nbr = e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), on="b")
-        cand = nbr.groupBy("a").agg(F.min("nl").alias("cand")).withColumnRenamed("a", "node")
-        step = labels.join(cand, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), on="node").filter(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ends = F.col(src), F.col(dst)
+    stars = land(edges.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b"))
+                 .filter(ends[0].isNotNull() & ends[1].isNotNull() & (ends[0] != ends[1])).distinct(), "components")
+    print_of = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))]
+    before = None
+    while (now := stars.agg(*print_of).first()) != before and now[0]:
+        before = now
+        stars = land(_small_star(_large_star(stars)), "components")
+    roots = stars.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

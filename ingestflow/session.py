@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,6 +55,14 @@ def ensure_rdd_checkpoints(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/ingestflow/rdd-checkpoints")
 
 
+def land(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back: later steps neither repeat
+    its work nor depend on the executors that did it."""
+    path = new_job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_last_duplicate_json_key(spark: SparkSession) -> None:
     """Parse JSON objects with repeated keys the way Python and ``from_json`` do: the last value wins.
 
