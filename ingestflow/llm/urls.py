@@ -30,7 +30,7 @@ class Rule(NamedTuple):
 EXAMPLE_RULES = (Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
                  Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
 FEATURES = ("length", "host_length", "host_labels", "depth", "digits", "marks", "capitals", "entropy", "parameters",
-            "longest_segment", "suffix_count", "suffix_blocked")
+            "longest_segment", "suffix_length", "suffix_blocked")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PRINTED = [chr(c) for c in range(33, 127)]
 
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], sample: int = 20_000, tr
 
     def vectors(df: DataFrame) -> DataFrame:
         n, blocked = F.coalesce("_n", F.lit(0)), F.coalesce("_blocked", F.lit(0.0))
-        full = df.join(suffixes, "suffix", "left").withColumn("suffix_count", F.log1p(n)).withColumn(
+        full = df.join(suffixes, "suffix", "left").withColumn("suffix_length", F.length("suffix")).withColumn(
             "suffix_blocked", (blocked + 1) / (n + 2))
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(full)
 
