@@ -106,9 +106,11 @@ def _window_rows(size: int, found: Level | None) -> Callable:
                 continue
             keys, docs = window_hashes(words, size)[at], batch.column("doc_id").to_numpy()[row]
             order, first, _ = _compared(keys, docs)
+            settled = np.empty(len(docs), dtype=bool)
+            settled[order] = docs[order] != first
+            keys[settled] = 0  # needs no comparison, and shuffles better without
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[order].view(np.int64)), pa.array(docs[order]),
-                 pa.array(place[order].astype(np.int32)), pa.array(docs[order] != first)],
+                [pa.array(keys.view(np.int64)), pa.array(docs), pa.array(place.astype(np.int32)), pa.array(settled)],
                 names=["key", "doc_id", "place", "settled"])
 
     return run
@@ -124,7 +126,7 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (long, unique) and ``text``. Documents without such windows have no row.
     """
-    texts = docs.select("doc_id", "text").filter("text is not null")
+    texts = docs.select("doc_id", "text")
     lengths = window_lengths(window)
     found: Level | None = None
     for level in zip(lengths, lengths[1:]):
@@ -182,7 +184,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     cut = F.arrow_udf(_cut(window), "text string, n_words long, n_removed long")
     others = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     found = repeated_windows(docs, window).select(F.col("doc_id").alias("_repeats_of"), F.col("places").alias("_places"))
-    joined = docs.select(*others).join(found, F.col("doc_id") == F.col("_repeats_of"), "left")
+    # Like the joins before, this one reads the documents that have an id, so Spark shuffles the texts once.
+    named, nameless = docs.select(*others).filter("doc_id is not null"), docs.select(*others).filter("doc_id is null")
+    joined = named.join(found, F.col("doc_id") == F.col("_repeats_of"), "left").unionByName(
+        nameless.withColumns({"_repeats_of": F.lit(None).cast("long"), "_places": F.lit(None).cast("array<int>")}))
     done = joined.withColumn("_cut", cut("text", "_places"))
     return done.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in others],
                        "_cut.n_words", "_cut.n_removed")
