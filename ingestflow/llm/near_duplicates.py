@@ -4,15 +4,15 @@ A document is the set of its distinct shingles (runs of five words, A-Z lower-ca
 when the intersection of their sets is at least ``percent`` percent of the union, and groups are the connected
 components of the links.
 
-1. One pass over the texts gives each document its set's size and 128-bit content hash, 130 minima folded
-   into 26 band keys of five minima each, and a sketch of 128 minima of which only the low four bits are kept.
-   Documents with equal sets are one class from here on, spoken for by their smallest id.
-2. Two classes are candidates when they share a band. A link at 85 % similarity shares none with a probability
-   of about 2 in 10 million.
-3. Within a bucket, pairs are not listed. Each class is first compared with the bucket head it meets most
-   often, which already joins most groups. Only where a bucket still spans several groups are the classes
-   outside its largest group compared with the rest of the bucket, after the sketches have ruled out pairs
-   whose estimate (corrected for chance agreement of four bits) lies six standard deviations too low.
+1. One pass over the texts gives each document its set's size and 128-bit content hash, and 130 minima folded
+   into 26 band keys of five minima each. Documents with equal sets are one class from here on, spoken for by
+   their smallest id. Two classes are candidates when they share a band; a link at 85 % similarity shares none
+   with a probability of about 2 in 10 million.
+2. Each class is first compared with the most central class of the buckets it is in (the one whose buckets are
+   the fullest). This joins most groups at a cost in proportion to their size.
+3. Only buckets that still span several groups are looked at pair by pair. Their classes get b-bit sketches:
+   the low four bits of 1,024 minima, packed. Blocks of a bucket are compared by counting bits, and a pair
+   goes on only if its estimate, corrected for chance agreement, lies within six standard deviations of a link.
 4. Every link is confirmed on the full shingle sets of both texts.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.llm.words import inside, mix, slices, window_hashes, word_hashes
@@ -32,7 +32,8 @@ from ingestflow.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 26, 5
-SKETCH, BITS = 128, 4
+SKETCH, BITS = 1024, 4
+_BLOCK, _PAIRS = 1024, 1 << 16
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _TIMES, _PLUS = _SEEDS[:BANDS * ROWS] | np.uint64(1), _SEEDS[BANDS * ROWS:]
@@ -82,37 +83,87 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(band * ROWS, (band + 1) * ROWS):
                 key = mix(key ^ minima[k])
             keys[:, band] = key
-        each = 64 // BITS
-        sketch = np.zeros((n, SKETCH // each), dtype=np.uint64)
-        for k in range(SKETCH):
-            sketch[:, k // each] |= (minima[k] & np.uint64(2 ** BITS - 1)) << np.uint64(BITS * (k % each))
-        listed = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * a.shape[1]),
-                                           pa.array(a.reshape(-1).view(np.int64))) for a in (keys, sketch)]
+        edges = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
+        listed = pa.ListArray.from_arrays(edges, pa.array(keys.reshape(-1).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(content[0].view(np.int64)),
-             pa.array(content[1].view(np.int64)), *listed],
-            names=["doc_id", "n_shingles", "content_a", "content_b", "bands", "sketch"])
+             pa.array(content[1].view(np.int64)), listed],
+            names=["doc_id", "n_shingles", "content_a", "content_b", "bands"])
+
+
+def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The low bits of ``SKETCH`` minima of each text's shingles, packed into 64-bit words."""
+    each = 64 // BITS
+    times = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+    for batch in slices(batches, limit=1 << 20):
+        row, value = shingle_sets(batch.column("text"))
+        first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        packed = np.zeros((len(first), SKETCH // each), dtype=np.uint64)
+        for k in range(SKETCH):
+            low = np.minimum.reduceat(mix(value * times[k]) if k % each == 0 else value * times[k], first)
+            packed[:, k // each] |= (low & np.uint64(2 ** BITS - 1)) << np.uint64(BITS * (k % each))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(row[first])), pa.array([x.tobytes() for x in packed], pa.binary())],
+            names=["doc_id", "sketch"])
 
 
-def may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sketches allow a similarity of ``percent``, six standard deviations granted.
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of packed sketches allow a similarity of ``percent``, six standard deviations granted.
 
     Different minima agree in their low bits by chance once in ``2 ** BITS``; the bound includes that.
     """
-    low = F.lit(int("1" * (64 // BITS), 16))
-    chance = 2.0 ** -BITS
-    agree = percent / 100 * (1 - chance) + chance
-    least = SKETCH * agree - 6 * (SKETCH * agree * (1 - agree)) ** 0.5
+    z = a ^ b
+    z |= z >> np.uint64(2)
+    z |= z >> np.uint64(1)
+    different = np.bitwise_count(z & np.uint64(int("1" * (64 // BITS), 16))).sum(axis=1, dtype=np.int64)
+    size = a.shape[1] * 64 // BITS
+    agree = percent / 100 * (1 - 2.0 ** -BITS) + 2.0 ** -BITS
+    return size - different >= size * agree - 6 * (size * agree * (1 - agree)) ** 0.5
+
+
+def _close_pairs(percent: int):
+    """Task over rows ordered by ``key``: the pairs of a key's rows, of different components, that may be links.
+
+    ``inner`` keys hold one block of a bucket, the others two, of which only pairs across count.
+    """
+
+    def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, doc, component, size, block = (
+            rows.column(c).to_numpy() for c in ("key", "doc_id", "component", "n_shingles", "block"))
+        inner = rows.column("inner").to_numpy()
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(key), -1)
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        end = np.repeat(np.append(starts[1:], len(key)), np.diff(starts, append=len(key)))
+        after = end - np.arange(len(key)) - 1
+        done = np.cumsum(after)
+        for low in range(0, int(done[-1]), _PAIRS):
+            n = np.arange(low, min(low + _PAIRS, int(done[-1])))
+            i = np.searchsorted(done, n, side="right")
+            j = i + 1 + n - (done[i] - after[i])
+            keep = ((component[i] != component[j]) & (inner[i] | (block[i] != block[j]))
+                    & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])))
+            i, j = i[keep], j[keep]
+            for words in (8, sketch.shape[1]):
+                keep = may_be_similar(sketch[i, :words], sketch[j, :words], percent)
+                i, j = i[keep], j[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(doc[i], doc[j])), pa.array(np.minimum(doc[i], doc[j]))],
+                                             names=["a", "b"])
 
-    def differ(x: Column, y: Column) -> Column:
-        z = x.bitwiseXOR(y)
-        spread = z
-        for k in range(1, BITS):
-            spread = spread.bitwiseOR(F.shiftrightunsigned(z, k))
-        return F.bit_count(spread.bitwiseAND(low))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of the last key, which may go on in the next batch
+        for batch in batches:
+            key = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            if cut or (held and len(key) and held[-1].column("key")[0].as_py() != key[0]):
+                ready = pa.Table.from_batches([*held, batch.slice(0, cut)])
+                if len(ready):
+                    yield from pairs_of(ready.combine_chunks())
+                held = []
+            held.append(batch.slice(cut))
+        if held and sum(map(len, held)):
+            yield from pairs_of(pa.Table.from_batches(held).combine_chunks())
 
-    different = sum((differ(a[i], b[i]) for i in range(SKETCH * BITS // 64)), F.lit(0))
-    return F.lit(SKETCH) - different >= F.lit(least)
+    return run
 
 
 def _share(percent: int):
@@ -140,6 +191,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         _share(percent), "a long, b long")
 
 
+def _apart(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with their group and the bucket's size."""
+    group = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
+    placed = entries.join(group, "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    spans = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                       F.count(F.lit(1)).alias("n")).filter("least < most")
+    return placed.join(spans.select("band", "n"), "band")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs`` (``doc_id`` long, ``text``).
 
@@ -149,8 +210,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     signed = land(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, content_a long, content_b long, bands array<long>, "
-                     "sketch array<long>"), "near-duplicates")
+        _signatures, "doc_id long, n_shingles long, content_a long, content_b long, bands array<long>"), "near-duplicates")
     content = ["content_a", "content_b", "n_shingles"]
     copies = land(signed.filter("n_shingles > 0").groupBy(*content).agg(
         F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "near-duplicates")
@@ -158,30 +218,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = members.filter("class = doc_id and n_shingles > 0").dropDuplicates(["doc_id"])
 
     entries = classes.select("doc_id", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    entries = land(entries.join(buckets.select("band", "head"), "band"), "near-duplicates")
+    filled = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    entries = land(entries.join(filled, "band"), "near-duplicates")
+    weight = entries.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    entries = land(entries.drop("n").join(weight, "doc_id"), "near-duplicates")
+    central = entries.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("head"))
     shared = texts.join(entries.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
     shared = land(shared, "near-duplicates")
 
-    heads = entries.filter("head != doc_id").groupBy("doc_id", "head").count().groupBy("doc_id").agg(
+    heads = entries.join(central, "band").filter("head != doc_id").groupBy("doc_id", "head").count().groupBy("doc_id").agg(
         F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
     links = land(confirmed(heads.withColumnRenamed("doc_id", "a"), shared, percent), "near-duplicates")
-    group = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
-
-    placed = entries.join(group, "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    parts = placed.groupBy("band", "component").count().groupBy("band").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
-    mixed = land(placed.join(parts.filter("n > 1").select("band", "largest"), "band"), "near-duplicates")
-    rest = mixed.filter("component != largest").select("band", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    sketches = classes.select("doc_id", "sketch")
-    pairs = (rest.join(mixed, "band").filter("cx != component")
-             .select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct()
-             .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa")), "a")
-             .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb")), "b")
-             .filter(may_be_similar(F.col("sa"), F.col("sb"), percent)).select("a", "b"))
-    more = confirmed(pairs, shared, percent)
-    group = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "class")
+    apart = land(_apart(entries, links), "near-duplicates")
+    sketched = shared.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _sketches, "doc_id long, sketch binary")
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    met = apart.select("*", own.alias("block")).select("*", other.alias("with")).select(
+        F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("key"), "doc_id", "component",
+        "block", (F.col("block") == F.col("with")).alias("inner"))
+    known = land(classes.select("doc_id", "n_shingles").join(sketched, "doc_id"), "near-duplicates")
+    close = met.join(known, "doc_id").repartition("key").sortWithinPartitions("key").mapInArrow(
+        _close_pairs(percent), "a long, b long").distinct()
+    links = links.unionByName(land(confirmed(close, shared, percent), "near-duplicates"))
+    group = connected_components(links, "a", "b").withColumnRenamed("node", "class")
 
     return members.join(group, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id")).withColumn(
