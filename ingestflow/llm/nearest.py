@@ -39,7 +39,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
         row = pc.list_parent_indices(vectors).to_numpy()
         broken = np.bincount(row[~np.isfinite(values)], minlength=len(ids)) > 0
-        for dim in np.unique(sizes[(sizes >= 0) & ~broken]):
+        for dim in np.unique(sizes[(sizes > 0) & ~broken]):
             own = (sizes == dim) & ~broken
             whole = np.floor(values[own[row]] * 256).astype(np.int64).reshape(-1, dim)
             for at in range(0, len(whole), _BLOCK):
@@ -71,8 +71,7 @@ def _search(k: int) -> Callable:
         for batch in batches:
             for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 q_ids, ids = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "ids"))
-                queries, vectors = (np.frombuffer(pair[c], np.int64).reshape(len(n), -1) if pair["dim"] else
-                                    np.zeros((len(n), 0), np.int64) for c, n in (("q_vectors", q_ids), ("vectors", ids)))
+                queries, vectors = (np.frombuffer(pair[c], np.int64).reshape(-1, pair["dim"]) for c in ("q_vectors", "vectors"))
                 q_away, away = (np.frombuffer(pair[c]).reshape(PIVOTS, -1) for c in ("q_distances", "distances"))
                 squares = (vectors.astype(float) ** 2).sum(axis=1)
                 found = []
@@ -93,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     ``vectors`` has ``vec_id`` (long, unique) and ``embedding`` (array of float). Components count as whole
     256ths, rounded down; the score is their inner product, which must fit a long, and ties go to the smaller
-    ``vec_id``. Vectors that are null or hold a null or non-finite component take no part, and vectors of
+    ``vec_id``. Vectors that are null or empty or hold a null or non-finite component take no part, and vectors of
     different lengths do not meet.
     """
     rows = vectors.select("vec_id", "embedding")
