@@ -23,7 +23,7 @@ from ingestflow.operators.compute import bounded_broadcast, spread
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.records import conform_columns
-from ingestflow.operators.tables import latest_by_key, upsert_rows
+from ingestflow.operators.tables import ensure_table, latest_by_key, upsert_rows
 from ingestflow.plans import profiles as P
 from ingestflow.plans.producer import land_classified
 from ingestflow.plans.topic_health import assert_checkpoint_sound, checkpoint_audit
@@ -186,6 +186,22 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(snapshot)
 
 
+def ensure_user_table(spark: SparkSession, folder: str, namespace: str = "spark_streams",
+                      table: str | None = None) -> DataFrame:
+    """Create the namespace and the keyed user table if absent, load the stored users, and ensure it again.
+
+    An existing table keeps its rows; one with other columns is refused. Without a ``table`` name the job uses
+    a new one for each run, so it always starts without the table.
+    """
+    name = f"{namespace}.{table or 'created_users_' + uuid.uuid4().hex}"
+    schema = StructType([StructField(f, StringType()) for f in P.STORED_FIELDS])
+    location = new_job_dir(spark, "ensure_user_table")
+    ensure_table(spark, name, schema, location=location)
+    conform_columns(P.stored_users(spark, folder), schema).write.insertInto(name)
+    ensure_table(spark, name, schema, location=location)
+    return spark.table(name)
+
+
 def rebuild_user_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Backfill: replay ``users_created`` from the earliest offset into an empty keyed table, keeping the
     latest valid record per id; invalid messages are written aside with their reason."""
@@ -208,11 +224,17 @@ def resume_points(commits: DataFrame, query_name: str) -> DataFrame:
         F.max("end_offset").alias("resume_at"))
 
 
+def rows_as_changes(upserts: DataFrame) -> DataFrame:
+    """Rows to upsert in the columns of the keyed table."""
+    return upserts.select(*P.STORED_FIELDS, F.col("updated_at").alias("written_at"))
+
+
 def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOADER_QUERY,
                         out_dir: str | None = None, commit_logs: tuple[str, ...] = ()) -> DataFrame:
     """Restart the table loader after its last committed offsets: the rows to upsert from new messages.
 
-    Messages below the committed end offset of their partition are never re-read. The job writes the
+    Messages below the committed end offset of their partition are dropped before anything else. The rows
+    are also applied to the stored table, whose new state goes to ``<out_dir>/created_users``. The job writes the
     offsets it read to ``<out_dir>/commits`` in the offset-log layout; passing earlier runs' commit
     folders as ``commit_logs`` resumes after them too, so a second restart adds nothing.
     """
@@ -224,11 +246,12 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     for log in commit_logs:
         commits = commits.unionByName(spark.read.parquet(log))
     points = resume_points(commits, query_name)
-    msgs = topic_messages(P.topic_archive(spark, folder), P.TOPIC)
-    # One row per (topic, partition) of this query: counted, then shipped to the tasks holding messages.
-    new = msgs.join(bounded_broadcast(points), on=["topic", "partition"], how="left").filter(
-        F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at")))
-    checked = checked_records(new.drop("resume_at"))
+    # One row per (topic, partition) of this query: counted, then shipped to the tasks holding messages, so
+    # committed messages are dropped where they are read and only new ones are compared for copies.
+    new = P.topic_archive(spark, folder).filter(F.col("topic") == P.TOPIC).join(
+        bounded_broadcast(points), on=["topic", "partition"], how="left").filter(
+        F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at"))).drop("resume_at")
+    checked = checked_records(topic_messages(new, P.TOPIC))
     checked.write.parquet(f"{out_dir}/checked")
     landed = spark.read.parquet(f"{out_dir}/checked")
     valid, rejected = quality.split_by_key(landed)
@@ -236,13 +259,17 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     rows = latest_by_key(valid.select(*P.STORED_FIELDS, *ORDER), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
     rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at")) \
         .write.parquet(f"{out_dir}/upserts")
+    upserts = spark.read.parquet(f"{out_dir}/upserts")
+    changes = rows_as_changes(upserts)
+    upsert_rows(conform_columns(P.stored_users(spark, folder), TABLE_SCHEMA), changes, "id", ["written_at"]) \
+        .write.parquet(f"{out_dir}/created_users")
     last = commits.filter(F.col("query_name") == F.lit(query_name)).select(F.max("batch_id")).scalar()
     read_to = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     read_to.select(
         F.lit(query_name).alias("query_name"), (F.coalesce(last, F.lit(-1)) + 1).alias("batch_id"),
         "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"),
     ).write.parquet(f"{out_dir}/commits")
-    return spark.read.parquet(f"{out_dir}/upserts")
+    return upserts
 
 
 DEDUP_SCHEMA = StructType([StructField("value_md5", StringType()), StructField("id", StringType()),
@@ -284,7 +311,7 @@ def _publish_batch(out_dir: str):
         flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
                                                        keep=["request_id"]))
         runner.write_batch(flat.select("request_id", *P.RECORD_FIELDS), f"{out_dir}/outbox", batch_id)
-        outbox = spark.read.parquet(runner.batch_folder(f"{out_dir}/outbox", batch_id))
+        outbox = runner.read_once(spark, runner.batch_folder(f"{out_dir}/outbox", batch_id))
         runner.write_batch(encode_json(outbox, P.RECORD_FIELDS).withColumn("topic", F.lit(P.TOPIC)),
                            f"{out_dir}/topic", batch_id)
 

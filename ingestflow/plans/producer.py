@@ -67,8 +67,8 @@ def land_classified(spark: SparkSession, classified: DataFrame, path: str,
     landed = classified.select(*keep, "reject_reason", records.FIRST)
     if once:
         runner.write_once(landed, path)
-    else:
-        landed.write.parquet(path)
+        return quality.split_bad_records(runner.read_once(spark, path))
+    landed.write.parquet(path)
     return quality.split_bad_records(spark.read.parquet(path))
 
 

@@ -208,15 +208,19 @@ def top_ids_by_messages(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 
 def heavy_hitter_ids_approx(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Ids carrying at least ``share`` of the valid messages, with their counts.
+    """Ids carrying about ``share`` of the valid messages or more, with estimated counts.
 
-    Counts are exact: the aggregate reduces each task's ids before the shuffle and spills when a task's
-    distinct ids outgrow memory, so memory per task stays bounded; the total is a scalar subquery.
+    One pass fills a frequent-items sketch that tracks a fixed number of ids, whatever the input. Its counts
+    are off by at most a fortieth of ``share`` of all messages, so ids from three quarters of ``share`` up are
+    listed: none that reaches ``share`` is missed, and none below half of it appears.
     """
+    tracked = int(140 / share)
     v = P.valid_messages(spark, folder, ["id"])
-    counts = v.groupBy(F.col("id_norm").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    return counts.filter(F.col("n") >= F.lit(share) * total).select("id", F.col("n").cast("double").alias("messages_est"))
+    sketch = v.agg(F.expr(f"approx_top_k(id_norm, {int(2 / share)}, {tracked})").alias("top"),
+                   F.count(F.lit(1)).alias("total"))
+    top = sketch.select("total", F.explode("top").alias("top"))
+    return top.filter(F.col("top.count") >= 0.75 * share * F.col("total")).select(
+        F.col("top.item").alias("id"), F.col("top.count").cast("double").alias("messages_est"))
 
 
 def distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:

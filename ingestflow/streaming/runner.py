@@ -8,9 +8,9 @@ deletes anything.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -51,24 +51,36 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` already holds committed Parquet output (readable files)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The finished output of every :func:`write_once` folder that ``pattern`` matches, one path for each.
+
+    An attempt counts from the moment its ``_SUCCESS`` marker exists, which Spark writes after all its files
+    are in place. Should two attempts of a folder have finished, the earlier one counts.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/attempt-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    first: dict[str, tuple[int, str]] = {}
+    for mark in found:
+        attempt = mark.getPath().getParent()
+        entry = (mark.getModificationTime(), attempt.toString())
+        folder = attempt.getParent().toString()
+        first[folder] = min(entry, first.get(folder, entry))
+    return [path for _, path in first.values()]
 
 
 def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it there.
+    """Write ``df`` under ``path`` unless an earlier attempt finished there.
 
-    A micro-batch replayed after a failure finds its folder committed and keeps what was written (the
-    same records, with the same ids); nothing is deleted. Uncommitted leftovers of a crashed attempt sit
-    in the committer's temporary folder, which readers ignore.
+    A micro-batch replayed after a failure keeps what was finished (the same records, with the same ids).
+    What a crashed attempt left behind stays in its own folder, is never read, and is written anew in full.
     """
     if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        df.write.parquet(f"{path}/attempt-{uuid.uuid4().hex}")
+
+
+def read_once(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`write_once` finished under ``path``."""
+    return spark.read.parquet(*committed(spark, path))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -79,7 +91,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch folders under ``path`` with their ``batch_id``; empty (with ``schema``) before the first."""
     full = StructType(schema.fields + [StructField(BATCH, LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    folders = committed(spark, f"{path}/{BATCH}=*")
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
 def upsert_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
