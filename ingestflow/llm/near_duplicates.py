@@ -13,7 +13,8 @@ components of the links.
 3. Only buckets that still span several groups are looked at pair by pair. Their classes get b-bit sketches:
    the low four bits of 1,024 minima, packed. Blocks of a bucket are compared by counting bits, and a pair
    goes on only if its estimate, corrected for chance agreement, lies within six standard deviations of a link.
-4. Every link is confirmed on the full shingle sets of both texts.
+4. Every link is confirmed on the full shingle sets of both texts. Inside a block, only links that join two
+   components are returned, so a large group gives links in proportion to its size.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from ingestflow.sources.tables import read_table
 SHINGLE = 5
 BANDS, ROWS = 26, 5
 SKETCH, BITS = 1024, 4
-_BLOCK, _PAIRS = 1024, 1 << 16
+_BLOCK, _CARRIED = 1024, 2048  # rows compared at once; longest shingle set that travels with its sketch
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _TIMES, _PLUS = _SEEDS[:BANDS * ROWS] | np.uint64(1), _SEEDS[BANDS * ROWS:]
@@ -92,7 +93,8 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The low bits of ``SKETCH`` minima of each text's shingles, packed into 64-bit words."""
+    """The low bits of ``SKETCH`` minima of each text's shingles, packed into 64-bit words, and the shingles
+    themselves, in order, unless there are more than ``_CARRIED``."""
     each = 64 // BITS
     times = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
     for batch in slices(batches, limit=1 << 20):
@@ -102,52 +104,66 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(SKETCH):
             low = np.minimum.reduceat(mix(value * times[k]) if k % each == 0 else value * times[k], first)
             packed[:, k // each] |= (low & np.uint64(2 ** BITS - 1)) << np.uint64(BITS * (k % each))
+        sets = [x.tobytes() if len(x) <= _CARRIED else b"" for x in np.split(value, first[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row[first])), pa.array([x.tobytes() for x in packed], pa.binary())],
-            names=["doc_id", "sketch"])
+            [batch.column("doc_id").take(pa.array(row[first])), pa.array([x.tobytes() for x in packed], pa.binary()),
+             pa.array(sets, pa.binary())], names=["doc_id", "sketch", "shingles"])
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Which rows of packed sketches allow a similarity of ``percent``, six standard deviations granted.
+    """Which rows of packed sketches ``b`` allow a similarity of ``percent`` to ``a``, one sketch or as many.
 
-    Different minima agree in their low bits by chance once in ``2 ** BITS``; the bound includes that.
+    Six standard deviations are granted. Different minima agree in their low bits by chance once in ``2 ** BITS``; the bound includes that.
     """
     z = a ^ b
     z |= z >> np.uint64(2)
     z |= z >> np.uint64(1)
     different = np.bitwise_count(z & np.uint64(int("1" * (64 // BITS), 16))).sum(axis=1, dtype=np.int64)
-    size = a.shape[1] * 64 // BITS
+    size = b.shape[1] * 64 // BITS
     agree = percent / 100 * (1 - 2.0 ** -BITS) + 2.0 ** -BITS
     return size - different >= size * agree - 6 * (size * agree * (1 - agree)) ** 0.5
 
 
-def _close_pairs(percent: int):
-    """Task over rows ordered by ``key``: the pairs of a key's rows, of different components, that may be links.
+def _new_links(percent: int):
+    """Task over rows ordered by ``key``: links between a key's rows that join components still apart.
 
-    ``inner`` keys hold one block of a bucket, the others two, of which only pairs across count.
+    ``inner`` keys hold one block of a bucket, the others two, of which only pairs across count. A row is compared
+    with all rows after it, by sketch and then by full set; each link joins two components, so a key gives fewer
+    links than it has rows. Pairs with a set too long to carry along are returned as not ``sure``.
     """
 
-    def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def links_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         key, doc, component, size, block = (
             rows.column(c).to_numpy() for c in ("key", "doc_id", "component", "n_shingles", "block"))
-        inner = rows.column("inner").to_numpy()
+        component, inner = component.copy(), rows.column("inner").to_numpy()
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(key), -1)
+        sets = rows.column("shingles")
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        end = np.repeat(np.append(starts[1:], len(key)), np.diff(starts, append=len(key)))
-        after = end - np.arange(len(key)) - 1
-        done = np.cumsum(after)
-        for low in range(0, int(done[-1]), _PAIRS):
-            n = np.arange(low, min(low + _PAIRS, int(done[-1])))
-            i = np.searchsorted(done, n, side="right")
-            j = i + 1 + n - (done[i] - after[i])
-            keep = ((component[i] != component[j]) & (inner[i] | (block[i] != block[j]))
-                    & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])))
-            i, j = i[keep], j[keep]
-            for words in (8, sketch.shape[1]):
-                keep = may_be_similar(sketch[i, :words], sketch[j, :words], percent)
-                i, j = i[keep], j[keep]
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(doc[i], doc[j])), pa.array(np.minimum(doc[i], doc[j]))],
-                                             names=["a", "b"])
+        found: list[tuple[int, int, bool]] = []
+        for start, end in zip(starts, np.append(starts[1:], len(key))):
+            known = [np.frombuffer(x, np.uint64) for x in sets.slice(start, end - start).to_pylist()]
+            for i in range(start, end - 1):
+                j = np.arange(i + 1, end)
+                j = j[(component[j] != component[i]) & (inner[i] | (block[j] != block[i]))
+                      & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))]
+                for words in (8, sketch.shape[1]):
+                    j = j[may_be_similar(sketch[i, :words], sketch[j, :words], percent)]
+                carried = (size[j] <= _CARRIED) & (size[i] <= _CARRIED)
+                found.extend((i, other, False) for other in j[~carried])
+                j = j[carried]
+                if len(j) == 0:
+                    continue
+                own, others = known[i - start], np.concatenate([known[k - start] for k in j])
+                hit = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                both = np.add.reduceat(hit, np.cumsum(size[j]) - size[j], dtype=np.int64)
+                j = j[100 * both >= percent * (size[i] + size[j] - both)]
+                joined, first = np.unique(component[j], return_index=True)
+                found.extend((i, other, True) for other in j[first])
+                here = component[start:end]
+                here[np.isin(here, joined)] = component[i]
+        if found:
+            i, j, sure = (np.array(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[i]), pa.array(doc[j]), pa.array(sure)], names=["a", "b", "sure"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # rows of the last key, which may go on in the next batch
@@ -157,11 +173,11 @@ def _close_pairs(percent: int):
             if cut or (held and len(key) and held[-1].column("key")[0].as_py() != key[0]):
                 ready = pa.Table.from_batches([*held, batch.slice(0, cut)])
                 if len(ready):
-                    yield from pairs_of(ready.combine_chunks())
+                    yield from links_of(ready.combine_chunks())
                 held = []
             held.append(batch.slice(cut))
         if held and sum(map(len, held)):
-            yield from pairs_of(pa.Table.from_batches(held).combine_chunks())
+            yield from links_of(pa.Table.from_batches(held).combine_chunks())
 
     return run
 
@@ -184,9 +200,12 @@ def _share(percent: int):
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of document ids whose texts have similar enough shingle sets."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    """The pairs ``(a, b)`` of document ids whose texts have similar enough shingle sets.
+
+    Texts are always joined by a shuffle, never by sending the pairs to all tasks: their number has no bound.
+    """
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge")
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         _share(percent), "a long, b long")
 
@@ -223,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     weight = entries.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     entries = land(entries.drop("n").join(weight, "doc_id"), "near-duplicates")
     central = entries.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("head"))
-    shared = texts.join(entries.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    shared = texts.join(entries.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     shared = land(shared, "near-duplicates")
 
     heads = entries.join(central, "band").filter("head != doc_id").groupBy("doc_id", "head").count().groupBy("doc_id").agg(
@@ -231,16 +250,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = land(confirmed(heads.withColumnRenamed("doc_id", "a"), shared, percent), "near-duplicates")
     apart = land(_apart(entries, links), "near-duplicates")
     sketched = shared.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _sketches, "doc_id long, sketch binary")
+        _sketches, "doc_id long, sketch binary, shingles binary")
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     own, other = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
     met = apart.select("*", own.alias("block")).select("*", other.alias("with")).select(
         F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("key"), "doc_id", "component",
         "block", (F.col("block") == F.col("with")).alias("inner"))
     known = land(classes.select("doc_id", "n_shingles").join(sketched, "doc_id"), "near-duplicates")
-    close = met.join(known, "doc_id").repartition("key").sortWithinPartitions("key").mapInArrow(
-        _close_pairs(percent), "a long, b long").distinct()
-    links = links.unionByName(land(confirmed(close, shared, percent), "near-duplicates"))
+    found = land(met.join(known, "doc_id").repartition("key").sortWithinPartitions("key").mapInArrow(
+        _new_links(percent), "a long, b long, sure boolean").distinct(), "near-duplicates")
+    long = land(confirmed(found.filter("not sure").select("a", "b"), shared, percent), "near-duplicates")
+    links = links.unionByName(found.filter("sure").select("a", "b")).unionByName(long)
     group = connected_components(links, "a", "b").withColumnRenamed("node", "class")
 
     return members.join(group, "class", "left").select(

@@ -57,18 +57,24 @@ def test_repeated_passages(docs, texts, nothing):
     assert substrings.drop_repeated_passages(nothing).count() == 0
 
 
-def test_near_duplicate_groups(docs, texts, nothing):
+def similar_groups(texts):
+    """Shingle sets by id, and each id's smallest reachable id, by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, t in texts:
         own = WORD.findall((t or "").translate(lower))
-        sets[i * 3] = {tuple(own[k:k + 5]) for k in range(max(1, len(own) - 4))} if own else set()
+        sets[i] = {tuple(own[k:k + 5]) for k in range(max(1, len(own) - 4))} if own else set()
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             if b < a and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
                 old, new = sorted((group[a], group[b]), reverse=True)
                 group = {i: new if g == old else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicate_groups(docs, texts, nothing):
+    sets, group = similar_groups((i * 3, t) for i, t in texts)
     got = near_duplicates.near_duplicate_groups(docs).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {
         (i, len(sets[i]), group[i], group[i] == i) for i in sets}
@@ -76,6 +82,23 @@ def test_near_duplicate_groups(docs, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_copies_that_drift_apart_are_grouped_by_every_link(spark):
+    # Copies with changes at random places: many pairs lie just above or below the limit. Two lengths, one of
+    # which is too long for its shingles to travel with the sketch.
+    pick, texts = random.Random(8), []
+    for length, copies in ((150, 90), (2600, 12)):
+        base = [f"w{pick.randrange(5000)}" for _ in range(length)]
+        for _ in range(copies):
+            own = list(base)
+            for _ in range(pick.randrange(length // 25)):
+                own[pick.randrange(length)] = f"new{pick.randrange(10 ** 6)}"
+            texts.append((len(texts), " ".join(own)))
+    _, group = similar_groups(texts)
+    assert 5 < len(set(group.values())) < 60
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_a_family_around_one_text_joins_over_it(spark):
     # Each copy has its own change: alike enough to the middle text, not to each other.
     middle = [f"m{i}" for i in range(300)]
