@@ -66,6 +66,12 @@ def message_ids(messages: DataFrame, value: str = "value") -> DataFrame:
         "id_norm", ids.normalized_key(F.col("raw_id")))
 
 
+def distinct_message_ids(messages: DataFrame, topic: str | None) -> DataFrame:
+    """``message_ids`` of the distinct messages of ``topic``, without their payload: ids are read before copies
+    are removed, so the shuffle carries no message bodies."""
+    return distinct_positions(message_ids(on_topic(messages, topic)).drop("value", "key"))
+
+
 def encode_json(df: DataFrame, columns: Sequence[str], out: str = "value",
                 keep: Sequence[str] = (), as_binary: bool = True) -> DataFrame:
     """Serialise ``columns`` as one JSON object per row, null fields kept as JSON null."""

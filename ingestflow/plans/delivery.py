@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day
 from ingestflow.operators.compute import bounded_broadcast
-from ingestflow.operators.messages import delivery_report, first_arrivals, message_ids, topic_messages
+from ingestflow.operators.messages import delivery_report, distinct_message_ids, first_arrivals
 from ingestflow.plans import profiles as P
 from ingestflow.plans.producer import QUANTILE_ACCURACY
 
 
 def arrivals(spark: SparkSession, folder: str, topic: str | None = P.TOPIC) -> DataFrame:
     """First arrival per (topic, lower-case id) among messages whose value is one JSON object."""
-    msgs = message_ids(topic_messages(P.topic_archive(spark, folder), topic))
+    msgs = distinct_message_ids(P.topic_archive(spark, folder), topic)
     return first_arrivals(msgs, F.lower(F.col("raw_id")), by=["topic"])
 
 
@@ -63,14 +63,14 @@ def run_summary(spark: SparkSession, folder: str, budget_seconds: int = P.BUDGET
     """One line per producer run: requests, requests in budget, fetch failures, hand-overs, hand-over
     errors and records that reached the topic. Every count is 0, not NULL, for a run without rows."""
     runs = P.load(spark, folder, "producer_runs").select("run_id", "state", "started_at")
-    resp = P.distinct_responses(spark, folder).join(bounded_broadcast(runs.select("run_id", "started_at")),
+    resp = P.distinct_replies(spark, folder).join(bounded_broadcast(runs.select("run_id", "started_at")),
                                                     on="run_id")
     in_budget = (F.col("requested_at") >= F.col("started_at")) & (
         F.col("requested_at") < plus_seconds(F.col("started_at"), budget_seconds))
     req = resp.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(in_budget, 1)).alias("in_budget"),
-        F.count(F.when(F.col("error").isNotNull() | F.col("body").isNull(), 1)).alias("fetch_errors"))
+        F.count(F.when(F.col("error").isNotNull() | ~F.col("has_body"), 1)).alias("fetch_errors"))
     seen = arrivals(spark, folder).select("_key").distinct().withColumn("_hit", F.lit(True))
     att = P.distinct_attempts(spark, folder).withColumn("_key", F.lower(F.col("profile_id")))
     att = att.join(seen, on="_key", how="left")

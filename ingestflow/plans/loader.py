@@ -20,7 +20,7 @@ from ingestflow.functions import ids
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality, records
 from ingestflow.operators.compute import bounded_broadcast, spread
-from ingestflow.operators.messages import (ORDER, POSITION, decode_json, encode_json, inspect_topic,
+from ingestflow.operators.messages import (ORDER, POSITION, decode_json, distinct_message_ids, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import ensure_table, latest_by_key, upsert_rows
@@ -47,7 +47,7 @@ def validate_message_keys(spark: SparkSession, folder: str, out_dir: str | None
     """Per message: ``valid``, ``null_key`` or ``invalid_key``, and the lower-case id of valid ones;
     messages without a storable id are routed to a reject output with their status."""
     out_dir = out_dir or new_job_dir(spark, "validate_message_keys")
-    msgs = message_ids(topic_messages(P.topic_archive(spark, folder), P.TOPIC))
+    msgs = distinct_message_ids(P.topic_archive(spark, folder), P.TOPIC)
     checked = msgs.select(*POSITION, "key_status", "id_norm")
     checked.write.parquet(f"{out_dir}/checked")
     landed = spark.read.parquet(f"{out_dir}/checked")

@@ -199,8 +199,8 @@ def overrun_requests(spark: SparkSession, folder: str, budget_seconds: int = P.B
 
 def fetch_health_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly requests, failures, non-200 replies and response times."""
-    r = P.distinct_responses(spark, folder)
-    failed = F.col("error").isNotNull() | F.col("body").isNull()
+    r = P.distinct_replies(spark, folder)
+    failed = F.col("error").isNotNull() | ~F.col("has_body")
     non_ok = F.col("status_code").isNull() | (F.col("status_code") != 200)
     return r.groupBy(utc_hour(F.col("requested_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),

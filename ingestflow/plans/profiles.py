@@ -18,7 +18,7 @@ from ingestflow.functions.json import path_text, string_schema
 from ingestflow.functions.text import format_address
 from ingestflow.operators import quality, records
 from ingestflow.operators.compute import evaluate_once, spread
-from ingestflow.operators.messages import ORDER, decode_json, encode_json, topic_messages
+from ingestflow.operators.messages import ORDER, decode_json, distinct_positions, encode_json, on_topic
 from ingestflow.functions import ids
 from ingestflow.session import use_last_duplicate_json_key
 from ingestflow.sources.tables import read_table
@@ -73,6 +73,12 @@ def distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "profile_responses").dropDuplicates(["request_id"])
 
 
+def distinct_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses, each request once, with ``has_body`` in place of the body, which is not shuffled."""
+    landed = load(spark, folder, "profile_responses")
+    return landed.withColumn("has_body", F.col("body").isNotNull()).drop("body").dropDuplicates(["request_id"])
+
+
 def distinct_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Produce attempts, each attempt once (rows sharing an attempt_id are copies)."""
     return load(spark, folder, "produce_attempts").dropDuplicates(["attempt_id"])
@@ -127,8 +133,8 @@ def decoded_messages(spark: SparkSession, folder: str, fields: list[str] | None
     ``parsed`` says whether the value was one JSON object; ``id`` is the raw id text.
     """
     fields = fields or RECORD_FIELDS
-    msgs = topic_messages(topic_archive(spark, folder), topic)
-    dec = decode_json(msgs, fields)
+    # Decoded before copies are removed: the shuffle carries the fields a job uses, not the payload.
+    dec = distinct_positions(decode_json(on_topic(topic_archive(spark, folder), topic), fields))
     return dec.withColumn("key_status", ids.key_status(F.col("id"))).withColumn(
         "id_norm", ids.normalized_key(F.col("id")))
 

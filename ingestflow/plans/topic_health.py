@@ -14,7 +14,8 @@ from ingestflow.functions import ids
 from ingestflow.functions.json import object_keys, object_variant, utf8_text
 from ingestflow.functions.time import MICROS_PER_MS, utc_day
 from ingestflow.operators.compute import bounded_broadcast
-from ingestflow.operators.messages import ORDER, message_ids, topic_messages
+from ingestflow.operators.messages import (ORDER, POSITION, distinct_message_ids, distinct_positions, message_ids,
+                                           topic_messages)
 from ingestflow.operators.sequence import assign_to_ranges, with_max_before, with_next
 from ingestflow.plans import profiles as P
 from ingestflow.session import use_last_duplicate_json_key
@@ -28,13 +29,14 @@ def _positions(spark: SparkSession, folder: str, topic: str | None) -> DataFrame
 
 def topic_partition_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per (topic, partition): messages, offset and time span, missing offsets, null values, keyed."""
-    m = _positions(spark, folder, None)
+    empty, keyed = F.col("value").isNull().alias("empty"), F.col("key").isNotNull().alias("keyed")
+    m = distinct_positions(P.topic_archive(spark, folder).select(*POSITION, "timestamp", empty, keyed))
     agg = m.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("min_ts"), F.max("timestamp").alias("max_ts"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.count(F.when(F.col("key").isNotNull(), 1)).alias("keyed"))
+        F.count(F.when(F.col("empty"), 1)).alias("null_values"),
+        F.count(F.when(F.col("keyed"), 1)).alias("keyed"))
     return agg.select("topic", "partition", "messages", "min_offset", "max_offset",
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("missing_offsets"),
                       "min_ts", "max_ts", "null_values", "keyed")
@@ -155,7 +157,7 @@ def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stray_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic other than ``users_created``: messages, distinct ids, and how many of those ids also
     reached ``users_created``."""
-    m = message_ids(_positions(spark, folder, None))
+    m = distinct_message_ids(P.topic_archive(spark, folder), None)
     stray = m.filter(F.col("topic") != F.lit(P.TOPIC))
     main_ids = m.filter((F.col("topic") == F.lit(P.TOPIC)) & F.col("id_norm").isNotNull()).select(
         "id_norm").distinct().withColumn("_main", F.lit(True))
@@ -170,7 +172,7 @@ def stray_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids spelled in more than one letter case across valid messages."""
-    v = message_ids(_positions(spark, folder, P.TOPIC)).filter(F.col("key_status") == ids.VALID)
+    v = distinct_message_ids(P.topic_archive(spark, folder), P.TOPIC).filter(F.col("key_status") == ids.VALID)
     g = v.groupBy("id_norm").agg(F.countDistinct("raw_id").alias("spellings"), F.count(F.lit(1)).alias("messages"))
     return g.filter(F.col("spellings") >= 2)
 

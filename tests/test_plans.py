@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingestflow.operators import quality
 from ingestflow.operators.messages import decode_json, encode_json, topic_messages
+from ingestflow.plans import delivery, producer, topic_health, user_stats
 from ingestflow.plans import profiles as P
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -43,3 +45,13 @@ def test_each_body_is_parsed_once(spark):
 def test_end_to_end_transform_has_no_python(spark):
     text = plan(P.profile_pipeline(spark.read.parquet(sf("profile_responses"))))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [
+    topic_health.topic_partition_stats, topic_health.distinct_users_per_day, topic_health.top_ids_by_messages,
+    topic_health.heavy_hitter_ids_approx, topic_health.key_case_conflicts, topic_health.stray_topic_messages,
+    topic_health.field_null_rates, user_stats.age_bands, producer.fetch_health_by_hour, delivery.delivery_audit,
+    delivery.run_summary])
+def test_payloads_are_not_shuffled_to_remove_copies(spark, job):
+    text = job(spark, os.path.dirname(sf("")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(value#" not in text and "first(body#" not in text
