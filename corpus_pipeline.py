@@ -37,8 +37,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents from each source by its weight, some several times."""
-    return mixed_documents(docs, rising_weights())
+    """Take documents from each source by its weight, some several times and some in part."""
+    return mixed_documents(docs, rising_weights()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ingestflow.session import land
 from ingestflow.sources.tables import read_table
 
-_WORDS = r"[^\x20\x09-\x0D]+"
+_WORDS, _SPACES = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
 
 
 def source_targets(sizes: DataFrame, most: int = 3) -> DataFrame:
@@ -101,15 +101,22 @@ def rising_weights() -> Column:
 
 
 def mixed_documents(docs: DataFrame, weight: Column, most: int = 3) -> DataFrame:
-    """``docs`` as the mix gives them: each document as many times as it is taken, rounded to whole copies.
+    """``docs`` as the mix gives them: each document as many times as it is taken whole, and what is taken
+    beyond that as one more copy, whose ``text`` ends after so many words.
 
-    At most one document of each shard is taken in part, so rounding moves a source's sum by little.
+    At most one document of each shard is cut. It can be most of its source, so it is neither left out nor
+    given whole. Columns other than ``text`` stay as they are.
     """
     taken = mix_sources(docs.select("doc_id", "source", "text"), weight, most).filter("taken > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    copies = taken.filter("_copies > 0").dropDuplicates(["_taken_id"])
+        F.col("doc_id").alias("_taken_id"), F.floor(F.col("taken") / F.col("size")).cast("int").alias("_whole"),
+        (F.col("taken") % F.col("size")).cast("int").alias("_rest"))
+    copies = taken.dropDuplicates(["_taken_id"])
+    spaced_words = F.regexp_extract_all("text", F.lit(_SPACES + _WORDS), F.lit(0))
+    begin = F.array_join(F.slice(spaced_words, F.lit(1), F.col("_rest")), "")
     return (docs.join(copies, F.col("doc_id") == F.col("_taken_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_whole") + (F.col("_rest") > 0).cast("int"))))
+            .withColumn("text", F.when(F.col("_copy") > F.col("_whole"), begin).otherwise(F.col("text")))
+            .select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

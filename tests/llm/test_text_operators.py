@@ -180,6 +180,18 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing, mixing.rising_weights()).count() == 0
 
 
+def test_a_long_document_of_a_light_source_is_taken_in_part(spark):
+    rows = [(0, "\n ".join(f"w{i}" for i in range(6000)), "a")] + [(i, f"x{i} " * 100, "b") for i in range(1, 61)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weight = F.when(F.col("place") == 1, 1).otherwise(9)
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(frame, weight).collect()}
+    words, got = Counter(), mixing.mixed_documents(frame, weight).collect()
+    for r in got:
+        words[r.doc_id] += len(r.text.split())
+        assert rows[r.doc_id][1].startswith(r.text)
+    assert words == {i: n for i, n in taken.items() if n} and abs(words[0] - 1200) <= 16
+
+
 def test_quality_on_held_out_documents(spark, nothing):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality.document_quality(spark, folder).filter("held_out")
