@@ -40,6 +40,11 @@ def _repeated_words(places: Column) -> Column:
         F.lit(_WINDOW), F.coalesce(F.get(places, i + 1) - p, F.lit(_WINDOW))).cast("long")))
 
 
+def _times(values: str, value: int) -> Column:
+    """How often ``value`` is in the array ``values``."""
+    return F.size(F.filter(values, lambda x: x == value)).cast("long")
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """Counts of each text: the inputs of the fixed rules, and the two histograms ``classes`` and ``common``.
 
@@ -70,7 +75,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     df = evaluate_once(df, {"_places": F.array_sort(F.filter(again, lambda i: i.isNotNull()))})
     named = F.array(F.col("_length") - F.col("word_chars"), F.col("n_symbols"), *[F.get("_counts", F.lit(k)) for k in range(len(_CLASSES))])
     size = max(map(len, COMMON_WORDS.values()))
-    common = [F.size(F.filter("_hits", lambda p, k=k: p == k)).cast("long") for k in range(1, size + 1)]
+    common = [_times("_hits", k) for k in range(1, size + 1)]
     return df.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -93,13 +98,15 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, most_classes: float = 0.3, most_common: float = 0.45,
-                    least_words: int = 50) -> DataFrame:
+                    most_lacking: float = 0.75, least_words: int = 50) -> DataFrame:
     """Counts, distances and verdicts for each row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words in five-word windows found twice or more.
     ``kept``: not failed, and, from ``least_words`` words on, no farther from the language's average than
-    ``most_classes`` by character classes and ``most_common`` by common words. Averages are taken over all
-    documents of the same ``lang`` that pass the fixed rules; null is a language of its own.
+    ``most_classes`` by character classes and ``most_common`` by common words. Most words of any text are not
+    common, so a text without a single common word is still near the average: texts with a smaller share of
+    them than usual may only go ``most_lacking`` of the way to such a text. Averages are taken over all documents
+    of the same ``lang`` that pass the fixed rules; null is a language of its own.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = land(text_counts(docs).withColumn("base_failed", failed), "quality-rules")
@@ -110,12 +117,19 @@ def judge_documents(docs: DataFrame, most_classes: float = 0.3, most_common: flo
 
     usual = counted.filter("not base_failed").groupBy(F.col("lang").alias("_lang")).agg(
         average("classes"), average("common"))
+    size = max(map(len, COMMON_WORDS.values()))
+    without = F.array(*[F.lit(0.0)] * size, F.lit(1.0))
+    words = F.aggregate("usual_common", F.lit(0.0), lambda a, x: a + x)
+    usual = usual.withColumn("_without", distance(without, F.col("usual_common"))).withColumn(
+        "_others", F.when(words > 0, F.get("usual_common", F.lit(size)) / words))
     judged = counted.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     far = [distance(F.col(c).cast("array<double>"), F.col(f"usual_{c}")) for c in ("classes", "common")]
-    judged = judged.select(*counted.columns, far[0].alias("classes_distance"), far[1].alias("common_distance"))
+    judged = judged.select(*counted.columns, far[0].alias("classes_distance"), far[1].alias("common_distance"),
+                           (F.get("common", F.lit(size)) > F.col("_others") * F.col("n_words")).alias("_fewer"), "_without")
+    lacking = F.coalesce("_fewer", F.lit(False)) & (F.col("common_distance") > most_lacking * F.col("_without"))
     strange = (F.col("n_words") >= least_words) & (
-        (F.col("classes_distance") > most_classes) | (F.col("common_distance") > most_common))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~strange)
+        (F.col("classes_distance") > most_classes) | (F.col("common_distance") > most_common) | lacking)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).drop("_fewer", "_without")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

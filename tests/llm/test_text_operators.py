@@ -166,6 +166,19 @@ def test_rule_counts(docs, texts, nothing):
     assert rules.judge_documents(nothing).count() == 0
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    pick, common = random.Random(3), rules.COMMON_WORDS["en"]
+    usual = [" ".join(pick.choice(common) if pick.random() < 0.15 else f"w{pick.randrange(9000)}" for _ in range(300))
+             for _ in range(40)]
+    strange = [" ".join(f"w{pick.randrange(9000)}" for _ in range(n)) for n in (49, 50, 300)]
+    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(usual + strange)], "doc_id long, text string, lang string")
+    for r in rules.text_counts(frame).collect():
+        own = Counter((usual + strange)[r.doc_id].split())
+        assert r.common == [*(own[w] for w in common), sum(own.values()) - sum(own[w] for w in common)]
+    got = {r.doc_id: r.kept for r in rules.judge_documents(frame).collect()}
+    assert got == {i: i < 41 for i in range(43)}
+
+
 def test_mix_meets_its_targets(docs, texts, nothing):
     got = mixing.mix_sources(docs, mixing.rising_weights(), block=4).collect()
     assert len(got) == len(texts)
