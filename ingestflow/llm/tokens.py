@@ -32,13 +32,17 @@ _OTHER_SPACE = "[\x1c-\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x
 class WordEncoder:
     """Encodes texts with the tokenizer described by ``config`` (the content of its JSON file).
 
-    Special tokens' strings inside a text count as ordinary text, and none are added.
+    The strings of the file's added tokens become those tokens' ids wherever a text holds them, as in the
+    library; such texts are encoded whole. No tokens are added around a text.
     """
 
     def __init__(self, config: str):
         self.tokenizer = Tokenizer.from_str(config)
-        self.tokenizer.encode_special_tokens = True
         rules = json.loads(config)
+        # Whatever the case, since some tokens are looked for after lower-casing: encoding a text whole is always right.
+        added = [f"(?i:{regex.escape(t['content'], special_only=True)})" for t in rules.get("added_tokens") or []]
+        self.whole = "|".join([_OTHER_SPACE, *added])
+        self.holds_added = regex.compile("|".join(added) or r"(?!)").search
         split = rules["pre_tokenizer"]
         self.lower = "Lowercase" in [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
         pattern = _BYTE_LEVEL_SPLIT if split["type"] == "ByteLevel" else split["pretokenizers"][0]["pattern"]["Regex"]
@@ -57,7 +61,7 @@ class WordEncoder:
     def _merge(self, words: list[str]) -> list[list[int]]:
         merge, spelling, merged, out = self.tokenizer.model.tokenize, self.spelling, {}, []
         for word in words:
-            if not _PLAIN.fullmatch(word):
+            if not _PLAIN.fullmatch(word) or self.holds_added(word):
                 out.append(self.tokenizer.encode(word, add_special_tokens=False).ids)
                 continue
             ids: list[int] = []
@@ -84,7 +88,7 @@ class WordEncoder:
         """``(ids, bounds)``: all ids in order; text ``i`` owns ``ids[bounds[i]:bounds[i+1]]``. Null is empty."""
         data, offsets = byte_view(texts)
         starts = spaced_word_starts(data, offsets)
-        odd = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), _OTHER_SPACE).to_numpy(zero_copy_only=False))
+        odd = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), self.whole).to_numpy(zero_copy_only=False))
         if len(odd):  # such a text is looked up as one long word
             text_of = np.searchsorted(offsets, starts, side="right") - 1
             starts = starts[~np.isin(text_of, odd) | (starts == offsets[text_of])]

@@ -26,7 +26,8 @@ def texts():
     base = [" ".join(pick.choices(words, k=pick.choice([3, 12, 60, 200]))) for _ in range(40)]
     near = [t.rsplit(" ", 1)[0] + f" other{i}" for i, t in enumerate(base[:15])]
     quoting = [f"start {t}\nin between\n\n{u}" for t, u in zip(base[20:30], base[30:])]
-    odd = [None, "", "  ", "one", "ONE", "a b c d", "A b c D", "x " * 500, "\xa0  y", "a\r\nb  c\td", "long " * 3 + "w" * 5000]
+    odd = [None, "", "  ", "one", "ONE", "a b c d", "A b c D", "x " * 500, "\xa0  y", "a\r\nb  c\td", "long " * 3 + "w" * 5000,
+           "made up: a  <|endoftext|> b<|endoftext|>\n<|startoftext|>c <|ENDOFTEXT|>"]
     return list(enumerate([*base, *near, *quoting, *odd, *base[:5], base[0].upper()]))
 
 
@@ -111,7 +112,6 @@ def test_a_family_around_one_text_joins_over_it(spark):
 def test_packing_covers_every_id_once(docs, texts, nothing):
     config = tokenizer_config("byte_bpe_50k.json")
     plain = Tokenizer.from_str(config)
-    plain.encode_special_tokens = True
     sequences, found = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, config, window=64).collect():
         found[r.doc_id].append((r.start, bytes(r.ids)))
@@ -128,7 +128,6 @@ def test_packing_covers_every_id_once(docs, texts, nothing):
 def test_token_files_round_trip(spark, docs, texts, nothing, tmp_path):
     config = tokenizer_config("word_bpe_49k.json")
     plain = Tokenizer.from_str(config)
-    plain.encode_special_tokens = True
     token_files.write_token_files(docs, str(tmp_path / "ids"), config)
     before = 0
     for (i, t), r in zip(texts, token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()):
