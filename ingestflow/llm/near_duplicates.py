@@ -269,9 +269,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``."""
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Of rows that repeat both ``doc_id`` and ``text``, one is kept.
+    """
     kept = near_duplicate_groups(docs, percent).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
