@@ -115,6 +115,26 @@ def inside(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.arange(int(counts.sum())) + np.repeat(bounds[:-1] - first, counts)
 
 
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, hash)`` of every text's distinct runs of ``size`` words (A-Z lower-cased), by row and hash.
+
+    A text with fewer words is one run, its whole word sequence; one without words has none.
+    """
+    words, bounds = word_hashes(texts, lower=True)
+    at = inside(bounds, size)
+    rows, hashes = [np.searchsorted(bounds, at, side="right") - 1], [window_hashes(words, size)[at]]
+    for fewer in range(1, size):
+        short = np.flatnonzero(np.diff(bounds) == fewer)
+        rows.append(short)
+        hashes.append(window_hashes(words, fewer, salt=fewer)[bounds[short]] if len(short) else hashes[0][:0])
+    row, value = np.concatenate(rows), np.concatenate(hashes)
+    order = np.lexsort((value, row))
+    row, value = row[order], value[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+    return row[new], value[new]
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text (one longer text stands alone)."""
     for batch in batches:
