@@ -1,17 +1,19 @@
 """Documents with nearly equal word n-grams, by a grouped prefix join.
 
-A document is the set of its distinct runs of three words. All sets are put into one order, rare runs first. Two
-sets that share 90 % of their union must then have a run in common among their first tenths, their prefixes.
+A document is the set of its distinct runs of three words. All sets are put into one order, rare runs first. What
+two sets lack of each other can only break so many pairs of neighbours in that order, so two sets that share 90 %
+of their union must have a pair of neighbours in common among their first fifths, their prefixes. Pairs of
+neighbours tell documents apart far better than single runs, which many unrelated texts share.
 
 1. A fixed table of counters, summed over all texts, tells common runs from rare ones. It only sets the order, so
    its collisions cost time and never a link.
-2. Equal sets become one class, and classes with equal prefixes and sizes one group.
-3. Groups that share runs of their prefixes are candidates if they share as many as a link needs. Runs held by
-   more than ``FEW`` groups are not paired up: rare runs come first, so such groups are mostly families of near
-   copies, and all groups of the run stay candidates of each other.
-4. Candidates are expanded to their classes, and each connected region of them is verified on full sets. A
-   region too large for one task is cut into blocks that meet in pairs. Only links that join two components are
-   returned, so a region gives fewer links than it has members.
+2. Documents with equal prefixes and sizes become one group.
+3. Groups that share entries of their prefixes are candidates if they share as many as a link needs. Entries
+   held by more than ``FEW`` groups are not paired up: rare runs come first, so such groups are families of near
+   copies, and all groups of the entry stay candidates of each other.
+4. Candidates are expanded to their different sets, and each connected region of them is verified on full sets.
+   A region too large for one task is cut into blocks that meet in pairs. Only links that join two components
+   are returned, so a region gives fewer links than it has members.
 """
 
 from __future__ import annotations
@@ -77,8 +79,14 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
     return np.minimum(8 * np.log2(1 + np.floor(above)), 255).astype(np.uint8)
 
 
+def _most_broken(n, percent: int):
+    """How many pairs of neighbours a similar set can break at most, in the order of a set of ``n`` runs."""
+    return 2 * (100 - percent) * n // 100
+
+
 def _prefixes(common: np.ndarray, size: int, percent: int) -> Callable:
-    """Task giving each text's set size, 128-bit content hash and prefix."""
+    """Task giving each text's set size, 128-bit content hash and prefix. Sets so small that any difference breaks
+    a link have no prefix."""
     salts = mix(np.arange(1, 3, dtype=np.uint64))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +98,9 @@ def _prefixes(common: np.ndarray, size: int, percent: int) -> Callable:
             for k in range(2 if len(row) else 0):
                 content[k, some] = np.add.reduceat(mix(value ^ salts[k]), first[some])
             value = value[np.lexsort((value, common[_slots(value)], row))]
-            length = np.where(some, n + -percent * n // 100 + 1, 0)
-            prefix = value[np.arange(len(value)) - first[row] < length[row]]
+            length = np.where(100 * n >= percent * (n + 1), _most_broken(n, percent) + 1, 0)
+            at = np.flatnonzero(np.arange(len(value)) - first[row] < length[row])
+            prefix = mix(value[at] * np.uint64(3) ^ value[at + 1]) if len(at) else value[:0]
             edges = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), *[pa.array(c.view(np.int64)) for c in content],
@@ -103,17 +112,17 @@ def _prefixes(common: np.ndarray, size: int, percent: int) -> Callable:
 
 def _candidates(groups: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: links between groups whose connected regions hold every pair of groups that may be similar."""
-    entries = groups.select("group", "n_shingles", F.explode("prefix").alias("run"))
-    held = entries.groupBy("run").agg(F.count(F.lit(1)).alias("holders"), F.min("group").alias("least")).filter("holders > 1")
-    entries = land(entries.join(held, "run"), "ngram-join")
+    entries = groups.select("group", "n_shingles", F.explode("prefix").alias("entry")).repartition("entry")
+    held = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("holders"), F.min("group").alias("least")).filter("holders > 1")
+    entries = land(entries.join(held, "entry"), "ngram-join")
     few = entries.filter(F.col("holders") <= FEW)
-    one, other = (few.select("run", F.col("group").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    shared = one.join(other, "run").filter("a < b").groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
-    # A link's sets have at least `needed` runs in common; sets that differ never have all of the larger one.
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    most = F.greatest("n_a", "n_b")
-    pairs = shared.filter((needed <= F.least("n_a", "n_b")) & (needed < most)
-                          & (F.col("common") > needed - F.ceil(percent * most / 100)))
+    one, other = (few.select("entry", F.col("group").alias(x), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    shared = one.join(other, "entry").filter("a < b").groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
+    # With the fewest runs in common that make a link, `lacks` of each set's runs are missing in the other.
+    both = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    lacks = {x: F.col(f"n_{x}") - both for x in "ab"}
+    left = [F.floor(2 * (100 - percent) * F.col(f"n_{x}") / 100) + 1 - 2 * lacks[x] - lacks[y] for x, y in ("ab", "ba")]
+    pairs = shared.filter((lacks["a"] >= 0) & (lacks["b"] >= 0) & (F.col("common") >= F.least(*left)))
     families = entries.filter((F.col("holders") > FEW) & (F.col("group") != F.col("least")))
     return pairs.select("a", "b").unionByName(families.select(F.col("least").alias("a"), F.col("group").alias("b")))
 
@@ -174,18 +183,22 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     ``doc_id`` are judged each by its own text. A row without ``doc_id`` links nothing; it shows the component of
     a document with the same set, or null. Other columns are ignored.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("prefixes are long enough for similarities from 80 to 100 percent only")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = land(texts.mapInArrow(
         _prefixes(commonness(texts, size), size, percent),
-        "doc_id long, n_shingles long, content_a long, content_b long, prefix array<long>"), "ngram-join")
-    content, group = ["content_a", "content_b", "n_shingles"], ["prefix_a", "prefix_b", "n_shingles"]
-    classes = land(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(
-        F.min("doc_id").alias("class"), F.first("prefix").alias("prefix")).select(
-        "*", F.xxhash64("prefix").alias("prefix_a"), F.xxhash64(F.lit(1), "prefix").alias("prefix_b")), "ngram-join")
-
-    groups = classes.groupBy(*group).agg(F.min("class").alias("group"), F.first("prefix").alias("prefix"))
-    regions = connected_components(_candidates(groups, percent), "a", "b").withColumnRenamed("node", "group")
-    members = classes.join(groups.select(*group, "group"), group).join(regions, "group", "left").select(
+        "doc_id long, n_shingles long, content_a long, content_b long, prefix array<long>").withColumns(
+        {"prefix_a": F.when(F.size("prefix") > 0, F.xxhash64("prefix")).otherwise(F.col("content_a")), "prefix_b": F.xxhash64(F.lit(1), "prefix")}), "ngram-join")
+    content, alike = ["content_a", "content_b", "n_shingles"], ["prefix_a", "prefix_b", "n_shingles"]
+    named = signed.filter("n_shingles > 0 and doc_id is not null")
+    classes = land(named.groupBy(*content).agg(F.min("doc_id").alias("class"), *[F.first(c).alias(c) for c in alike[:2]]), "ngram-join")
+
+    groups = land(classes.groupBy(*alike).agg(F.min("class").alias("group")), "ngram-join")
+    speakers = named.select("doc_id", "n_shingles", "prefix").join(
+        groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "group")
+    regions = connected_components(_candidates(speakers, percent), "a", "b").withColumnRenamed("node", "group")
+    members = classes.join(groups, alike).join(regions, "group", "left").select(
         "class", "n_shingles", F.coalesce("component", "group").alias("region"))
     blocks = members.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks")).filter("n > 1")
