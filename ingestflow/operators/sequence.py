@@ -68,7 +68,7 @@ def with_running_count(df: DataFrame, keys: Sequence[str], bucket: str, order: S
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = sizes.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
     j = inner.join(carry, on=part, how="left")
-    return j.select(*df.columns, (F.col("_rn") + F.col("_carry")).cast("int").alias(out))
+    return j.select(*df.columns, (F.col("_rn") + F.col("_carry")).cast("long").alias(out))
 
 
 def with_max_before(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],

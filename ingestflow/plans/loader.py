@@ -19,28 +19,33 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ingestflow.functions import ids
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality, records
-from ingestflow.operators.compute import bounded_broadcast, spread
+from ingestflow.operators.compute import spread
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, distinct_message_ids, encode_json, inspect_topic,
                                            message_ids, topic_messages)
 from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import ensure_table, latest_by_key, upsert_rows
 from ingestflow.plans import profiles as P
-from ingestflow.plans.producer import land_classified
+from ingestflow.plans.producer import PUBLISH_SCHEMA, publishing_batch
 from ingestflow.plans.topic_health import assert_checkpoint_sound, checkpoint_audit
-from ingestflow.session import new_job_dir
+from ingestflow.session import job_home, land, new_job_dir
 from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic
 from ingestflow.streaming import runner
 from ingestflow.streaming.jobs import incremental_load
 
 LOADER_QUERY = "users_to_table"
+INSPECT_SECONDS = 100  # how long the diagnostic consumer listens to a live topic
 
 
-def read_user_topic(spark: SparkSession, folder: str,
-                    starting_offsets: Mapping[int, int] | None = None) -> DataFrame:
-    """The envelope of ``users_created`` from the given starting offset per partition (default earliest)."""
-    return read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"),
-                      starting_offsets=starting_offsets)
+def read_user_topic(spark: SparkSession, folder: str, starting_offsets: Mapping[int, int] | None = None,
+                    kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+    """The envelope of ``users_created`` from the given starting offset per partition (default earliest).
+
+    With ``kafka_options`` the broker's topic is read in place of the archive. Offsets that were removed since do
+    not stop the job: reading starts at the first one still there.
+    """
+    return read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), starting_offsets=starting_offsets,
+                      kafka_options=kafka_options, fail_on_data_loss=False)
 
 
 def validate_message_keys(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -75,12 +80,13 @@ def once_per_position(stream: DataFrame, dedupe_copies: bool) -> DataFrame:
 
 
 def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir: str | None = None,
-               dedupe_copies: bool = True, kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+               dedupe_copies: bool = True, kafka_options: Mapping[str, str] | None = None,
+               seconds: float = INSPECT_SECONDS) -> DataFrame:
     """Diagnostic consumer: topic, partition, offset and text of each message as it arrives.
 
-    Runs as a stream over the topic archive, or over a live topic from its latest offset when
-    ``kafka_options`` are given; a source error fails the query instead of being skipped. Positions seen
-    twice (archive copies) are listed once.
+    Runs as a stream over the topic archive until its end. With ``kafka_options`` it listens to a live topic for
+    ``seconds``, from the latest offset on, so it lists what arrives in that time. A source error fails the query
+    instead of being skipped. Positions seen twice (archive copies) are listed once.
     """
     out_dir = out_dir or new_job_dir(spark, "dump_topic")
     if kafka_options is not None:
@@ -88,8 +94,12 @@ def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir:
     else:
         src = read_topic(spark, topic, path=table_path(folder, "profile_messages"), stream=True)
     listed = inspect_topic(once_per_position(src, dedupe_copies), topic)
-    runner.run_to_end(runner.file_sink(listed, f"{out_dir}/out"), f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/out")
+    writer = runner.file_sink(listed, f"{out_dir}/out")
+    if kafka_options is not None:
+        runner.run_for(writer, f"{out_dir}/checkpoint", seconds)
+    else:
+        runner.run_to_end(writer, f"{out_dir}/checkpoint")
+    return spark.read.schema(listed.schema).parquet(f"{out_dir}/out")
 
 
 ARCHIVE_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField("day", StringType())])
@@ -127,7 +137,7 @@ def archive_messages(spark: SparkSession, folder: str, out_dir: str | None = Non
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
     writer = src.writeStream.foreachBatch(_archive_batch(f"{out_dir}/archive"))
     runner.run_to_end(writer, f"{out_dir}/checkpoint")
-    out = spark.read.parquet(f"{out_dir}/archive")
+    out = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out_dir}/archive")  # a topic without messages has no files
     return out.select(*[c.name for c in ENVELOPE_SCHEMA.fields], F.col("day").cast("date").alias("day"))
 
 
@@ -148,9 +158,9 @@ def checked_records(messages: DataFrame) -> DataFrame:
         "id", ids.normalized_key(F.col("id")))
 
 
-def _loader_batch(out_dir: str):
+def loading_batch(out_dir: str, query_name: str | None = None):
     """foreachBatch of the table loader: check the batch's records, then valid rows to the change log and
-    the rest to the reject log. The checked batch is persisted so both outputs come from one parse (spread
+    the rest to the reject log. With a ``query_name``, the offsets it read go to the commit log. The checked batch is persisted so both outputs come from one parse (spread
     over the cores first when the batch arrives as too few partitions); a failed batch is replayed from
     the offset checkpoint, so nothing needs to be landed in between."""
 
@@ -159,6 +169,10 @@ def _loader_batch(out_dir: str):
         valid, rejected = quality.split_by_key(checked)
         runner.write_batch(valid.select(*VALID_ROW_SCHEMA.fieldNames()), f"{out_dir}/changes", batch_id)
         runner.write_batch(rejected.select(*REJECT_SCHEMA.fieldNames()), f"{out_dir}/rejected", batch_id)
+        if query_name is not None:
+            runner.write_batch(checked.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")).select(
+                F.lit(query_name).alias("query_name"), "topic", "partition", "end_offset",
+                F.current_timestamp().alias("committed_at")), f"{out_dir}/commits", batch_id)
         checked.unpersist()
 
     return sink
@@ -177,7 +191,7 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
     into the keyed user table. The offset checkpoint makes a restart read only later offsets."""
     out_dir = out_dir or new_job_dir(spark, "stream_users_to_table")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    incremental_load(src, None, _loader_batch(out_dir), f"{out_dir}/checkpoint")
+    incremental_load(src, None, loading_batch(out_dir), f"{out_dir}/checkpoint")
     changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
     table = current_table(P.stored_users(spark, folder), changes)
     # Each run compacts the change log into a new snapshot folder; earlier snapshots stay untouched.
@@ -187,19 +201,21 @@ def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def ensure_user_table(spark: SparkSession, folder: str, namespace: str = "spark_streams",
-                      table: str | None = None) -> DataFrame:
-    """Create the namespace and the keyed user table if absent, load the stored users, and ensure it again.
+                      table: str = "created_users") -> DataFrame:
+    """Create the namespace and the keyed user table if absent, load the stored users it lacks, and ensure it again.
 
-    An existing table keeps its rows; one with other columns is refused. Without a ``table`` name the job uses
-    a new one for each run, so it always starts without the table.
+    An existing table keeps its rows, so a second run adds none; one with other columns is refused. Returns the
+    table's rows of the users stored in ``folder``.
     """
-    name = f"{namespace}.{table or 'created_users_' + uuid.uuid4().hex}"
+    name = f"{namespace}.{table}"
     schema = StructType([StructField(f, StringType()) for f in P.STORED_FIELDS])
     location = new_job_dir(spark, "ensure_user_table")
     ensure_table(spark, name, schema, location=location)
-    conform_columns(P.stored_users(spark, folder), schema).write.insertInto(name)
+    stored = conform_columns(P.stored_users(spark, folder), schema)
+    # Written aside first: a table cannot be read while rows are added to it.
+    land(stored.join(spark.table(name).select("id"), "id", "left_anti"), "ensure_user_table").write.insertInto(name)
     ensure_table(spark, name, schema, location=location)
-    return spark.table(name)
+    return spark.table(name).join(stored.select("id"), "id", "left_semi").select(*P.STORED_FIELDS)
 
 
 def rebuild_user_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -224,52 +240,34 @@ def resume_points(commits: DataFrame, query_name: str) -> DataFrame:
         F.max("end_offset").alias("resume_at"))
 
 
-def rows_as_changes(upserts: DataFrame) -> DataFrame:
-    """Rows to upsert in the columns of the keyed table."""
-    return upserts.select(*P.STORED_FIELDS, F.col("updated_at").alias("written_at"))
+COMMIT_SCHEMA = StructType([StructField("query_name", StringType()), StructField("topic", StringType()),
+                            StructField("partition", IntegerType()), StructField("end_offset", LongType()),
+                            StructField("committed_at", TimestampType())])
 
 
 def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOADER_QUERY,
-                        out_dir: str | None = None, commit_logs: tuple[str, ...] = ()) -> DataFrame:
+                        out_dir: str | None = None) -> DataFrame:
     """Restart the table loader after its last committed offsets: the rows to upsert from new messages.
 
-    Messages below the committed end offset of their partition are dropped before anything else. The rows
-    are also applied to the stored table, whose new state goes to ``<out_dir>/created_users``. The job writes the
-    offsets it read to ``<out_dir>/commits`` in the offset-log layout; passing earlier runs' commit
-    folders as ``commit_logs`` resumes after them too, so a second restart adds nothing.
+    The topic is read as a stream from the offsets in ``stream_commits`` on. Every micro-batch is committed to the
+    checkpoint under ``out_dir``, and its offsets to ``<out_dir>/commits``, so a restart goes on where the last one
+    stopped: with nothing new on the topic, it returns nothing. By default each query and folder have one such
+    place in the shared folder. The rows are also applied to the stored table, whose new state goes to
+    ``<out_dir>/created_users``.
     """
-    out_dir = out_dir or new_job_dir(spark, "resume_users_stream")
+    out_dir = out_dir or job_home(spark, "resume_users_stream", query_name, folder)
     # A restart from an unsound offset log (offsets going backwards, past the log, or disagreeing)
     # would skip or repeat messages: refuse it.
     assert_checkpoint_sound(checkpoint_audit(spark, folder).filter(F.col("query_name") == F.lit(query_name)))
-    commits = P.load(spark, folder, "stream_commits")
-    for log in commit_logs:
-        commits = commits.unionByName(spark.read.parquet(log))
-    points = resume_points(commits, query_name)
-    # One row per (topic, partition) of this query: counted, then shipped to the tasks holding messages, so
-    # committed messages are dropped where they are read and only new ones are compared for copies.
-    new = P.topic_archive(spark, folder).filter(F.col("topic") == P.TOPIC).join(
-        bounded_broadcast(points), on=["topic", "partition"], how="left").filter(
-        F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at"))).drop("resume_at")
-    checked = checked_records(topic_messages(new, P.TOPIC))
-    checked.write.parquet(f"{out_dir}/checked")
-    landed = spark.read.parquet(f"{out_dir}/checked")
-    valid, rejected = quality.split_by_key(landed)
-    rejected.select(*REJECT_SCHEMA.fieldNames()).write.parquet(f"{out_dir}/rejected")
-    rows = latest_by_key(valid.select(*P.STORED_FIELDS, *ORDER), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
-    rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at")) \
-        .write.parquet(f"{out_dir}/upserts")
-    upserts = spark.read.parquet(f"{out_dir}/upserts")
-    changes = rows_as_changes(upserts)
-    upsert_rows(conform_columns(P.stored_users(spark, folder), TABLE_SCHEMA), changes, "id", ["written_at"]) \
-        .write.parquet(f"{out_dir}/created_users")
-    last = commits.filter(F.col("query_name") == F.lit(query_name)).select(F.max("batch_id")).scalar()
-    read_to = landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    read_to.select(
-        F.lit(query_name).alias("query_name"), (F.coalesce(last, F.lit(-1)) + 1).alias("batch_id"),
-        "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at"),
-    ).write.parquet(f"{out_dir}/commits")
-    return upserts
+    points = resume_points(P.load(spark, folder, "stream_commits"), query_name).filter(F.col("topic") == P.TOPIC)
+    starts = {r["partition"]: r.resume_at for r in points.collect()}  # one entry per partition
+    before = runner.last_batch(spark, f"{out_dir}/changes")
+    new = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), starting_offsets=starts, stream=True)
+    incremental_load(new, None, loading_batch(out_dir, query_name), f"{out_dir}/checkpoint")
+    changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
+    current_table(P.stored_users(spark, folder), changes).write.parquet(f"{out_dir}/created_users/{uuid.uuid4().hex}")
+    rows = latest_by_key(changes.filter(F.col(runner.BATCH) > before), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
+    return rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at"))
 
 
 DEDUP_SCHEMA = StructType([StructField("value_md5", StringType()), StructField("id", StringType()),
@@ -294,37 +292,13 @@ def stream_dedup_replays(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/out")
 
 
-PUBLISH_SCHEMA = StructType([StructField("request_id", LongType())]
-                            + [StructField(f, StringType()) for f in P.RECORD_FIELDS])
-
-
-def _publish_batch(out_dir: str):
-    """foreachBatch of the streaming producer: classify the batch once, publish accepted records with
-    fresh ids, set the rejected aside. Each batch owns its folders and writes them once, so a replay keeps
-    the records (and ids) it already committed."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = P.classify_responses(batch.select("request_id", "body", "error"))
-        accepted, rejected = land_classified(
-            spark, classified, runner.batch_folder(f"{out_dir}/classified", batch_id), once=True)
-        runner.write_batch(rejected.select("request_id", "reject_reason"), f"{out_dir}/rejected", batch_id)
-        flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(),
-                                                       keep=["request_id"]))
-        runner.write_batch(flat.select("request_id", *P.RECORD_FIELDS), f"{out_dir}/outbox", batch_id)
-        outbox = runner.read_once(spark, runner.batch_folder(f"{out_dir}/outbox", batch_id))
-        runner.write_batch(encode_json(outbox, P.RECORD_FIELDS).withColumn("topic", F.lit(P.TOPIC)),
-                           f"{out_dir}/topic", batch_id)
-
-    return sink
-
-
 def stream_publish_profiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Streaming producer: landed responses read as a stream of files; each accepted profile is published
     to ``users_created`` as it lands, a request landed twice once. The checkpoint (and the per-request
     de-duplication state it holds) keeps a restart from publishing anything twice."""
     out_dir = out_dir or new_job_dir(spark, "stream_publish_profiles")
     src = stream_table(spark, folder, "profile_responses").dropDuplicates(["request_id"])
-    runner.run_to_end(src.writeStream.foreachBatch(_publish_batch(out_dir)), f"{out_dir}/checkpoint")
+    runner.run_to_end(src.writeStream.foreachBatch(publishing_batch(out_dir)), f"{out_dir}/checkpoint")
     return runner.appended(spark, f"{out_dir}/outbox", PUBLISH_SCHEMA)
 
 

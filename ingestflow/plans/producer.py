@@ -7,23 +7,23 @@ on ``users_created``. Each step is a Spark plan over the whole response log.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ingestflow.functions.text import error_kind
 from ingestflow.functions.time import millis_between, plus_seconds, utc_day, utc_hour
 from ingestflow.operators import quality, records
 from ingestflow.operators.compute import bounded_broadcast, spread
-from ingestflow.operators.messages import encode_json
+from ingestflow.operators.messages import encode_json, first_arrivals, message_ids
 from ingestflow.plans import profiles as P
 from ingestflow.session import new_job_dir
 from ingestflow.sources import http
-from ingestflow.sources.topic import write_topic
+from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic, write_topic
 from ingestflow.streaming import runner
 
-DEFAULT_API_URL = "https://api.userfeed.example.test/api/"
-
-
 def unwrap_first_result(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: how many elements ``results`` held, and element 0 as JSON text."""
     P.use_last_duplicate_json_key(spark)
@@ -106,21 +106,23 @@ def publish_records(spark: SparkSession, flat_with_ids: DataFrame, out_dir: str,
     return outbox
 
 
-def publish_report(spark: SparkSession, outbox: DataFrame, topic_path: str) -> DataFrame:
-    """Per published record: ``delivered`` when its id is found on the topic archive, else ``missing``."""
-    from ingestflow.operators.messages import message_ids
-
-    arrived = message_ids(spark.read.parquet(topic_path)).select(
-        F.col("id_norm").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    return outbox.join(arrived.withColumn("_hit", F.lit(True)), on="id", how="left").select(
-        "request_id", "id", F.when(F.col("_hit"), F.lit("delivered")).otherwise(F.lit("missing")).alias("status"))
+def publish_report(outbox: DataFrame, topic: str, path: str, kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Per published record, what became of it: ``delivered`` with the topic, partition and offset of its first
+    arrival, or ``missing``. Partition and offset are null where the topic keeps no positions."""
+    spark = outbox.sparkSession
+    messages = read_topic(spark, topic, kafka_options=kafka_options) if kafka_options is not None else (
+        spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+    arrived = first_arrivals(message_ids(messages), F.col("id_norm")).withColumnRenamed("_key", "id")
+    return outbox.select("request_id", "id").join(arrived, "id", "left").select(
+        "request_id", "id", F.when(F.col("topic").isNotNull(), F.lit("delivered")).otherwise(F.lit("missing")).alias("status"),
+        "topic", "partition", "offset")
 
 
 def publish_profiles(spark: SparkSession, folder: str, out_dir: str | None = None,
                      kafka_options: dict | None = None) -> DataFrame:
     """Producer job: each accepted response becomes a 12-field record with a fresh random id, published
     as JSON on ``users_created``; rejected responses are logged with their reason, and a delivery report
-    says per message whether it landed."""
+    says per message where it landed."""
     out_dir = out_dir or new_job_dir(spark, "publish_profiles")
     raw = P.load(spark, folder, "profile_responses")
     accepted, rejected = land_classified(spark, P.classified_responses(raw, keep=("request_id",)),
@@ -130,11 +132,62 @@ def publish_profiles(spark: SparkSession, folder: str, out_dir: str | None = Non
                                                    keep=["request_id"]))
     outbox = publish_records(spark, flat.select("request_id", *P.RECORD_FIELDS), out_dir,
                              kafka_options=kafka_options)
-    if kafka_options is None:
-        publish_report(spark, outbox, f"{out_dir}/topic").write.parquet(f"{out_dir}/report")
+    publish_report(outbox, P.TOPIC, f"{out_dir}/topic", kafka_options).write.parquet(f"{out_dir}/report")
     return outbox.select("request_id", *P.RECORD_FIELDS)
 
 
+PUBLISH_SCHEMA = StructType([StructField("request_id", LongType())] + P.RECORD_SCHEMA.fields)
+
+
+def on_topic_already(spark: SparkSession, topic: str, path: str, kafka_options: Mapping[str, str] | None) -> DataFrame:
+    """The distinct ids, in lower case, of the records that a topic holds."""
+    if kafka_options is None and not runner.marked(spark, path):
+        return spark.createDataFrame([], "id string")
+    messages = read_topic(spark, topic, kafka_options=kafka_options) if kafka_options is not None else (
+        spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+    return message_ids(messages.select("value")).filter("id_norm is not null").select(F.col("id_norm").alias("id")).distinct()
+
+
+def publish_once(records: DataFrame, progress: str, path: str, topic: str = P.TOPIC,
+                 kafka_options: Mapping[str, str] | None = None) -> None:
+    """Publish ``records`` as keyless JSON messages unless this was finished before.
+
+    ``progress`` is a folder of its own for these records. If an earlier attempt was cut off, the topic itself says
+    which records arrived, and only the others are sent.
+    """
+    spark = records.sparkSession
+    if runner.marked(spark, f"{progress}/finished"):
+        return
+    if runner.marked(spark, f"{progress}/started"):
+        records = records.join(on_topic_already(spark, topic, path, kafka_options), "id", "left_anti")
+    runner.mark(spark, f"{progress}/started")
+    write_topic(encode_json(records, P.RECORD_FIELDS), topic, path=path, kafka_options=kafka_options)
+    runner.mark(spark, f"{progress}/finished")
+
+
+def publishing_batch(out_dir: str, kafka_options: Mapping[str, str] | None = None, run: int | None = None):
+    """foreachBatch of a streaming producer: classify the batch once, publish accepted records with fresh ids, set
+    the rejected aside with their reason.
+
+    Each batch owns its folders and writes them once, so a replay keeps the records (and ids) it already
+    committed, and sends only those that are not on the topic yet. ``run`` numbers the producer run in the outbox.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classified = P.classify_responses(batch.select("request_id", "body", "error"))
+        accepted, rejected = land_classified(
+            spark, classified, runner.batch_folder(f"{out_dir}/classified", batch_id), once=True)
+        runner.write_batch(rejected.select("request_id", "reject_reason"), f"{out_dir}/rejected", batch_id)
+        flat = P.with_random_id(records.flatten_record(accepted, records.FIRST, P.record_mapping(), keep=["request_id"]))
+        noted = flat.select("request_id", *P.RECORD_FIELDS, *([] if run is None else [F.lit(run).alias("run")]))
+        runner.write_batch(noted, f"{out_dir}/outbox", batch_id)
+        outbox = runner.read_once(spark, runner.batch_folder(f"{out_dir}/outbox", batch_id))
+        publish_once(outbox, runner.batch_folder(f"{out_dir}/published", batch_id), f"{out_dir}/topic",
+                     kafka_options=kafka_options)
+
+    return sink
+
+
 def in_budget(requested_at, started_at, seconds: int = P.BUDGET_SECONDS):
     return (requested_at >= started_at) & (requested_at < plus_seconds(started_at, seconds))
 
@@ -161,22 +214,25 @@ def timed_publish_runs(spark: SparkSession, folder: str, out_dir: str | None = N
         F.when(F.col("reject_reason").isNull(), F.col("id")).alias("id"))
 
 
-def fetch_profiles(spark: SparkSession, folder: str, url: str = DEFAULT_API_URL,
+def fetch_profiles(spark: SparkSession, folder: str, make_fetcher: Callable[[], http.Fetcher] | None = None,
                    partitions: int | None = None, timeout: float = P.FETCH_TIMEOUT_SECONDS,
-                   make_fetcher=http.urllib_fetcher, out_dir: str | None = None) -> DataFrame:
-    """One HTTP fetch per producer run (the request id is the run id), landed before it is returned.
-
-    Never stops on a failed request: the error text is a column. ``partitions`` bounds concurrency. The
-    full rows (with run id, url, request time, status and elapsed time) land in the response layout;
-    the result is request id, body and error.
+                   out_dir: str | None = None) -> DataFrame:
+    """One request per distinct ``request_id`` of ``profile_responses``, sent to its ``url``: the reply's text, or why
+    there is none. No failure stops or drops another request.
+
+    By default the recorded replies of the table stand in for the service. With ``make_fetcher`` (such as
+    ``http.urllib_fetcher``) every request is sent again; a reply that takes longer than ``timeout`` seconds is a
+    failure, and ``partitions`` bounds how many requests run at once. Fetched rows land under ``out_dir``, with
+    their url, time and status, before anything reads them.
     """
+    if make_fetcher is None:
+        # The reply is settled before copies are removed, on the columns that the result needs.
+        return http.reply_or_error(P.load(spark, folder, "profile_responses")).dropDuplicates(["request_id"])
     out_dir = out_dir or new_job_dir(spark, "fetch_profiles")
-    runs = P.load(spark, folder, "producer_runs").select(F.col("run_id").alias("request_id"), F.lit(url).alias("url"))
-    n = partitions or spark.sparkContext.defaultParallelism
-    fetched = http.fetch_json(runs, n, timeout, make_fetcher)
-    fetched.select("request_id", F.col("request_id").alias("run_id"), "url", "requested_at", "status_code",
-                   "elapsed_ms", "body", "error").write.parquet(f"{out_dir}/responses")
-    return spark.read.parquet(f"{out_dir}/responses").select("request_id", "body", "error")
+    requests = P.load(spark, folder, "profile_responses").select("request_id", "url").dropDuplicates(["request_id"])
+    http.fetch_json(requests, partitions or spark.sparkContext.defaultParallelism, timeout, make_fetcher).write.parquet(
+        f"{out_dir}/responses")
+    return http.reply_or_error(spark.read.parquet(f"{out_dir}/responses"))
 
 
 def reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,11 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ingestflow/{job}/{uuid.uuid4().hex}"
 
 
+def job_home(spark: SparkSession, job: str, *source: str) -> str:
+    """The folder under the shared root where every run of ``job`` on the same ``source`` keeps its progress."""
+    return f"{shared_root(spark)}/ingestflow/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, chr(10).join(source)).hex}"
+
+
 def ensure_rdd_checkpoints(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared root when the context has no folder yet."""
     try:

@@ -23,17 +23,28 @@ Fetcher = Callable[[str, float], tuple[int | None, str | None]]
 
 def urllib_fetcher() -> Fetcher:
     """A fetcher on the standard library: returns ``(status, body)`` or raises."""
+    import time
     import urllib.error
     import urllib.request
 
     opener = urllib.request.build_opener()
 
+    def whole(reply, deadline: float) -> str:
+        """The reply's text; one that trickles in past the deadline is as late as one that never starts."""
+        parts = []
+        while part := reply.read1(1 << 16):
+            parts.append(part)
+            if time.monotonic() > deadline:
+                raise TimeoutError("the reply was not complete in time")
+        return b"".join(parts).decode("utf-8", errors="replace")
+
     def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
+        deadline = time.monotonic() + timeout
         try:
-            with opener.open(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
+            with opener.open(url, timeout=timeout) as reply:
+                return reply.status, whole(reply, deadline)
         except urllib.error.HTTPError as reply:  # a non-2xx reply is still a reply with a body
-            return reply.code, reply.read().decode("utf-8", errors="replace")
+            return reply.code, whole(reply, deadline)
 
     return fetch
 
@@ -64,6 +75,17 @@ def _fetch_partition(make_fetcher: Callable[[], Fetcher], timeout: float,
         yield pd.DataFrame(out).astype({"status_code": "Int32", "elapsed_ms": "Int32"})
 
 
+def reply_or_error(fetched: DataFrame) -> DataFrame:
+    """``(request_id, body, error)`` of fetched or recorded replies: the text of a reply, or else why there is none.
+
+    Exactly one of the two is null. Any reply counts, whatever its status; a request without a reply or with a
+    recorded error failed, and its error text is never empty.
+    """
+    failed = F.col("error").isNotNull() | F.col("body").isNull()
+    why = F.coalesce(F.when(F.trim("error") != "", F.col("error")), F.lit("no reply"))
+    return fetched.select("request_id", F.when(~failed, F.col("body")).alias("body"), F.when(failed, why).alias("error"))
+
+
 def fetch_json(requests: DataFrame, partitions: int, timeout: float = 2.5,
                make_fetcher: Callable[[], Fetcher] = urllib_fetcher) -> DataFrame:
     """GET each ``url`` of ``requests(request_id, url)`` with ``timeout`` seconds.

@@ -7,7 +7,7 @@ ordinary columns there, so starting positions become filters.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +53,19 @@ RELIABLE_PRODUCER_OPTIONS = {
 }
 
 
-def kafka_starting_offsets(topic: str, offsets: Mapping[int, int] | str | None) -> str:
+def kafka_starting_offsets(topic: str, offsets: Mapping[int, int] | str | None,
+                           partitions: Iterable[int] | None = None) -> str:
     """``startingOffsets`` for Kafka: ``earliest`` when none are given, ``earliest``/``latest`` as given,
-    else JSON with one offset per partition."""
+    else JSON with one offset per partition.
+
+    Kafka's source refuses a list that leaves out a partition. ``partitions`` names all of the topic, and those
+    without an offset start at their earliest (-2).
+    """
     if not offsets:
         return "earliest"
     if isinstance(offsets, str):
         return offsets
+    offsets = {**dict.fromkeys(partitions or (), -2), **offsets}
     inner = ", ".join(f'"{int(p)}": {int(o)}' for p, o in sorted(offsets.items()))
     return f'{{"{topic}": {{{inner}}}}}'
 
@@ -78,21 +84,25 @@ def from_offsets(starting: Mapping[int, int] | str | None) -> Column:
 def read_topic(spark: SparkSession, topic: str, path: str | None = None,
                starting_offsets: Mapping[int, int] | str | None = None,
                kafka_options: Mapping[str, str] | None = None, stream: bool = False,
-               fail_on_data_loss: bool = True) -> DataFrame:
+               fail_on_data_loss: bool = True, partitions: Iterable[int] | None = None) -> DataFrame:
     """Subscribe to ``topic`` from the given starting offsets (default earliest).
 
+    ``partitions`` names all partitions of a Kafka topic; without it, a start from given offsets reads the topic
+    from its earliest offset and leaves out what lies before them.
+
     With ``kafka_options`` this is Spark's Kafka source; otherwise ``path`` is a Parquet topic archive
     with the envelope columns. Batch reads of an archive return each position once. ``"latest"`` (Kafka
     streams only) starts at the end of the log; on an archive every landed file counts as arriving.
     """
     if kafka_options is not None:
         reader = spark.readStream if stream else spark.read
+        listed = starting_offsets if partitions is not None or isinstance(starting_offsets, str) else None
         df = (reader.format("kafka").options(**kafka_options)
               .option("subscribe", topic)
-              .option("startingOffsets", kafka_starting_offsets(topic, starting_offsets))
+              .option("startingOffsets", kafka_starting_offsets(topic, listed, partitions))
               .option("failOnDataLoss", str(fail_on_data_loss).lower())
               .load())
-        return df.select(*[c.name for c in ENVELOPE_SCHEMA.fields])
+        return df.select(*[c.name for c in ENVELOPE_SCHEMA.fields]).filter(from_offsets(starting_offsets))
     if path is None:
         raise ValueError("read_topic needs kafka_options or the path of a topic archive")
     if stream:
@@ -111,10 +121,13 @@ def write_topic(records: DataFrame, topic: str, path: str | None = None,
     """Publish each row's ``value`` (and ``key`` if present) as one message on ``topic``.
 
     With ``kafka_options`` rows go to Spark's Kafka sink with the reliable producer settings; otherwise
-    they are appended to a Parquet topic archive with ``topic`` and ``value`` columns (no broker assigns
-    partitions or offsets there).
+    they are appended to a Parquet topic archive, with the time of writing (no broker assigns partitions or
+    offsets there). A ``partition`` column decides the partition of a message, and an archive keeps ``offset`` and
+    ``timestamp`` columns as well.
     """
-    cols = [c for c in ("key", "value") if c in records.columns]
+    given = ("key", "value", "partition") if kafka_options is not None else (
+        "key", "value", "partition", "offset", "timestamp")
+    cols = [c for c in given if c in records.columns]
     out = records.select(*cols, F.lit(topic).alias("topic"))
     if kafka_options is not None:
         opts = {**RELIABLE_PRODUCER_OPTIONS, **kafka_options}
@@ -122,4 +135,6 @@ def write_topic(records: DataFrame, topic: str, path: str | None = None,
         return
     if path is None:
         raise ValueError("write_topic needs kafka_options or the path of a topic archive")
+    if "timestamp" not in cols:
+        out = out.withColumn("timestamp", F.current_timestamp())
     out.write.mode(mode).parquet(path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ingestflow.streaming import runner
 
@@ -54,15 +55,28 @@ def write_keyed_stream(stream: DataFrame, checkpoint: str, key: Sequence[str], o
     return runner.start(writer, checkpoint, available_now=False)
 
 
-def bounded_ingest(requests: DataFrame, transform: Transform, sink: Callable[[DataFrame, int], None],
-                   checkpoint: str, seconds: float = 180, processing_time: str | None = None) -> None:
-    """Move records for ``seconds`` of wall time, then stop: a request stream (``rate`` or a file source)
-    goes through ``transform`` into ``sink``; what was committed stays committed for the next run."""
-    writer = transform(requests).writeStream.foreachBatch(sink)
-    runner.run_for(writer, checkpoint, seconds, processing_time)
+def bounded_ingest(source: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, seconds: float,
+                   clock: Callable[[], float] = time.monotonic) -> bool:
+    """Move records into ``sink`` until the source is drained or ``seconds`` have passed; true when drained.
 
-
-def request_stream(spark, url: str, rows_per_second: int = 1) -> DataFrame:
-    """A stream of HTTP requests ``(request_id, url)`` at a fixed rate, for time-bounded producers."""
-    return (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-            .select(F.col("value").alias("request_id"), F.lit(url).alias("url")))
+    Time is checked before each micro-batch is taken up, counted from the first one. One that comes too late is
+    left uncommitted, and the next call with the same ``checkpoint`` begins with it: none is skipped or
+    repeated. Limit the source's batches (``maxFilesPerTrigger``) to keep runs close to their budget.
+    """
+    began: list[float] = []
+    late: list[int] = []
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        now = clock()
+        began.append(now)
+        if len(began) > 1 and now - began[0] >= seconds:
+            late.append(batch_id)
+            raise TimeoutError(f"the run's {seconds} seconds are spent")
+        sink(batch, batch_id)
+
+    try:
+        runner.run_to_end(source.writeStream.foreachBatch(admit), checkpoint)
+    except StreamingQueryException:
+        if not late:
+            raise
+    return not late

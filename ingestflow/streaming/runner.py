@@ -8,8 +8,9 @@ deletes anything.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,18 +48,51 @@ def run_for(writer: DataStreamWriter, checkpoint: str, seconds: float,
         raise q.exception()
 
 
+def run_together(writers: Mapping[str, DataStreamWriter], seconds: float) -> None:
+    """Run one query per checkpoint side by side for ``seconds``, then stop all; re-raise the first failure."""
+    queries = [start(writer, checkpoint, available_now=False) for checkpoint, writer in writers.items()]
+    end = time.monotonic() + seconds
+    try:
+        while time.monotonic() < end and all(q.isActive for q in queries):
+            time.sleep(min(0.2, seconds))
+    finally:
+        for q in queries:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """``path`` and the file system that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``, as a note that a step was reached."""
+    location, files = _hadoop(spark, path)
+    files.create(location, True).close()
+
+
+def marked(spark: SparkSession, path: str) -> bool:
+    location, files = _hadoop(spark, path)
+    return files.exists(location)
+
+
 def committed(spark: SparkSession, pattern: str) -> list[str]:
     """The finished output of every :func:`write_once` folder that ``pattern`` matches, one path for each.
 
-    An attempt counts from the moment its ``_SUCCESS`` marker exists, which Spark writes after all its files
-    are in place. Should two attempts of a folder have finished, the earlier one counts.
+    An attempt counts from the moment its marker exists, which is written after all its files are in place:
+    ``_FINISHED`` by :func:`write_once`, or ``_SUCCESS`` by Spark, which clusters can turn off. Should two attempts
+    of a folder have finished, the earlier one counts.
     """
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/attempt-*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    marks, files = _hadoop(spark, f"{pattern}/attempt-*/_{{FINISHED,SUCCESS}}")
+    found = files.globStatus(marks) or []
     first: dict[str, tuple[int, str]] = {}
     for mark in found:
         attempt = mark.getPath().getParent()
@@ -75,7 +109,9 @@ def write_once(df: DataFrame, path: str) -> None:
     What a crashed attempt left behind stays in its own folder, is never read, and is written anew in full.
     """
     if not committed(df.sparkSession, path):
-        df.write.parquet(f"{path}/attempt-{uuid.uuid4().hex}")
+        attempt = f"{path}/attempt-{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        mark(df.sparkSession, f"{attempt}/_FINISHED")
 
 
 def read_once(spark: SparkSession, path: str) -> DataFrame:
@@ -97,6 +133,18 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
+def snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``path`` and read it back; earlier snapshots stay."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The greatest batch id finished under ``path``, or -1 before the first."""
+    return max((int(p.split(f"{BATCH}=")[1].split("/")[0]) for p in committed(spark, f"{path}/{BATCH}=*")), default=-1)
+
+
 def upsert_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that appends each batch's changed rows to an upsert log at ``path``."""
 

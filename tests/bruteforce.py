@@ -838,3 +838,55 @@ def isclose(a, b):
     if isinstance(a, float) or isinstance(b, float):
         return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+# ---------------------------------------------------------------- ingest and repairs
+
+def fetch_profiles(folder):
+    out = []
+    for r in responses(folder):
+        failed = r["error"] is not None or r["body"] is None
+        out.append((r["request_id"], None if failed else r["body"], failed))
+    return out
+
+
+def republish_lost_profiles(folder):
+    arrived = {t.lower() for m in messages(folder) if (t := message_id_text(m)) is not None}
+    own = defaultdict(dict)
+    for a in load(folder, "produce_attempts"):
+        own[a["request_id"]][a["attempt_id"]] = a["profile_id"]
+    lost = {r: ids[max(ids)] for r, ids in own.items() if not any(i.lower() in arrived for i in ids.values())}
+    return [(r[0], lost[r[0]], *r[1:]) for r in flatten_profiles(folder) if r[0] in lost]
+
+
+def move_topic(folder):
+    by_partition = defaultdict(list)
+    for m in messages(folder):
+        by_partition[m["partition"]].append(m)
+    rows, offsets = [], {}
+    for p, ms in by_partition.items():
+        ms.sort(key=lambda m: m["offset"])
+        offsets[p] = [m["offset"] for m in ms]
+        rows += [(p, m["offset"], n, m["key"], m["value"], naive(m["timestamp"])) for n, m in enumerate(ms)]
+    ends = defaultdict(int)
+    commits = load(folder, "stream_commits")
+    for c in commits:
+        if c["topic"] == TOPIC:
+            ends[c["query_name"], c["partition"]] = max(ends[c["query_name"], c["partition"]], c["end_offset"])
+    resume = [(q, p, sum(o < ends[q, p] for o in offsets[p])) for q in {c["query_name"] for c in commits} for p in offsets]
+    return rows, resume
+
+
+def upsert_replay_idempotence(folder):
+    before = {u["id"]: tuple(u[f] for f in CONTENT) + (naive(u["written_at"]),) for u in load(folder, "created_users")}
+    out = []
+    for row in stream_users_to_table(folder):
+        change = "inserted" if row[0] not in before else "unchanged" if before[row[0]] == row[1:] else "updated"
+        out.append((row[0], row[-1], change, "unchanged"))
+    return out
+
+
+def add_dob_column(folder):
+    latest = latest_valid(folder)
+    return [(*[u[f] for f in STORED], naive(u["written_at"]), as_text(latest[u["id"]][1].get("dob")) if u["id"] in latest else None)
+            for u in load(folder, "created_users")]

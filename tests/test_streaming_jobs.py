@@ -2,9 +2,11 @@
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 import bruteforce as B
+from ingestflow.operators.tables import latest_by_key
 from ingestflow.plans import profiles as P
 from ingestflow.streaming import jobs, runner
 from ingestflow.sources.tables import stream_table
@@ -29,20 +31,38 @@ def test_incremental_load_then_rerun_adds_nothing(spark, tmp_path):
 
 
 def test_keyed_stream_keeps_latest_per_key(spark, tmp_path):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    path, ck = str(tmp_path / "table"), str(tmp_path / "ck")
-    src = stream_table(spark, folder, "produce_attempts").select("attempt_id", "profile_id", "attempted_at")
-    q = jobs.write_keyed_stream(src, ck, key=["attempt_id"], order=["attempted_at"], path=path)
+    rows = [(k, n, f"{k} at {n}") for k in range(50) for n in range(1 + k % 7)] + [(99, 3, None), (99, 2, "older")]
+    source, path = tmp_path / "in", str(tmp_path / "table")
+    frame = spark.createDataFrame(rows, "key long, at long, text string")
+    frame.repartition(5).write.parquet(str(source / "changes.parquet"))
+    changes = stream_table(spark, str(source), "changes", max_files_per_trigger=1)
+    q = jobs.write_keyed_stream(changes, str(tmp_path / "ck"), key=["key"], order=["at"], path=path)
     q.processAllAvailable()
     q.stop()
-    table = spark.read.parquet(path).groupBy("attempt_id").agg(F.max("batch_id").alias("b"))
-    distinct = spark.read.parquet(f"{folder}/produce_attempts.parquet").select("attempt_id").distinct().count()
-    assert table.count() == distinct
+    log = runner.appended(spark, path, frame.schema)
+    want = {k: (k, n, text) for k, n, text in sorted(rows, key=lambda r: r[1])}
+    assert {tuple(r) for r in latest_by_key(log, "key", ["at"]).collect()} == set(want.values())
+    assert log.count() < len(rows)  # a batch hands on one row per key
 
 
-def test_bounded_ingest_stops_after_budget(spark, tmp_path):
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    reqs = jobs.request_stream(spark, "https://api.userfeed.example.test/api/", rows_per_second=5)
-    jobs.bounded_ingest(reqs, lambda df: df, runner.upsert_log(out), ck, seconds=6, processing_time="1 second")
-    n = spark.read.parquet(out).count()
-    assert 0 < n <= 5 * 8
+def test_bounded_ingest_leaves_the_rest_to_the_next_run(spark, tmp_path):
+    source, out, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = spark.range(60).repartition(6)
+    rows.write.parquet(str(source / "ids.parquet"))
+
+    def run(clock):
+        ids = stream_table(spark, str(source), "ids", max_files_per_trigger=1)
+        return jobs.bounded_ingest(ids, runner.upsert_log(out), ck, seconds=10, clock=clock)
+
+    times = iter([0, 6, 12])
+    assert not run(lambda: next(times))
+    taken = [r.id for r in runner.appended(spark, out, rows.schema).collect()]
+    assert 0 < len(taken) < 60
+    assert run(lambda: 0)
+    assert sorted(r.id for r in runner.appended(spark, out, rows.schema).collect()) == list(range(60))
+    with pytest.raises(StreamingQueryException, match="broken"):
+        jobs.bounded_ingest(stream_table(spark, str(source), "ids"), broken, str(tmp_path / "other"), seconds=10)
+
+
+def broken(batch, batch_id):
+    raise ValueError("broken sink")
