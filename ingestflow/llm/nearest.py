@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with a pivot table to leave out candidates.
 
-Every vector's distances to a few fixed pivots are computed once. For a query and a candidate, the largest
-difference of their pivot distances is a lower bound of their own distance, and so gives an upper bound of
-their inner product. A query looks at the candidates in the order of that bound and stops when its k-th best
+Some hundred of the vectors serve as pivots, and every vector's distances to them are computed once. For a query and
+a candidate, the largest difference of their pivot distances is a lower bound of their own distance, and so gives an
+upper bound of their inner product. Pivots near the query tell most, so they lie where the data lie. A query looks at the candidates in the order of that bound and stops when its k-th best
 score is above the next bound, so the result is exact.
 
 Vectors are packed into blocks. Candidate blocks are dealt into cells, and every query block meets every cell;
@@ -21,38 +21,61 @@ from pyspark.sql import functions as F
 
 from ingestflow.sources.tables import read_table
 
-PIVOTS = 16
+PIVOTS = 256
 _BLOCK, _CELL_ROWS, _STEP = 4096, 32_768, 256
 _BLOCKS = "dim int, ids binary, vectors binary, distances binary"
 
 
-def _pivots(dim: int) -> np.ndarray:
-    """Fixed points in all directions, as far out as vectors of length one (times 256) lie."""
-    points = np.random.default_rng(dim).standard_normal((PIVOTS, dim))
-    return 256 * points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+def whole_vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the vectors in whole 256ths of a batch, one pair for each length of vectors."""
+    vectors, ids = batch.column("embedding"), batch.column("vec_id").to_numpy()
+    sizes = pc.fill_null(pc.list_value_length(vectors), -1).to_numpy()
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
+    row = pc.list_parent_indices(vectors).to_numpy()
+    broken = np.bincount(row[~np.isfinite(values)], minlength=len(ids)) > 0
+    for dim in np.unique(sizes[(sizes > 0) & ~broken]):
+        own = (sizes == dim) & ~broken
+        yield ids[own].astype(np.int64), np.floor(values[own[row]] * 256).astype(np.int64).reshape(-1, dim)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors, ids = batch.column("embedding"), batch.column("vec_id").to_numpy()
-        sizes = pc.fill_null(pc.list_value_length(vectors), -1).to_numpy()
-        values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
-        row = pc.list_parent_indices(vectors).to_numpy()
-        broken = np.bincount(row[~np.isfinite(values)], minlength=len(ids)) > 0
-        for dim in np.unique(sizes[(sizes > 0) & ~broken]):
-            own = (sizes == dim) & ~broken
-            whole = np.floor(values[own[row]] * 256).astype(np.int64).reshape(-1, dim)
+def pivots_of(rows: DataFrame) -> dict[int, np.ndarray]:
+    """Up to ``PIVOTS`` of the vectors, picked by a hash of their ids, by length."""
+    picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
+    return {points.shape[1]: points for batch in picked.combine_chunks().to_batches() for _, points in whole_vectors(batch)}
+
+
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """One row per pivot. Whole numbers of this size are added and multiplied without rounding."""
+    a, b = vectors.astype(float), pivots.astype(float)
+    squares = (b ** 2).sum(axis=1)[:, None] + (a ** 2).sum(axis=1) - 2 * b @ a.T
+    return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
+
+
+def _blocks(pivots: dict[int, np.ndarray]) -> Callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, whole in (found for batch in batches for found in whole_vectors(batch)):
+            dim = whole.shape[1]
             for at in range(0, len(whole), _BLOCK):
                 some = whole[at:at + _BLOCK]
-                away = np.stack([np.sqrt(((some - p) ** 2).sum(axis=1)) for p in _pivots(int(dim))])
                 yield pa.RecordBatch.from_pydict(
-                    {"dim": pa.array([dim], pa.int32()), "ids": [ids[own][at:at + _BLOCK].astype(np.int64).tobytes()],
-                     "vectors": [some.tobytes()], "distances": [away.tobytes()]})
+                    {"dim": pa.array([dim], pa.int32()), "ids": [ids[at:at + _BLOCK].tobytes()], "vectors": [some.tobytes()],
+                     "distances": [pivot_distances(some, pivots.get(dim, some[:0])).tobytes()]})
+
+    return run
+
+
+def score_bounds(away: np.ndarray, q_away: np.ndarray, squares: np.ndarray, q_square: float) -> np.ndarray:
+    """The greatest inner product each candidate may have with a query, by their distances to the pivots."""
+    apart = np.abs(away - q_away[:, None]).max(axis=0, initial=0).astype(float)
+    both = squares + q_square
+    apart = np.maximum(apart - 1e-6 * np.sqrt(both) - 1e-6 * away.max(axis=0, initial=0), 0)  # room for rounding
+    return (both - apart ** 2) / 2 + 1e-9 * both + 1e-6
 
 
 def best_of_block(query: np.ndarray, query_id: int, vectors: np.ndarray, ids: np.ndarray, bounds: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best candidates, ties to the smaller id; ``bounds`` cap the scores."""
+    """Ids and scores of the ``k`` best candidates, ties to the smaller id; ``bounds`` cap the scores, and
+    candidates whose bound is below the ``k``-th best score are not looked at."""
     order = np.argsort(-bounds, kind="stable")
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for at in range(0, len(order), _STEP):
@@ -72,13 +95,12 @@ def _search(k: int) -> Callable:
             for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 q_ids, ids = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "ids"))
                 queries, vectors = (np.frombuffer(pair[c], np.int64).reshape(-1, pair["dim"]) for c in ("q_vectors", "vectors"))
-                q_away, away = (np.frombuffer(pair[c]).reshape(PIVOTS, -1) for c in ("q_distances", "distances"))
+                q_away, away = (np.frombuffer(pair[c], np.float32).reshape(-1, n) for c, n in (
+                    ("q_distances", len(queries)), ("distances", len(vectors))))
                 squares = (vectors.astype(float) ** 2).sum(axis=1)
                 found = []
                 for i, query in enumerate(queries):
-                    apart = np.abs(away - q_away[:, i:i + 1]).max(axis=0)
-                    both = squares + float((query.astype(float) ** 2).sum())
-                    bounds = (both - apart ** 2) / 2 + 1e-9 * both + 1e-6  # room for rounding
+                    bounds = score_bounds(away, q_away[:, i], squares, float((query.astype(float) ** 2).sum()))
                     near, scores = best_of_block(query, q_ids[i], vectors, ids, bounds, k)
                     found.append((np.full(len(near), q_ids[i]), near, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
@@ -92,16 +114,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     ``vectors`` has ``vec_id`` (long, unique) and ``embedding`` (array of float). Components count as whole
     256ths, rounded down; the score is their inner product, which must fit a long, and ties go to the smaller
-    ``vec_id``. Vectors that are null or empty or hold a null or non-finite component take no part, and vectors of
-    different lengths do not meet.
+    ``vec_id``. Vectors that are null or empty or hold a null or non-finite component, and those without a ``vec_id``,
+    take no part, and vectors of different lengths do not meet.
     """
-    rows = vectors.select("vec_id", "embedding")
+    rows = vectors.select("vec_id", "embedding").filter("vec_id is not null")
+    blocks_of = _blocks(pivots_of(rows))
     queries = rows.filter(is_query)
     n_cells = -(-rows.count() // _CELL_ROWS) or 1
-    packed = queries.repartition(-(-queries.count() // _BLOCK) or 1).mapInArrow(_blocks, _BLOCKS).select(
+    packed = queries.repartition(-(-queries.count() // _BLOCK) or 1).mapInArrow(blocks_of, _BLOCKS).select(
         "dim", *[F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "distances")],
         F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))).alias("cell"))
-    blocks = rows.mapInArrow(_blocks, _BLOCKS).withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(n_cells)).cast("int"))
+    blocks = rows.mapInArrow(blocks_of, _BLOCKS).withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(n_cells)).cast("int"))
     found = blocks.join(packed, ["cell", "dim"]).mapInArrow(_search(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

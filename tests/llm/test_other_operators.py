@@ -28,7 +28,7 @@ def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(500)]
     rows += [(i, rows[3][1]) for i in range(500, 520)]  # ties
-    rows += [(600, None), (650, [1.0] * 7 + [math.nan]), (700, [None] + [1.0] * 7), (750, [1.0, 2.0]), (800, [])]
+    rows += [(600, None), (650, [1.0] * 7 + [math.nan]), (700, [None] + [1.0] * 7), (750, [1.0, 2.0]), (800, []), (None, [9.0] * 8)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     good = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows[:520]}
     want = {(q, n + 1, i, int(good[q] @ good[i])) for q in range(0, 520, 50) for n, i in enumerate(
@@ -37,6 +37,29 @@ def test_nearest_vectors_are_exact(spark):
     assert nearest.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_pivots_rule_out_candidates():
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-200, 200, size=(30, 64))
+    vectors = np.repeat(centres, 100, axis=0) + rng.integers(-15, 15, size=(3000, 64))
+    pivots, squares = vectors[rng.permutation(3000)[:256]], (vectors.astype(float) ** 2).sum(axis=1)
+    away, ids = nearest.pivot_distances(vectors, pivots), np.arange(3000)
+    looked_at = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, some):
+            looked_at.append(len(some))
+            return np.asarray(self)[some]
+
+    for q in range(0, 3000, 150):
+        bounds = nearest.score_bounds(away, away[:, q], squares, squares[q])
+        scores = vectors @ vectors[q]
+        assert (bounds >= scores).all()
+        got, best = nearest.best_of_block(vectors[q], q, vectors.view(Counted), ids, bounds, 5)
+        want = sorted((i for i in range(3000) if i != q), key=lambda i: (-scores[i], i))[:5]
+        assert got.tolist() == want and best.tolist() == scores[want].tolist()
+    assert sum(looked_at) < 20 * 3000 / 2
+
+
 def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     rows = [(1, "https://WWW.Example.com/en/1?x=1"), (2, "http://m.example.com/en/"), (3, "http://example.com/de/2#a"),
             (4, "http://notexample.com/en/"), (5, "http://a.net/es/3"), (6, "http://a.net/en/3"), (7, None), (8, "mailto:x"),
