@@ -24,6 +24,25 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def volume_blocks(df: DataFrame, keys: Sequence[str], position: str, out: str, rows: int = 100_000) -> DataFrame:
+    """Add ``out``, a block number that grows along ``position`` within a key and changes about every ``rows`` rows.
+
+    A key's borders are quantiles of its own positions, so one with most rows in a short span is cut as evenly as
+    any other. Keys with fewer rows are one block. Rows with equal positions share a block.
+    """
+    most = 1000  # borders of one key
+    parts = F.least(F.ceil(F.col("_n") / rows), F.lit(most)).cast("int")
+    grid = [i / most for i in range(1, most)]
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows)
+    held = df.select(*keys, position).join(hot, list(keys)).groupBy(*keys, "_n").agg(
+        F.percentile_approx(position, grid, 10 * most).alias("_grid"))
+    borders = held.select(*keys, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), parts - 1), lambda i: F.get("_grid", F.floor(i * most / parts).cast("int") - 1))).alias("_borders"))
+    passed = F.size(F.filter("_borders", lambda b: b <= F.col(position)))
+    return df.join(borders, list(keys), "left").select(*df.columns, F.coalesce(F.when(
+        F.col("_borders").isNotNull(), passed), F.lit(0)).cast("long").alias(out))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                   values: Sequence[str], prefix: str = "prev_", flag: str = "has_prev") -> DataFrame:
     """Add ``prefix + v`` (the values of the row just before, within the key) and ``flag``."""

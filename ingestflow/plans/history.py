@@ -1,7 +1,7 @@
 """Profile history and reconciliation between the stored user table and the topic.
 
 Per id the events are its stored row and its valid messages. Ordered scans over one id's events run per
-(id, hour) so an id sent again and again by a monitoring producer is spread over many tasks
+(id, block of events) so an id sent again and again by a monitoring producer is spread over many tasks
 (see :mod:`ingestflow.operators.sequence`).
 """
 
@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.functions.time import hour_bucket, utc_day
-from ingestflow.operators.sequence import with_position_and_next, with_previous
+from ingestflow.functions.time import utc_day
+from ingestflow.operators.sequence import volume_blocks, with_position_and_next, with_previous
 from ingestflow.plans import profiles as P
 from ingestflow.session import ensure_rdd_checkpoints
 
@@ -62,9 +62,11 @@ def changed_fields(spark: SparkSession, folder: str) -> DataFrame:
         "field", F.col("compared").cast("long"), F.col("changed").cast("long"))
 
 
-def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
+def profile_versions(spark: SparkSession, folder: str, block_rows: int = 100_000) -> DataFrame:
     """Every distinct successive version of each profile, with its validity interval.
 
+    A profile with more than ``block_rows`` events is scanned in blocks of about that size, by several tasks.
+
     Events (the stored row at ``written_at``, then each valid message) are ordered by (time, stored
     first, partition, offset); an event equal to the one before starts no version.
     """
@@ -73,7 +75,7 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     # Each ordered scan reads its input twice (rows and per-block summaries); checkpointing the events
     # and the version starts in the shared folder keeps the messages from being decoded again and the
     # plans small, and a lost executor replays from the checkpoint.
-    ev = ev.withColumn("_b", hour_bucket(F.col("t"))).checkpoint()
+    ev = volume_blocks(ev.checkpoint(), ["id"], "t", "_b", block_rows)
     order = ["t", "src", "partition", "offset"]
     prev = with_previous(ev, ["id"], "_b", order, C, prefix="p_")
     starts = prev.filter(~F.col("has_prev") | ~_same("", "p_")).select("id", "_b", *order, *C).checkpoint()
@@ -81,14 +83,15 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     return closed.select("id", "version", F.col("t").alias("valid_from"), F.col("next_t").alias("valid_to"), *C)
 
 
-def profile_changes_per_day(spark: SparkSession, folder: str) -> DataFrame:
+def profile_changes_per_day(spark: SparkSession, folder: str, block_rows: int = 100_000) -> DataFrame:
     """Per UTC day: ids that arrived new on the topic and ids whose content changed.
 
     The state before an id's first message is its stored row, if any; later states are its messages in
     (timestamp, partition, offset) order.
     """
+    ensure_rdd_checkpoints(spark)
     stored = _stored_events(spark, folder).withColumn("_b", F.lit(-1).cast("long"))
-    msgs = _message_events(spark, folder).withColumn("_b", hour_bucket(F.col("t")))
+    msgs = volume_blocks(_message_events(spark, folder).checkpoint(), ["id"], "t", "_b", block_rows)
     ev = stored.unionByName(msgs)
     order = ["src", "t", "partition", "offset"]
     prev = with_previous(ev, ["id"], "_b", order, C, prefix="p_")

@@ -7,7 +7,6 @@ forms (rebuild, resume) share the same steps.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -19,6 +18,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ingestflow.functions import ids
 from ingestflow.functions.time import utc_day
 from ingestflow.operators import quality, records
+from ingestflow.operators.buckets import merge_buckets, read_buckets
 from ingestflow.operators.compute import spread
 from ingestflow.operators.messages import (ORDER, POSITION, decode_json, distinct_message_ids, encode_json, inspect_topic,
                                            message_ids, topic_messages)
@@ -186,18 +186,35 @@ def current_table(base: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert_rows(cur, incoming, "id", ["written_at", "partition", "offset"])
 
 
+MERGE_SCHEMA = StructType(TABLE_SCHEMA.fields + [StructField("partition", IntegerType()), StructField("offset", LongType())])
+
+
+def merged_table(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The stored users with all changes logged under ``out_dir`` applied, kept in buckets at ``<out_dir>/created_users``.
+
+    Only changes since the last call are read, and only buckets with changed ids are written. A message replaces a
+    stored row whatever its time, and another message only if it is later by (timestamp, partition, offset).
+    """
+    table = f"{out_dir}/created_users"
+    order = [F.col("partition").isNotNull(), "written_at", "partition", "offset"]
+    stored = conform_columns(P.stored_users(spark, folder), MERGE_SCHEMA)
+    merge_buckets(stored, table, 0, "id", order)
+    merged = runner.last_batch(spark, f"{table}/manifest")  # load 0 holds the stored users, load n + 1 batch n
+    logged = runner.last_batch(spark, f"{out_dir}/changes")
+    if logged >= merged:
+        new = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA, after=merged - 1)
+        merge_buckets(new.select(*P.STORED_FIELDS, F.col("timestamp").alias("written_at"), "partition", "offset"),
+                      table, logged + 1, "id", order)
+    return read_buckets(spark, table, MERGE_SCHEMA).select(*TABLE_SCHEMA.fieldNames())
+
+
 def stream_users_to_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Streaming loader: ``users_created`` from the earliest offset, parsed, checked and upserted by id
     into the keyed user table. The offset checkpoint makes a restart read only later offsets."""
     out_dir = out_dir or new_job_dir(spark, "stream_users_to_table")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
     incremental_load(src, None, loading_batch(out_dir), f"{out_dir}/checkpoint")
-    changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
-    table = current_table(P.stored_users(spark, folder), changes)
-    # Each run compacts the change log into a new snapshot folder; earlier snapshots stay untouched.
-    snapshot = f"{out_dir}/created_users/{uuid.uuid4().hex}"
-    table.write.parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    return merged_table(spark, folder, out_dir)
 
 
 def ensure_user_table(spark: SparkSession, folder: str, namespace: str = "spark_streams",
@@ -264,9 +281,9 @@ def resume_users_stream(spark: SparkSession, folder: str, query_name: str = LOAD
     before = runner.last_batch(spark, f"{out_dir}/changes")
     new = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), starting_offsets=starts, stream=True)
     incremental_load(new, None, loading_batch(out_dir, query_name), f"{out_dir}/checkpoint")
-    changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA)
-    current_table(P.stored_users(spark, folder), changes).write.parquet(f"{out_dir}/created_users/{uuid.uuid4().hex}")
-    rows = latest_by_key(changes.filter(F.col(runner.BATCH) > before), "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
+    merged_table(spark, folder, out_dir)
+    changes = runner.read_batches(spark, f"{out_dir}/changes", VALID_ROW_SCHEMA, after=before)
+    rows = latest_by_key(changes, "id", ORDER, columns=[*P.STORED_FIELDS, "timestamp"])
     return rows.select(*P.STORED_FIELDS, F.col("timestamp").alias("updated_at"))
 
 

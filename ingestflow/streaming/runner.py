@@ -102,7 +102,7 @@ def committed(spark: SparkSession, pattern: str) -> list[str]:
     return [path for _, path in first.values()]
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` under ``path`` unless an earlier attempt finished there.
 
     A micro-batch replayed after a failure keeps what was finished (the same records, with the same ids).
@@ -110,7 +110,7 @@ def write_once(df: DataFrame, path: str) -> None:
     """
     if not committed(df.sparkSession, path):
         attempt = f"{path}/attempt-{uuid.uuid4().hex}"
-        df.write.parquet(attempt)
+        df.write.partitionBy(*partition_by).parquet(attempt)
         mark(df.sparkSession, f"{attempt}/_FINISHED")
 
 
@@ -124,10 +124,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_once(df, batch_folder(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batch folders under ``path`` with their ``batch_id``; empty (with ``schema``) before the first."""
+def batch_of(path: str) -> int:
+    """The batch id in the path of a batch's folder."""
+    return int(path.rsplit(f"{BATCH}=", 1)[1].split("/")[0])
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, after: int = -1) -> DataFrame:
+    """The batches under ``path`` above ``after`` (default: all) with their ``batch_id``; empty if there is none."""
     full = StructType(schema.fields + [StructField(BATCH, LongType())])
-    folders = committed(spark, f"{path}/{BATCH}=*")
+    folders = [f for f in committed(spark, f"{path}/{BATCH}=*") if batch_of(f) > after]
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(*folders)
@@ -142,7 +147,7 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
 
 def last_batch(spark: SparkSession, path: str) -> int:
     """The greatest batch id finished under ``path``, or -1 before the first."""
-    return max((int(p.split(f"{BATCH}=")[1].split("/")[0]) for p in committed(spark, f"{path}/{BATCH}=*")), default=-1)
+    return max(map(batch_of, committed(spark, f"{path}/{BATCH}=*")), default=-1)
 
 
 def upsert_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as B
-from ingestflow.plans import ingest, loader, producer, repairs
+from ingestflow.plans import history, ingest, loader, producer, repairs
 from ingestflow.plans import profiles as P
 from ingestflow.sources import http
 from ingestflow.sources.topic import kafka_starting_offsets
@@ -150,3 +150,8 @@ def test_dob_column_is_added_once(spark, folder, tmp_path):
         assert got.columns == [*P.STORED_FIELDS, "written_at", "dob"]
         expect(got, B.add_dob_column(folder))
         assert runner.last_batch(spark, str(tmp_path / "tables")) == 0
+
+
+def test_histories_do_not_depend_on_the_size_of_blocks(spark, folder):
+    for job in (history.profile_versions, history.profile_changes_per_day):
+        assert sorted(map(str, job(spark, folder, block_rows=5).collect())) == sorted(map(str, job(spark, folder).collect()))

@@ -8,9 +8,12 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from ingestflow.operators import buckets
 from ingestflow.operators.graph import connected_components
-from ingestflow.operators.sequence import (assign_to_ranges, with_max_before, with_next, with_position_and_next,
-                                           with_previous, with_running_count)
+from ingestflow.operators.sequence import (assign_to_ranges, volume_blocks, with_max_before, with_next,
+                                           with_position_and_next, with_previous, with_running_count)
 from ingestflow.sources import http
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -134,3 +137,34 @@ def test_scans_on_tiny_inputs(spark, n):
     df = spark.createDataFrame([("a", i, i, "x") for i in range(n)], "k string, o long, t long, v string")
     df = df.selectExpr("*", "o as b")
     assert with_previous(df, ["k"], "b", ["o"], ["v"]).count() == n
+
+
+def test_a_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    path, schema = str(tmp_path), "id long, at long, text string"
+
+    def merge(rows, load):
+        buckets.merge_buckets(spark.createDataFrame(rows, schema), path, load, "id", ["at"], buckets=16)
+        return buckets.manifest(spark, path)
+
+    first = merge([(i, 0, f"first {i}") for i in range(200)], 0)
+    changed = [(3, 1, "new"), (3, 2, None), (4, -1, "too old"), (900, 0, "added")]
+    second = merge(changed, 4)
+    assert len(second) == 16 and 1 <= sum(first[b] != second[b] for b in first) <= 3
+    assert merge([(5, 9, "repeated load")], 4) == second
+    want = {i: (i, 0, f"first {i}") for i in range(200)} | {3: (3, 2, None), 900: (900, 0, "added")}
+    got = buckets.read_buckets(spark, path, spark.createDataFrame([], schema).schema).collect()
+    assert sorted(map(tuple, got)) == [want[i] for i in sorted(want)]
+
+
+def test_blocks_follow_a_keys_volume(spark):
+    # One key with nearly all rows in a short span, one with equal positions, one small key.
+    rows = [("hot", 10 ** 9 + i) for i in range(5000)] + [("hot", i * 10 ** 6) for i in range(50)]
+    rows += [("same", 7)] * 900 + [("few", i) for i in range(20)]
+    frame = spark.createDataFrame(rows, "k string, t long")
+    got = volume_blocks(frame, ["k"], "t", "b", rows=500)
+    sizes = {(r.k, r.b): r["count"] for r in got.groupBy("k", "b").count().collect()}
+    hot = [n for (k, _), n in sizes.items() if k == "hot"]
+    assert sum(hot) == 5050 and len(hot) >= 10 and max(hot) <= 700
+    assert [n for (k, _), n in sizes.items() if k == "few"] == [20]
+    spans = got.groupBy("k", "b").agg(F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("k", "b").collect()
+    assert all(x.hi < y.lo for x, y in zip(spans, spans[1:]) if x.k == y.k)
