@@ -81,3 +81,25 @@ def run_summary(spark: SparkSession, folder: str, budget_seconds: int = P.BUDGET
     out = runs.join(req, on="run_id", how="left").join(at, on="run_id", how="left")
     counts = ["requests", "in_budget", "fetch_errors", "attempts", "attempt_errors", "delivered"]
     return out.select("run_id", "state", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def trace_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each API request got: ``loaded`` into the user table, ``waiting`` on the topic, ``lost`` on the way there,
+    ``send_failed``, ``not_sent`` or ``fetch_failed``, with the position of its first message.
+
+    A request's messages carry an id it was handed over with. They are reduced to one row per id before any join.
+    """
+    points = P.load(spark, folder, "stream_commits").filter(
+        (F.col("query_name") == "users_to_table") & (F.col("topic") == P.TOPIC)).groupBy("partition").agg(F.max("end_offset").alias("end"))
+    messages = distinct_message_ids(P.topic_archive(spark, folder), P.TOPIC).filter("id_norm is not null")
+    arrived = messages.join(bounded_broadcast(points), "partition", "left").groupBy(F.col("id_norm").alias("_key")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.max(F.coalesce(F.col("offset") < F.col("end"), F.lit(False))).alias("loaded"))
+    attempts = P.load(spark, folder, "produce_attempts").select("request_id", F.lower("profile_id").alias("_key"), "error")
+    sent = attempts.join(arrived, "_key", "left").groupBy("request_id").agg(
+        F.min("first").alias("first"), F.max("loaded").alias("loaded"), F.max(F.col("error").isNull()).alias("handed_over"))
+    stage = (F.when(F.col("loaded"), "loaded").when(F.col("first").isNotNull(), "waiting").when(F.col("handed_over"), "lost")
+             .when(F.col("handed_over").isNotNull(), "send_failed")
+             .when(F.col("error").isNotNull() | ~F.col("has_body"), "fetch_failed").otherwise("not_sent"))
+    return P.distinct_replies(spark, folder).join(sent, "request_id", "left").select(
+        "request_id", "run_id", stage.alias("stage"), "first.partition", "first.offset")

@@ -6,15 +6,20 @@ import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from ingestflow.operators.messages import ORDER
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from ingestflow.functions.ids import normalized_key
+from ingestflow.operators.buckets import merge_buckets, read_buckets
+from ingestflow.operators.compute import spread
+from ingestflow.operators.messages import ORDER, decode_json
+from ingestflow.operators.records import conform_columns
 from ingestflow.operators.tables import latest_by_key
 from ingestflow.plans import profiles as P
 from ingestflow.plans.loader import VALID_ROW_SCHEMA, loading_batch
 from ingestflow.plans.producer import PUBLISH_SCHEMA, publish_report, publishing_batch
 from ingestflow.session import new_job_dir
-from ingestflow.sources.tables import stream_table
+from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic, write_topic
 from ingestflow.streaming import runner
 from ingestflow.streaming.jobs import bounded_ingest
@@ -96,3 +101,28 @@ def bounded_ingest_runs(spark: SparkSession, folder: str, budget: float = P.BUDG
                                  f"{out_dir}/checkpoint", budget, clock)
     published = runner.appended(spark, f"{out_dir}/outbox", StructType([*PUBLISH_SCHEMA.fields, StructField("run", IntegerType())]))
     return published.select("run", "request_id", *P.RECORD_FIELDS)
+
+
+ADDRESS_SCHEMA = StructType([StructField("id", StringType()), StructField("email", StringType()), *VALID_ROW_SCHEMA.fields[-3:]])
+
+
+def users_by_email(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Find users by email address: ``(email, id)``, the address in lower case, kept in step with the topic.
+
+    The job starts from the stored users and reads ``users_created`` as a stream. A user's latest valid message decides,
+    also when it has no address, so an address that was given up leads nowhere. Called again with the same
+    ``out_dir``, the job goes on from its checkpoint and touches only buckets of users with new messages. The lookup
+    table is sorted by address, so a search reads few files. Users without an address are not in it.
+    """
+    out_dir = out_dir or new_job_dir(spark, "users_by_email")
+    table, order = f"{out_dir}/addresses", [F.col("partition").isNotNull(), *ORDER]
+    merge_buckets(conform_columns(P.stored_users(spark, folder), ADDRESS_SCHEMA), table, 0, "id", order)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_json(spread(batch), ["id", "email"], keep=ORDER).withColumn("id", normalized_key(F.col("id")))
+        merge_buckets(decoded.filter("id is not null").select(*ADDRESS_SCHEMA.fieldNames()), table, batch_id + 1, "id", order)
+
+    messages = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
+    runner.run_to_end(messages.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
+    known = read_buckets(spark, table, ADDRESS_SCHEMA).filter("email != ''").select(F.lower("email").alias("email"), "id")
+    return runner.snapshot(known.repartitionByRange("email", "id").sortWithinPartitions("email", "id"), f"{out_dir}/lookup")

@@ -890,3 +890,96 @@ def add_dob_column(folder):
     latest = latest_valid(folder)
     return [(*[u[f] for f in STORED], naive(u["written_at"]), as_text(latest[u["id"]][1].get("dob")) if u["id"] in latest else None)
             for u in load(folder, "created_users")]
+
+
+def trace_requests(folder):
+    ends = defaultdict(int)
+    for c in load(folder, "stream_commits"):
+        if c["query_name"] == "users_to_table" and c["topic"] == TOPIC:
+            ends[c["partition"]] = max(ends[c["partition"]], c["end_offset"])
+    by_id, own = defaultdict(list), defaultdict(list)
+    for m, _, norm in valid_messages(folder):
+        by_id[norm].append(m)
+    for a in load(folder, "produce_attempts"):
+        own[a["request_id"]].append(a)
+    out = []
+    for r in responses(folder):
+        tries = own[r["request_id"]]
+        found = [m for i in {a["profile_id"].lower() for a in tries} for m in by_id[i]]
+        first = min(found, key=order_key) if found else {"partition": None, "offset": None}
+        stage = ("loaded" if any(m["offset"] < ends[m["partition"]] for m in found) else "waiting" if found
+                 else "lost" if any(a["error"] is None for a in tries) else "send_failed" if tries
+                 else "fetch_failed" if r["error"] is not None or r["body"] is None else "not_sent")
+        out.append((r["request_id"], r["run_id"], stage, first["partition"], first["offset"]))
+    return out
+
+
+def users_by_email(folder):
+    latest = latest_valid(folder)
+    address = {u["id"]: u["email"] for u in load(folder, "created_users")} | {i: as_text(d.get("email")) for i, (_, d) in latest.items()}
+    return [(e.lower(), i) for i, e in address.items() if e]
+
+
+def erase_users(folder, ids=None):
+    users, tries = load(folder, "created_users"), load(folder, "produce_attempts")
+    known = {u["id"] for u in users} | {a["profile_id"] for a in tries}
+    ids = {i.lower() for i in (ids if ids is not None else [i for i in known if uuid_ok(i) and i.startswith("0")])}
+    gone = [a for a in tries if a["profile_id"].lower() in ids]
+    requests = {a["request_id"] for a in gone}
+    out = {("created_users", u["id"]) for u in users if u["id"].lower() in ids}
+    out |= {("produce_attempts", str(a["attempt_id"])) for a in gone}
+    out |= {("profile_responses", str(r["request_id"])) for r in load(folder, "profile_responses") if r["request_id"] in requests}
+    for m in load(folder, "profile_messages"):
+        text = b"|".join([m["key"] or b"", m["value"] or b""]).lower()
+        if any(i.encode() in text for i in ids):
+            out.add(("profile_messages", f"{m['topic']}/{m['partition']}/{m['offset']}"))
+    return out
+
+
+def minimised(body):
+    """The parsed body that is left, '' for a body that is no object."""
+    if body is None:
+        return None
+    d = json_object(body)
+    if d is None:
+        return ""
+    if not isinstance(d.get("results"), list) or not d["results"]:
+        return {}
+    kept = {}
+    for path in REQUIRED:
+        try:
+            value = leaf(d["results"][0], path)
+        except (KeyError, TypeError):
+            continue
+        *parents, name = path.split(".")
+        at = kept
+        for p in parents:
+            at = at.setdefault(p, {})
+        at[name] = value
+    return {"results": [kept]}
+
+
+def repair_invalid_messages(folder):
+    handed, people = defaultdict(set), defaultdict(set)
+    for a in load(folder, "produce_attempts"):
+        if uuid_ok(a["profile_id"]):
+            handed[a["request_id"]].add(a["profile_id"].lower())
+    for r in responses(folder):
+        d = json_object(r["body"])
+        try:
+            who = tuple(leaf(d["results"][0], p) for p in ("email", "login.username", "dob.date"))
+        except (KeyError, TypeError, IndexError):
+            continue
+        if all(isinstance(w, str) for w in who):
+            people[who] |= handed[r["request_id"]]
+    out = []
+    for m in messages(folder):
+        d = decoded(m)
+        if key_status(d)[0] == "valid":
+            continue
+        who = tuple((d or {}).get(f) for f in ("email", "username", "dob"))
+        ids = people.get(who, set()) if all(isinstance(w, str) for w in who) else set()
+        status = "unreadable" if d is None else ("no_match", "repaired")[len(ids)] if len(ids) < 2 else "ambiguous"
+        out.append((m["partition"], m["offset"], naive(m["timestamp"]), status, min(ids) if status == "repaired" else None,
+                    *[as_text((d or {}).get(f)) for f in RECORD[1:]]))
+    return out

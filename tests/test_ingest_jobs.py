@@ -1,5 +1,6 @@
 """Ingest streams, fetches and repairs against brute-force versions of their rules, and what a second run does."""
 
+import json
 import os
 from itertools import count
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as B
-from ingestflow.plans import history, ingest, loader, producer, repairs
+from ingestflow.operators import buckets
+from ingestflow.plans import delivery, history, ingest, loader, privacy, producer, repairs
 from ingestflow.plans import profiles as P
 from ingestflow.sources import http
 from ingestflow.sources.topic import kafka_starting_offsets
@@ -155,3 +157,86 @@ def test_dob_column_is_added_once(spark, folder, tmp_path):
 def test_histories_do_not_depend_on_the_size_of_blocks(spark, folder):
     for job in (history.profile_versions, history.profile_changes_per_day):
         assert sorted(map(str, job(spark, folder, block_rows=5).collect())) == sorted(map(str, job(spark, folder).collect()))
+
+
+def test_requests_are_traced_to_their_end(spark, folder):
+    want = B.trace_requests(folder)
+    assert len({r[2] for r in want}) >= 5
+    expect(delivery.trace_requests(spark, folder), want)
+
+
+def test_addresses_that_were_given_up_lead_nowhere(spark, folder, tmp_path):
+    for _ in range(2):
+        expect(ingest.users_by_email(spark, folder, str(tmp_path)), B.users_by_email(folder))
+
+
+def test_erased_users_leave_no_trace(spark, folder, tmp_path):
+    want = B.erase_users(folder)
+    assert {s for s, _ in want} == set(privacy.STORES)
+    expect(privacy.erase_users(spark, folder, out_dir=str(tmp_path / "first")), want)
+    kept = str(tmp_path / "first")
+    ids = [r for s, r in want if s == "created_users"] + [a["profile_id"].upper() for a in B.load(folder, "produce_attempts")
+                                                          if a["profile_id"].startswith("0")]
+    assert privacy.erase_users(spark, kept, ids, str(tmp_path / "second")).count() == 0
+    for name in privacy.STORES:
+        rows = [spark.read.parquet(f"{at}/{name}.parquet").count() for at in (folder, kept, str(tmp_path / "second"))]
+        assert rows[0] > rows[1] == rows[2]
+
+
+def test_ids_are_found_inside_any_bytes(spark):
+    a, b = "01234567-89ab-4def-8123-456789abcdef", "89abcdef-1111-4222-8333-444455556666"
+    # Made-up values: broken UTF-8, upper case, and an id that begins within another.
+    rows = [(b"\xff\xc3" + a.upper().encode() + b"\xe2\x82",), (f"x{a}-1111-4222-8333-444455556666".encode(),), (a[:-1].encode(),), (None,)]
+    got = spark.createDataFrame(rows, "v binary").select(privacy.ids_in_bytes(F.col("v")).alias("i")).collect()
+    assert [r.i for r in got] == [[a], [a, b], [], []]
+
+
+def test_stripped_responses_serve_the_producer_as_before(spark, folder, tmp_path):
+    got = privacy.minimise_responses(spark, folder, str(tmp_path / "first"))
+    assert got.columns == spark.read.parquet(f"{folder}/profile_responses.parquet").columns
+    bodies = {r.request_id: r.body for r in got.collect()}
+    assert len(bodies) == got.count()
+    for r in B.responses(folder):
+        body = bodies[r["request_id"]]
+        assert (json.loads(body) if body else body) == B.minimised(r["body"])
+    expect(producer.split_bad_responses(spark, str(tmp_path / "first")), B.split_bad_responses(folder))
+    expect(producer.flatten_profiles(spark, str(tmp_path / "first")), B.flatten_profiles(folder))
+    again = privacy.minimise_responses(spark, str(tmp_path / "first"), str(tmp_path / "second"))
+    assert again.exceptAll(got).count() == 0
+
+
+def test_diverted_messages_get_their_id_back_once(spark, folder, tmp_path):
+    want = B.repair_invalid_messages(folder)
+    assert {"repaired", "unreadable"} <= {r[3] for r in want}
+    loads = []
+    for _ in range(2):
+        expect(repairs.repair_invalid_messages(spark, folder, str(tmp_path)), want)
+        loads.append(buckets.manifest(spark, str(tmp_path / "created_users")))
+    assert loads[0] == loads[1]
+    table = {r.id: r for r in buckets.read_buckets(spark, str(tmp_path / "created_users"), loader.MERGE_SCHEMA).collect()}
+    before = {u["id"]: B.naive(u["written_at"]) for u in B.load(folder, "created_users")}
+    repaired = [r for r in want if r[3] == "repaired"]
+    assert set(table) == set(before) | {r[4] for r in repaired}
+    for r in repaired:
+        assert table[r[4]].written_at == max([x[2] for x in repaired if x[4] == r[4]] + [before.get(r[4], r[2])])
+
+
+def test_test_traffic_keeps_updates_replays_and_faults(spark, folder, tmp_path):
+    with pytest.raises(ValueError):
+        repairs.volume_test_topic(spark, folder, target=P.TOPIC)
+    got = repairs.volume_test_topic(spark, folder, copies=3, out_dir=str(tmp_path)).collect()
+    source = {(m["partition"], m["offset"]): m for m in B.messages(folder)}
+    assert sorted((r.copy, r.partition, r.offset) for r in got) == sorted((c, *p) for c in (1, 2, 3) for p in source)
+    new_of = {}
+    for r in got:
+        m = source[r.partition, r.offset]
+        fields = B.decoded(m)
+        status, old = B.key_status(fields)
+        if status != "valid":
+            assert (r.id, r.key, r.value) == (None, m["key"], m["value"])
+            continue
+        assert new_of.setdefault((r.copy, old), r.id) == r.id and B.uuid_ok(r.id)
+        assert json.loads(bytes(r.value)) == fields | {"id": r.id}
+        assert r.key == (r.id.encode() if m["key"] and m["key"].decode().lower() == old else m["key"])
+    assert len(set(new_of.values())) == len(new_of) and not set(new_of.values()) & {old for _, old in new_of}
+    assert spark.read.parquet(str(tmp_path / "topic")).select("topic").distinct().collect() == [("users_created_volume_test",)]
