@@ -90,6 +90,25 @@ def with_running_count(df: DataFrame, keys: Sequence[str], bucket: str, order: S
     return j.select(*df.columns, (F.col("_rn") + F.col("_carry")).cast("long").alias(out))
 
 
+def count_below(df: DataFrame, keys: Sequence[str], position: str, points: DataFrame, out: str,
+                block: int = 1 << 20) -> DataFrame:
+    """``points`` (the keys and ``position``, distinct) with ``out``: the number of rows of ``df`` below each, within its key.
+
+    Rows and points are merged into one order and counted per block of ``block`` positions, and blocks carry their
+    sums on. So any number of points costs one pass over the rows.
+    """
+    columns = [*keys, position]
+    merged = df.select(*columns, F.lit(1).alias("_row")).unionByName(points.select(*columns, F.lit(0).alias("_row"))).withColumn(
+        "_block", F.floor(F.col(position) / block))
+    sizes = merged.groupBy(*keys, "_block").agg(F.sum("_row").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sizes.select(*keys, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    # At equal positions the point comes first: a row there is not below it.
+    inside = Window.partitionBy(*keys, "_block").orderBy(position, "_row").rowsBetween(Window.unboundedPreceding, 0)
+    counted = merged.withColumn("_inner", F.sum("_row").over(inside)).filter("_row = 0")
+    return counted.join(carry, [*keys, "_block"]).select(*columns, (F.col("_inner") + F.col("_carry")).alias(out))
+
+
 def with_max_before(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                     value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly before this one within the key."""

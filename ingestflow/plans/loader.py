@@ -124,7 +124,8 @@ def _archive_batch(path: str):
         if have is not None and days:
             have = have.filter(F.col("day").isin(days))
             fresh = fresh.join(have, on=[*POSITION, "day"], how="left_anti")
-        fresh.write.mode("append").partitionBy("day").parquet(path)
+        # Tasks take whole days, cut where a day is large, so a day gets few files.
+        fresh.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(path)
         staged.unpersist()
 
     return sink

@@ -36,18 +36,15 @@ def unwrap_first_result(spark: SparkSession, folder: str) -> DataFrame:
 def split_bad_responses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One reject reason per request (NULL when accepted); writes accepted and rejected responses apart.
 
-    The classification is written once and both outputs are filtered from it, so every response is
-    parsed once and lands on exactly one side.
+    Every response is parsed and written once, to ``<out_dir>/responses``, into the part ``outcome=accepted`` or
+    ``outcome=rejected``.
     """
-    out_dir = out_dir or new_job_dir(spark, "split_bad_responses")
+    path = f"{out_dir or new_job_dir(spark, 'split_bad_responses')}/responses"
     classified = P.classify_responses(P.distinct_responses(spark, folder))
     base = ["request_id", "run_id", "url", "requested_at", "status_code", "elapsed_ms", "body", "error"]
-    classified.select(*base, "reject_reason").write.parquet(f"{out_dir}/classified")
-    landed = spark.read.parquet(f"{out_dir}/classified")
-    accepted, rejected = quality.split_bad_records(landed)
-    accepted.drop("reject_reason").write.parquet(f"{out_dir}/accepted")
-    rejected.write.parquet(f"{out_dir}/rejected")
-    return landed.select("request_id", "reject_reason")
+    outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    classified.select(*base, "reject_reason", outcome.alias("outcome")).write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).select("request_id", "reject_reason")
 
 
 def flatten_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,8 @@ from ingestflow.functions.json import object_keys, object_variant, utf8_text
 from ingestflow.functions.time import MICROS_PER_MS, utc_day
 from ingestflow.operators.compute import bounded_broadcast
 from ingestflow.operators.messages import (ORDER, POSITION, distinct_message_ids, distinct_positions, message_ids,
-                                           topic_messages)
-from ingestflow.operators.sequence import assign_to_ranges, with_max_before, with_next
+                                           on_topic, topic_messages)
+from ingestflow.operators.sequence import count_below, with_max_before, with_next
 from ingestflow.plans import profiles as P
 from ingestflow.session import use_last_duplicate_json_key
 
@@ -88,12 +88,14 @@ def micro_batch_sizes(spark: SparkSession, folder: str, block: int = OFFSET_BLOC
         "query_name", "batch_id", "topic", "partition", "end_offset",
         F.coalesce(F.lag("end_offset").over(w), F.col("first_offset")).alias("start_offset"))
     ranges = ranges.filter((F.col("topic") == F.lit(P.TOPIC)) & F.col("start_offset").isNotNull())
-    names = rows.select(F.collect_set("query_name").alias("q"))
-    points = msgs.withColumn("query_name", F.explode(names.scalar()))
-    hit = assign_to_ranges(points, ranges, ["query_name", "topic", "partition"], "offset",
-                           "start_offset", "end_offset", ["batch_id"], block=block)
-    counts = hit.filter(F.col("batch_id").isNotNull()).groupBy("query_name", "batch_id").agg(
-        F.count(F.lit(1)).alias("messages"))
+    # Messages are counted once for all queries: what a batch read lies between the counts below its two ends.
+    ends = ranges.select("topic", "partition", F.explode(F.array("start_offset", "end_offset")).alias("offset")).distinct()
+    below = count_below(msgs, ["topic", "partition"], "offset", ends, "below", block)
+    start, end = (below.select("topic", "partition", F.col("offset").alias(f"{x}_offset"), F.col("below").alias(x)) for x in (
+        "start", "end"))
+    counts = ranges.filter("start_offset < end_offset").join(start, ["topic", "partition", "start_offset"]).join(
+        end, ["topic", "partition", "end_offset"]).groupBy("query_name", "batch_id").agg(
+        F.sum(F.col("end") - F.col("start")).alias("messages"))
     batches = rows.groupBy("query_name", "batch_id").agg(F.max("committed_at").alias("committed_at"))
     return batches.join(counts, on=["query_name", "batch_id"], how="left").select(
         "query_name", "batch_id", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
@@ -143,15 +145,13 @@ def late_messages(spark: SparkSession, folder: str, lateness_seconds: int = 600,
 
 def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Values (as bytes) present at two or more positions, with their first copy."""
-    m = _positions(spark, folder, P.TOPIC).filter(F.col("value").isNotNull() & (F.length("value") > 0))
-    m = message_ids(m)
-    g = m.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("raw_id").alias("id"),
-        F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first"))
-    return g.filter(F.col("copies") >= 2).select(
-        F.md5("value").alias("value_md5"), "id", "copies",
-        F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))
+    m = message_ids(on_topic(P.topic_archive(spark, folder), P.TOPIC).filter(F.length("value") > 0))
+    # Digests stand for the values from here on, so no message body is shuffled.
+    digests = m.select(*POSITION, "timestamp", "raw_id", F.md5("value").alias("value_md5")).dropDuplicates(POSITION)
+    return digests.groupBy("value_md5").agg(
+        F.first("raw_id").alias("id"), F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first")).filter(F.col("copies") >= 2).select(
+        "value_md5", "id", "copies", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))
 
 
 def stray_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,10 +180,10 @@ def key_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def undeclared_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level members of message objects that the 12-field record does not declare, with counts."""
     use_last_duplicate_json_key(spark)
-    m = _positions(spark, folder, P.TOPIC)
-    text = utf8_text(F.col("value"))
-    obj = m.select(text.alias("t")).filter(object_variant(F.col("t")).isNotNull())
-    keys = obj.select(F.explode(object_keys(F.col("t"))).alias("field"))
+    m = on_topic(P.topic_archive(spark, folder), P.TOPIC).select(*POSITION, utf8_text(F.col("value")).alias("t"))
+    # Names are read before copies are removed, so no message body is shuffled.
+    names = m.filter(object_variant(F.col("t")).isNotNull()).select(*POSITION, object_keys(F.col("t")).alias("names"))
+    keys = names.dropDuplicates(POSITION).select(F.explode("names").alias("field"))
     undeclared = keys.filter(~F.col("field").isin(*P.RECORD_FIELDS))
     return undeclared.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
 
