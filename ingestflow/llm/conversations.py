@@ -5,8 +5,8 @@ longer ones. Each turn's hash covers its number, role and text; the exclusive-or
 the hash of that beginning. A conversation is dropped by an anti-join when the hash of its whole is the hash of
 a beginning of another one; of equal conversations the smallest id stays.
 
-Long conversations are handled in blocks of turns, so one that holds much of the table does not gather in one
-task; they are also rendered in such parts.
+Long conversations are hashed, compared and rendered in blocks of turns, so only the finished text of one gathers in
+one place.
 """
 
 from __future__ import annotations
@@ -54,20 +54,21 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
-    """``(conv_id, part, n_turns, text)``: the longest conversations in chat markup, in order of ``turn``.
+    """``(conv_id, n_turns, text)``: the longest conversations in chat markup, in order of ``turn``, one row each.
 
     ``turns`` has one row per turn: ``conv_id``, ``turn``, ``role``, ``text``. Rows repeated exactly count once;
-    turns with equal numbers are ordered by role and text; turns without a number come last, in a part of
-    their own. A null role or text renders as empty. ``part`` counts blocks of 512 turn numbers, so all but
-    very long conversations are one row. Other columns are ignored.
+    turns with equal numbers are ordered by role and text; turns without a number come last. A null role or text
+    renders as empty. Turns without a ``conv_id`` belong to no conversation and are left out. Other columns are ignored.
     """
     kept = turns.join(longest_conversations(turns), "conv_id", "left_semi")
     role, text = (F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     spoken = kept.select("conv_id", _block(), F.struct("turn", role, text).alias("said"))
-    return spoken.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said")).select(
-        "conv_id", "part", F.size("said").alias("n_turns"),
-        F.array_join(F.transform("said", lambda t: F.concat(
-            F.lit("<|im_start|>"), t.role, F.lit("\n"), t.text, F.lit("<|im_end|>\n"))), "").alias("text"))
+    parts = spoken.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said")).select(
+        "conv_id", F.struct("part", F.size("said").alias("n"), F.array_join(F.transform("said", lambda t: F.concat(
+            F.lit("<|im_start|>"), t.role, F.lit("\n"), t.text, F.lit("<|im_end|>\n"))), "").alias("text")).alias("part"))
+    return parts.groupBy("conv_id").agg(F.array_sort(F.collect_list("part")).alias("parts")).select(
+        "conv_id", F.aggregate("parts", F.lit(0), lambda n, p: n + p.n).alias("n_turns"),
+        F.array_join("parts.text", "").alias("text"))
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

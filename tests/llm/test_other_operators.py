@@ -13,11 +13,13 @@ def test_snapshots_collapse_to_the_longest(spark):
     long = [(t, "user" if t % 2 == 0 else "assistant", f"line {t}") for t in range(1200)]
     rows = [(1, *t) for t in long] + [(2, *t) for t in long[:700]] + [(3, *t) for t in long[:1]]
     rows += [(4, *t) for t in long] + [(5, 0, "user", "line 0"), (5, 1, "user", "else")]
-    rows += [(6, None, None, None), (7, 0, "user", None), (7, 0, "user", None), (8, 0, "user", "")]
+    rows += [(6, None, None, None), (7, 0, "user", None), (7, 0, "user", None), (8, 0, "user", ""), (None, 0, "user", "lost")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = conversations.render_conversations(turns).collect()
     assert {r.conv_id for r in got} == {1, 5, 6, 7, 8}
-    assert sum(r.n_turns for r in got if r.conv_id == 1) == 1200
+    assert len(got) == 5
+    whole = next(r for r in got if r.conv_id == 1)
+    assert (whole.n_turns, whole.text) == (1200, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in long))
     assert next(r.text for r in got if r.conv_id == 5) == (
         "<|im_start|>user\nline 0<|im_end|>\n<|im_start|>user\nelse<|im_end|>\n")
     assert next(r.n_turns for r in got if r.conv_id == 7) == 1
