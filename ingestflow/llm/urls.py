@@ -3,6 +3,9 @@
 The trees see how a URL is written: its length and depth, the shares of digits and other marks, the entropy of
 its characters, how many parameters it has, and how its host's suffix fared among labelled URLs. They are
 trained on the URLs that a rule has labelled.
+
+A suffix that was only ever blocked, or only ever allowed, says more about the rules than about its hosts. Such a suffix
+counts as unknown, and half of the training URLs have theirs hidden, so the trees learn to judge these by the rest.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestflow.operators.compute import bounded_broadcast
+from ingestflow.session import land
 from ingestflow.sources.tables import read_table
 
 
@@ -81,31 +86,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], sample: int = 20_000, tr
     """``(page_id, host, path, rule, verdict, score)`` for each row of ``pages`` (``page_id``, ``url``).
 
     ``verdict`` is the rule's, or else ``block`` when the trees' probability ``score`` is over one half. The
-    trees learn from at most ``sample`` URLs with a rule, picked by hash; with none of either verdict, URLs
-    without a rule get the only verdict seen, or ``allow``. Null URLs are judged as empty ones.
+    trees learn from at most ``sample`` URLs with a rule, up to half of them for each verdict, picked by hash; suffixes are
+    counted over all URLs with a rule. With none of either verdict, URLs without a rule get the only verdict seen, or
+    ``allow``. Null URLs are judged as empty ones.
     """
     known = with_lexical_features(with_rule(with_host_and_path(pages.select("page_id", "url")), rules))
-    labelled = (known.filter("rule is not null").orderBy(F.xxhash64("url", "page_id")).limit(sample)
-                .withColumn("label", (F.col("verdict") == "block").cast("double"))).cache()
+    ruled = known.filter("rule is not null").withColumn("label", (F.col("verdict") == "block").cast("double"))
+    allowed, blocked = (ruled.filter(F.col("label") == v).orderBy(F.xxhash64("url", "page_id")).limit(sample // 2) for v in (0, 1))
+    labelled = allowed.unionByName(blocked).cache()
     seen = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     result = ["page_id", "host", "path", "rule"]
     if len(seen) < 2:
         only = F.lit("block" if 1.0 in seen else "allow")
         return known.select(*result, F.coalesce("verdict", only).alias("verdict"), F.lit(None).cast("double").alias("score"))
-    # At most one row per sampled URL, so this table is small however many pages there are.
-    suffixes = F.broadcast(labelled.groupBy("suffix").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_blocked")))
+    rates = ruled.groupBy("suffix").agg(F.avg("label").alias("_rate")).filter("_rate > 0 and _rate < 1")
+    suffixes = bounded_broadcast(land(rates, "url-suffixes"))
 
-    def vectors(df: DataFrame) -> DataFrame:
-        n, blocked = F.coalesce("_n", F.lit(0)), F.coalesce("_blocked", F.lit(0.0))
+    def vectors(df: DataFrame, hidden: Column = F.lit(False)) -> DataFrame:
         full = df.join(suffixes, "suffix", "left").withColumn("suffix_length", F.length("suffix")).withColumn(
-            "suffix_blocked", (blocked + 1) / (n + 2))
+            "suffix_blocked", F.when(hidden, 0.5).otherwise(F.coalesce("_rate", F.lit(0.5))))
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(full)
 
     # Both verdicts weigh the same, so a URL that looks like neither scores near one half.
     weight = F.when(F.col("label") == 1, 0.5 / seen[1.0]).otherwise(0.5 / seen[0.0]) * sum(seen.values())
     model = GBTClassifier(maxIter=trees, maxDepth=4, seed=7, weightCol="weight").fit(
-        vectors(labelled).select("features", "label", weight.alias("weight")))
+        vectors(labelled, F.pmod(F.xxhash64("page_id", "url"), 2) == 0).select("features", "label", weight.alias("weight")))
     labelled.unpersist()
     score = F.get(vector_to_array("probability"), F.lit(1))
     return model.transform(vectors(known)).select(*result, F.coalesce(

@@ -76,6 +76,20 @@ def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
+def test_a_suffix_with_one_verdict_does_not_decide(spark):
+    # Made-up URLs: tracking links are blocked on .net by a rule and allowed nowhere; articles are allowed on .com.
+    rows = [(i, f"http://a{i}.net/es/t?id={i * 7919}&u={i}{i}&s={i % 7}") for i in range(300)]
+    rows += [(1000 + i, f"http://site.com/news/story-about-things-{'abcdefgh'[i % 8]}") for i in range(300)]
+    rows += [(2000 + i, f"http://example.com/en/p?id={i}") for i in range(20)]
+    unseen = [(3000 + i, f"http://b{i}.net/go?id={i * 104729}&u={i}{i}&s={i % 5}") for i in range(50)]
+    unseen += [(4000 + i, f"http://paper.net/news/story-about-{'klmnopqr'[i % 8]}-things") for i in range(50)]
+    got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows + unseen, "page_id long, url string"),
+                                                 urls.EXAMPLE_RULES).collect()}
+    assert all(got[i].rule is None for i, _ in unseen)
+    assert sum(got[i].verdict == "block" for i, _ in unseen[:50]) >= 45
+    assert sum(got[i].verdict == "allow" for i, _ in unseen[50:]) >= 45
+
+
 def test_urls_without_labelled_ones_are_allowed(spark):
     frame = spark.createDataFrame([(1, "http://x.org/")], "page_id long, url string")
     assert [r.verdict for r in urls.judge_urls(frame, urls.EXAMPLE_RULES).collect()] == ["allow"]
