@@ -84,7 +84,9 @@ def _encode(config: str, end_id: int) -> Callable:
             ids, bounds = encoder(config).encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], np.uint32(end_id))
             sizes = np.diff(bounds) + 1
-            part = batch.column("doc_id")[0].as_py() if part is None else part
+            if part is None:  # partitions are told apart and ordered by their first id; rows without one come last
+                part = batch.column("doc_id")[0].as_py()
+                part = np.iinfo(np.int64).max if part is None else part
             counts = np.bincount(ids)
             symbols = np.flatnonzero(counts)
             bits, table = frequencies(counts[symbols])
@@ -134,7 +136,7 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.append(0, np.cumsum(sizes))
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(segment["doc_ids"]), pa.array(np.full(n, segment["part"])),
+                [pa.array(segment["doc_ids"], pa.int64()), pa.array(np.full(n, segment["part"])),
                  pa.array(edges[:-1] + segment["ids_before"]), pa.array(sizes),
                  pa.Array.from_buffers(pa.large_binary(), n, [
                      None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]).cast(pa.binary())],
@@ -145,9 +147,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Write the ids of every text, each followed by ``end_id``, to ``path`` in ascending order of ``doc_id``.
 
     ``tokenizer`` is the content of a tokenizers JSON file. A null or empty text is its end id alone; rows that
-    repeat a ``doc_id`` follow each other. Ids must be below 2 ** 32.
+    repeat a ``doc_id`` follow each other, and those without one come last. Ids must be below 2 ** 32.
     """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    place = F.col("doc_id").asc_nulls_last()
+    ordered = docs.select("doc_id", "text").repartitionByRange(place).sortWithinPartitions(place, "text")
     ordered.mapInArrow(_encode(tokenizer, end_id), SEGMENTS).write.parquet(path)
 
 

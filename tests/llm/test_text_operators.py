@@ -134,6 +134,10 @@ def test_token_files_round_trip(spark, docs, texts, nothing, tmp_path):
         ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
         assert (r.doc_id, r.start, r.n_tokens, bytes(r.ids)) == (i * 3, before, len(ids), ids.tobytes())
         before += len(ids)
+    nameless = docs.select("doc_id", "text").unionByName(docs.limit(2).selectExpr("cast(null as long) as doc_id", "'no id' as text"))
+    token_files.write_token_files(nameless, str(tmp_path / "nameless"), config)
+    back = token_files.read_token_files(spark, str(tmp_path / "nameless")).collect()
+    assert len(back) == len(texts) + 2 and max(r.start for r in back if r.doc_id is not None) < min(r.start for r in back if r.doc_id is None)
     token_files.write_token_files(nothing, str(tmp_path / "none"), config)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
