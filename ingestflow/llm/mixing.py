@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingestflow.llm.rows import unused_name
 from ingestflow.session import land
 from ingestflow.sources.tables import read_table
 
@@ -105,17 +106,21 @@ def mixed_documents(docs: DataFrame, weight: Column, most: int = 3) -> DataFrame
     beyond that as one more copy, whose ``text`` ends after so many words.
 
     At most one document of each shard is cut. It can be most of its source, so it is neither left out nor
-    given whole. Columns other than ``text`` stay as they are.
+    given whole. Columns other than ``text`` stay as they are, whatever their names. Documents without a ``doc_id``
+    give nothing; rows that repeat one all go by the largest share among them.
     """
+    taken_id, share, copy = (unused_name(docs, c) for c in ("taken_id", "share", "copy"))
     taken = mix_sources(docs.select("doc_id", "source", "text"), weight, most).filter("taken > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.floor(F.col("taken") / F.col("size")).cast("int").alias("_whole"),
-        (F.col("taken") % F.col("size")).cast("int").alias("_rest"))
-    copies = taken.dropDuplicates(["_taken_id"])
+        F.col("doc_id").alias(taken_id), F.struct(
+            F.floor(F.col("taken") / F.col("size")).cast("int").alias("whole"),
+            (F.col("taken") % F.col("size")).cast("int").alias("rest")).alias(share))
+    copies = taken.groupBy(taken_id).agg(F.max(share).alias(share))
+    whole, rest = F.col(share)["whole"], F.col(share)["rest"]
     spaced_words = F.regexp_extract_all("text", F.lit(_SPACES + _WORDS), F.lit(0))
-    begin = F.array_join(F.slice(spaced_words, F.lit(1), F.col("_rest")), "")
-    return (docs.join(copies, F.col("doc_id") == F.col("_taken_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_whole") + (F.col("_rest") > 0).cast("int"))))
-            .withColumn("text", F.when(F.col("_copy") > F.col("_whole"), begin).otherwise(F.col("text")))
+    begin = F.array_join(F.slice(spaced_words, F.lit(1), rest), "")
+    return (docs.join(copies, F.col("doc_id") == F.col(taken_id))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), whole + (rest > 0).cast("int"))))
+            .withColumn("text", F.when(F.col(copy) > whole, begin).otherwise(F.col("text")))
             .select(*docs.columns))
 
 

@@ -4,16 +4,18 @@ A document is the set of its distinct shingles (runs of five words, A-Z lower-ca
 when the intersection of their sets is at least ``percent`` percent of the union, and groups are the connected
 components of the links.
 
-1. One pass over the texts gives each document its set's size and 128-bit content hash, and 130 minima folded
-   into 26 band keys of five minima each. Documents with equal sets are one class from here on, spoken for by
-   their smallest id. Two classes are candidates when they share a band; a link at 85 % similarity shares none
-   with a probability of about 2 in 10 million.
-2. Each class is first compared with the most central class of the buckets it is in (the one whose buckets are
-   the fullest). This joins most groups at a cost in proportion to their size.
-3. Only buckets that still span several groups are looked at pair by pair. Their classes get b-bit sketches:
-   the low four bits of 1,024 minima, packed. Blocks of a bucket are compared by counting bits, and a pair
-   goes on only if its estimate, corrected for chance agreement, lies within six standard deviations of a link.
-4. Every link is confirmed on the full shingle sets of both texts. Inside a block, only links that join two
+1. One pass over the texts gives each document its set's size and 128-bit content hash, and 130 minima. They are
+   folded into 26 band keys of five minima each, and the low four bits of 128 of them are packed into a b-bit
+   sketch. Documents with equal sets are one class from here on, spoken for by their smallest id. Two classes are
+   candidates when they share a band; a link at 85 % similarity shares none with a probability of about 2 in
+   10 million.
+2. Every candidate pair is first judged by counting equal bits of its sketches. It goes on only if the estimate,
+   corrected for chance agreement, lies within six standard deviations of a link.
+3. Each class is compared with the most central class of the buckets it is in (the one whose buckets are the
+   fullest). This joins most groups at a cost in proportion to their size.
+4. Only buckets that still span several groups are looked at pair by pair, in blocks, with sketches of 1,024 minima.
+   Of buckets with the same members, one is.
+5. Every link is confirmed on the full shingle sets of both texts. Inside a block, only links that join two
    components are returned, so a large group gives links in proportion to its size.
 """
 
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestflow.llm.rows import only_ids
 from ingestflow.llm.words import inside, mix, slices, window_hashes, word_hashes
 from ingestflow.operators.graph import connected_components
 from ingestflow.session import land
@@ -34,6 +37,7 @@ from ingestflow.sources.tables import read_table
 SHINGLE = 5
 BANDS, ROWS = 26, 5
 SKETCH, BITS = 1024, 4
+_PACKED = BANDS * ROWS * BITS // 64  # 64-bit words of the sketch that the first pass makes
 _BLOCK, _CARRIED = 1024, 2048  # rows compared at once; longest shingle set that travels with its sketch
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
@@ -85,11 +89,15 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = mix(key ^ minima[k])
             keys[:, band] = key
         edges = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
+        packed = np.zeros((n, _PACKED), dtype=np.uint64)
+        for k in range(_PACKED * 64 // BITS):
+            word, place = divmod(k * BITS, 64)
+            packed[:, word] |= (minima[k] & np.uint64(2 ** BITS - 1)) << np.uint64(place)
         listed = pa.ListArray.from_arrays(edges, pa.array(keys.reshape(-1).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(content[0].view(np.int64)),
-             pa.array(content[1].view(np.int64)), listed],
-            names=["doc_id", "n_shingles", "content_a", "content_b", "bands"])
+             pa.array(content[1].view(np.int64)), listed, pa.array([x.tobytes() for x in packed], pa.binary())],
+            names=["doc_id", "n_shingles", "content_a", "content_b", "bands", "packed"])
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +132,16 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return size - different >= size * agree - 6 * (size * agree * (1 - agree)) ** 0.5
 
 
+def _estimate(percent: int):
+    """:func:`may_be_similar` for two columns of first-pass sketches."""
+
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, _PACKED) for x in (a, b))
+        return pa.array(may_be_similar(left, right, percent))
+
+    return run
+
+
 def _new_links(percent: int):
     """Task over rows ordered by ``key``: links between a key's rows that join components still apart.
 
@@ -211,25 +229,40 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _apart(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups, with their group and the bucket's size."""
+    """The members of buckets that span several groups, with their group and the bucket's size.
+
+    Two near copies share many buckets, often with nobody else: buckets with equal members are one.
+    """
     group = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
     placed = entries.join(group, "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spans = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                       F.count(F.lit(1)).alias("n")).filter("least < most")
+                                       F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    spans = spans.filter("least < most").groupBy("n", "members").agg(F.min("band").alias("band"))
     return placed.join(spans.select("band", "n"), "band")
 
 
+def _in_blocks(apart: DataFrame) -> DataFrame:
+    """Bucket members, once for each pair of blocks of the bucket that they are compared in."""
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    return apart.select("*", own.alias("block")).select("*", other.alias("with")).select(
+        F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("key"), "doc_id", "component",
+        "block", (F.col("block") == F.col("with")).alias("inner"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs`` (``doc_id`` long, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own included, and
     ``kept`` marks that document. Null or wordless texts have no shingles and are linked with nothing.
-    Rows that repeat a ``doc_id`` with the same text give the same result each.
+    Rows that repeat a ``doc_id`` with the same text give the same result each. A row without a ``doc_id`` is in
+    the group of documents with an equal set, if there are any, and else in none; its ``kept`` is null.
     """
     texts = docs.select("doc_id", "text")
     signed = land(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, content_a long, content_b long, bands array<long>"), "near-duplicates")
+        _signatures, "doc_id long, n_shingles long, content_a long, content_b long, bands array<long>, packed binary"),
+        "near-duplicates")
     content = ["content_a", "content_b", "n_shingles"]
     copies = land(signed.filter("n_shingles > 0").groupBy(*content).agg(
         F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "near-duplicates")
@@ -247,17 +280,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     heads = entries.join(central, "band").filter("head != doc_id").groupBy("doc_id", "head").count().groupBy("doc_id").agg(
         F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-    links = land(confirmed(heads.withColumnRenamed("doc_id", "a"), shared, percent), "near-duplicates")
+    left = classes.select(F.col("doc_id").alias("a"), F.col("packed").alias("packed_a"))
+    right = classes.select(F.col("doc_id").alias("b"), F.col("packed").alias("packed_b"))
+    near = F.arrow_udf(_estimate(percent), "boolean")("packed_a", "packed_b")
+    heads = heads.withColumnRenamed("doc_id", "a").join(left, "a").join(right, "b").filter(near).select("a", "b")
+    links = land(confirmed(heads, shared, percent), "near-duplicates")
     apart = land(_apart(entries, links), "near-duplicates")
     sketched = shared.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _sketches, "doc_id long, sketch binary, shingles binary")
-    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    own, other = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
-    met = apart.select("*", own.alias("block")).select("*", other.alias("with")).select(
-        F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("key"), "doc_id", "component",
-        "block", (F.col("block") == F.col("with")).alias("inner"))
     known = land(classes.select("doc_id", "n_shingles").join(sketched, "doc_id"), "near-duplicates")
-    found = land(met.join(known, "doc_id").repartition("key").sortWithinPartitions("key").mapInArrow(
+    found = land(_in_blocks(apart).join(known, "doc_id").repartition("key").sortWithinPartitions("key").mapInArrow(
         _new_links(percent), "a long, b long, sure boolean").distinct(), "near-duplicates")
     long = land(confirmed(found.filter("not sure").select("a", "b"), shared, percent), "near-duplicates")
     links = links.unionByName(found.filter("sure").select("a", "b")).unionByName(long)
@@ -271,10 +303,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Of rows that repeat both ``doc_id`` and ``text``, one is kept.
+    Of rows that repeat both ``doc_id`` and ``text``, one is kept. Other rows without a ``doc_id`` all stay.
     """
     kept = near_duplicate_groups(docs, percent).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return only_ids(docs, kept).dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

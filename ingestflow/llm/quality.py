@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestflow.llm.rows import only_ids
 from ingestflow.llm.words import byte_view, inside, mix, slices, window_hashes, word_hashes
 from ingestflow.session import land
 from ingestflow.sources.tables import read_table
@@ -166,9 +167,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, keep_from: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that :func:`quality_scores` predicts to be bad."""
+    """``docs`` without the documents that :func:`quality_scores` predicts to be bad; those without an id all stay."""
     kept = quality_scores(docs, labels, keep_from).filter("predicted = 1").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return only_ids(docs, kept)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestflow.llm.rows import unused_name
 from ingestflow.llm.words import byte_view, inside, mix, slices, window_hashes, word_hashes, word_starts
 
 _SLICE_BYTES = 16 << 20
@@ -96,8 +97,9 @@ def _anchor_rows(level: Level, found: Level | None) -> Callable:
 
 
 def _window_rows(size: int, found: Level | None) -> Callable:
-    """Task giving every window that may repeat, with its place. ``settled``: a smaller document of the slice
-    holds the window too, so this one is known to repeat it."""
+    """Task giving every window that may repeat, once per document: its first ``place`` and, where it recurs there,
+    the places ``again``. ``settled``: a smaller document of the slice holds the window too, so this one is known
+    to repeat it; a document's settled windows need no comparison and share one row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_SLICE_BYTES):
@@ -106,12 +108,18 @@ def _window_rows(size: int, found: Level | None) -> Callable:
                 continue
             keys, docs = window_hashes(words, size)[at], batch.column("doc_id").to_numpy()[row]
             order, first, _ = _compared(keys, docs)
-            settled = np.empty(len(docs), dtype=bool)
-            settled[order] = docs[order] != first
-            keys[settled] = 0  # needs no comparison, and shuffles better without
+            known = docs[order] != first
+            settled = np.arange(len(order)) >= len(order) - known.sum()
+            order = np.concatenate([order[~known], np.sort(order[known])])
+            keys, docs, place = np.where(settled, np.uint64(0), keys[order]), docs[order], place[order].astype(np.int32)
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]) | (settled[1:] != settled[:-1])
+            more = np.diff(np.flatnonzero(new), append=len(order)) - 1
+            again = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(more)).astype(np.int32)), pa.array(place[~new]), mask=pa.array(more == 0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(docs), pa.array(place.astype(np.int32)), pa.array(settled)],
-                names=["key", "doc_id", "place", "settled"])
+                [pa.array(keys[new].view(np.int64)), pa.array(docs[new]), pa.array(place[new]), again,
+                 pa.array(settled[new])], names=["key", "doc_id", "place", "again", "settled"])
 
     return run
 
@@ -125,8 +133,9 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """``(doc_id, places)``: where windows start that a document with a smaller ``doc_id`` holds as well.
 
     ``docs`` needs ``doc_id`` (long, unique) and ``text``. Documents without such windows have no row.
+    Rows without a ``doc_id`` are not compared.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
     lengths = window_lengths(window)
     found: Level | None = None
     for level in zip(lengths, lengths[1:]):
@@ -136,10 +145,10 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         keys = (anchors.withColumn("across", across).filter("shared or across")
                 .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
         texts, found = texts.select("doc_id", "text").join(keys, "doc_id"), level
-    windows = texts.mapInArrow(_window_rows(window, found), "key long, doc_id long, place int, settled boolean")
+    windows = texts.mapInArrow(_window_rows(window, found), "key long, doc_id long, place int, again array<int>, settled boolean")
     return (windows.withColumn("first", F.min("doc_id").over(_by_key()))
             .filter("settled or first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+            .groupBy("doc_id").agg(F.concat(F.collect_list("place"), F.flatten(F.collect_list("again"))).alias("places")))
 
 
 def _cut(window: int) -> Callable:
@@ -178,19 +187,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     A word goes when a window of ``window`` words that covers it also occurs in a document with a smaller
     ``doc_id``; the first document keeps the passage, and repeats inside one document stay. Windows are judged
     on the input. A word takes the white space after it along; other text is unchanged. Null texts stay null
-    and count no words; texts shorter than the window never change. Other columns pass through, whatever
+    and count no words; texts shorter than the window and rows without a ``doc_id`` never change. Other columns pass through, whatever
     their names (only ``n_words`` and ``n_removed`` are replaced).
     """
     cut = F.arrow_udf(_cut(window), "text string, n_words long, n_removed long")
     others = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    found = repeated_windows(docs, window).select(F.col("doc_id").alias("_repeats_of"), F.col("places").alias("_places"))
+    owner, places, parts = (unused_name(docs, c) for c in ("owner", "places", "parts"))
+    found = repeated_windows(docs, window).select(F.col("doc_id").alias(owner), F.col("places").alias(places))
     # Like the joins before, this one reads the documents that have an id, so Spark shuffles the texts once.
     named, nameless = docs.select(*others).filter("doc_id is not null"), docs.select(*others).filter("doc_id is null")
-    joined = named.join(found, F.col("doc_id") == F.col("_repeats_of"), "left").unionByName(
-        nameless.withColumns({"_repeats_of": F.lit(None).cast("long"), "_places": F.lit(None).cast("array<int>")}))
-    done = joined.withColumn("_cut", cut("text", "_places"))
-    return done.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in others],
-                       "_cut.n_words", "_cut.n_removed")
+    joined = named.join(found, F.col("doc_id") == F.col(owner), "left").unionByName(
+        nameless.withColumns({owner: F.lit(None).cast("long"), places: F.lit(None).cast("array<int>")}))
+    done = joined.withColumn(parts, cut("text", places))
+    return done.select(*[F.col(f"{parts}.text").alias("text") if c == "text" else F.col(c) for c in others],
+                       f"{parts}.n_words", f"{parts}.n_removed")
 
 
 def passage_removal_report(spark, folder: str) -> DataFrame:

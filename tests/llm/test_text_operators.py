@@ -42,7 +42,9 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages(docs, texts, nothing):
+@pytest.mark.parametrize("bytes_at_once", [16 << 20, 300])
+def test_repeated_passages(docs, texts, nothing, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(substrings, "_SLICE_BYTES", bytes_at_once)  # 300: most texts are longer than a slice
     words = {i * 3: WORD.findall(t or "") for i, t in texts}
     first = {}
     for i in sorted(words):
@@ -109,6 +111,36 @@ def test_a_family_around_one_text_joins_over_it(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_a_window_that_recurs_in_one_document_is_compared_once(spark):
+    texts = [(1, "a b c d e f g h i j k l m " * 3000), (2, "x a b c d e f g h i j k l m " * 2)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(2, "doc_id")
+    rows = frame.mapInArrow(substrings._window_rows(13, None), "key long, doc_id long, place int, again array<int>, settled boolean")
+    assert rows.filter("doc_id = 1").count() == 13
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substrings.drop_repeated_passages(frame).collect()}
+    assert got == {1: (39000, 0, texts[0][1]), 2: (28, 26, "x x ")}
+
+
+def test_rows_without_an_id_and_columns_of_any_name(spark):
+    long = " ".join(f"w{i}" for i in range(40))
+    names = ["places", "owner", "parts", "taken_id", "share", "copy", "_places", "_rest"]
+    rows = [(i, t, "a", *range(8)) for i, t in [(None, long), (None, "no id"), (None, "no id"), (1, long), (2, long), (3, None)]]
+    frame = spark.createDataFrame(rows, f"doc_id long, text string, source string, {' int, '.join(names)} int")
+
+    def left(result):
+        assert set(result.columns) >= set(frame.columns)
+        assert all([r[c] for c in names] == list(range(8)) for r in result.collect())
+        return Counter((r.doc_id, r.text) for r in result.collect())
+
+    every = Counter((r[0], r[1]) for r in rows)
+    cut = left(substrings.drop_repeated_passages(frame))
+    assert cut == every - Counter([(2, long)]) + Counter([(2, "")])
+    assert left(near_duplicates.drop_near_duplicates(frame)) == Counter({k: 1 for k in every if k != (2, long)})
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert left(quality.drop_low_quality(frame, labels)) == every
+    assert left(quality.drop_low_quality(frame, labels, keep_from=0.9)) == Counter({k: n for k, n in every.items() if k[0] is None})
+    assert {i for i, _ in left(mixing.mixed_documents(frame, F.lit(1)))} == {1, 2}
+
+
 def test_packing_covers_every_id_once(docs, texts, nothing):
     config = tokenizer_config("byte_bpe_50k.json")
     plain = Tokenizer.from_str(config)
