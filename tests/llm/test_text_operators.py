@@ -201,19 +201,33 @@ def test_rule_counts(docs, texts, nothing):
     assert rules.judge_documents(nothing).count() == 0
 
 
-def test_texts_without_common_words_are_rejected(spark):
-    pick, common = random.Random(3), rules.COMMON_WORDS["en"]
+@pytest.mark.parametrize("lang", ["en", "a language of no list", None])
+def test_texts_without_common_words_are_rejected(spark, lang):
+    pick, common = random.Random(3), ["the", "of", "and", "to", "in", "a", "is", "that"]
     usual = [" ".join(pick.choice(common) if pick.random() < 0.15 else f"w{pick.randrange(9000)}" for _ in range(300))
              for _ in range(40)]
     strange = [" ".join(f"w{pick.randrange(9000)}" for _ in range(n)) for n in (49, 50, 300)]
-    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(usual + strange)], "doc_id long, text string, lang string")
-    for r in rules.text_counts(frame).collect():
+    frame = spark.createDataFrame([(i, t, lang) for i, t in enumerate(usual + strange)], "doc_id long, text string, lang string")
+    learned = rules.common_words(frame)
+    (row,) = learned.collect()
+    assert row.lang == lang and set(row.words[:8]) == set(common) and len(row.words) == 10
+    for r in rules.text_counts(frame, learned).collect():
         own = Counter((usual + strange)[r.doc_id].split())
-        assert r.common == [*(own[w] for w in common), sum(own.values()) - sum(own[w] for w in common)]
+        assert r.common == [*(own[w] for w in row.words), sum(own.values()) - sum(own[w] for w in row.words)]
     got = {r.doc_id: r.kept for r in rules.judge_documents(frame).collect()}
     assert got == {i: i < 41 for i in range(43)}
 
 
+def test_common_words_are_those_of_most_documents(docs, texts, nothing):
+    for number in (1, 10, 1000):
+        held = defaultdict(Counter)
+        for i, t in texts:
+            held[[None, "en", "xx"][i % 3]].update(set(WORD.findall(t or "")))
+        want = {k: sorted(c, key=lambda w: (-c[w], w.encode()))[:number] for k, c in held.items()}
+        assert {r.lang: r.words for r in rules.common_words(docs, number).collect()} == want
+    assert rules.common_words(nothing).count() == 0
+
+
 def test_mix_meets_its_targets(docs, texts, nothing):
     got = mixing.mix_sources(docs, mixing.rising_weights(), block=4).collect()
     assert len(got) == len(texts)
