@@ -7,7 +7,7 @@ forms (rebuild, resume) share the same steps.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from ingestflow.sources.tables import stream_table, table_path
 from ingestflow.sources.topic import ENVELOPE_SCHEMA, read_topic
 from ingestflow.streaming import runner
 from ingestflow.streaming.jobs import incremental_load
+from ingestflow.streaming.seen import once_per_offset
 
 LOADER_QUERY = "users_to_table"
 INSPECT_SECONDS = 100  # how long the diagnostic consumer listens to a live topic
@@ -73,10 +74,11 @@ def encode_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return encode_json(users, P.STORED_FIELDS, keep=["id"], as_binary=False)
 
 
-def once_per_position(stream: DataFrame, dedupe_copies: bool) -> DataFrame:
-    """A stream with each position once. An archive replay can repeat a position and needs this (the
-    stream then keeps one state entry per position seen); a Kafka source never repeats one."""
-    return stream.dropDuplicates(POSITION) if dedupe_copies else stream
+def listing_batch(out_dir: str, dedupe_copies: bool, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch: write what ``prepare`` makes of each batch to ``out_dir``/out. An archive replay can repeat a
+    position and needs ``dedupe_copies``, which leaves out positions seen before; a Kafka source never repeats one."""
+    sink = runner.upsert_log(f"{out_dir}/out", prepare)
+    return once_per_offset(sink, f"{out_dir}/seen") if dedupe_copies else sink
 
 
 def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir: str | None = None,
@@ -93,13 +95,13 @@ def dump_topic(spark: SparkSession, folder: str, topic: str = P.TOPIC, out_dir:
         src = read_topic(spark, topic, starting_offsets="latest", kafka_options=kafka_options, stream=True)
     else:
         src = read_topic(spark, topic, path=table_path(folder, "profile_messages"), stream=True)
-    listed = inspect_topic(once_per_position(src, dedupe_copies), topic)
-    writer = runner.file_sink(listed, f"{out_dir}/out")
+    listed = inspect_topic(src, topic)
+    writer = listed.writeStream.foreachBatch(listing_batch(out_dir, dedupe_copies))
     if kafka_options is not None:
         runner.run_for(writer, f"{out_dir}/checkpoint", seconds)
     else:
         runner.run_to_end(writer, f"{out_dir}/checkpoint")
-    return spark.read.schema(listed.schema).parquet(f"{out_dir}/out")
+    return runner.appended(spark, f"{out_dir}/out", listed.schema)
 
 
 ARCHIVE_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField("day", StringType())])
@@ -329,19 +331,20 @@ def messages_per_minute_stream(spark: SparkSession, folder: str, out_dir: str |
                                dedupe_copies: bool = True) -> DataFrame:
     """Streaming throughput monitor: messages and valid-id messages per one-minute window of create time.
 
-    No watermark: a late message still updates its window. Each micro-batch emits the windows it changed
-    (update mode) into an upsert log; the current counts are the latest row per window.
+    A late message still counts in its window. Each micro-batch writes the counts of its own messages; the current
+    counts are their sums, so the stream keeps no state but the offsets it has seen.
     """
     out_dir = out_dir or new_job_dir(spark, "messages_per_minute_stream")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    msgs = message_ids(once_per_position(src, dedupe_copies))
-    counts = msgs.groupBy(F.window("timestamp", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("key_status") == ids.VALID, 1)).alias("valid"))
-    out = counts.select(F.col("w.start").alias("window_start"), "messages", "valid")
-    writer = out.writeStream.outputMode("update").foreachBatch(runner.upsert_log(f"{out_dir}/log"))
-    runner.run_to_end(writer, f"{out_dir}/checkpoint")
-    return runner.read_upsert_log(spark, f"{out_dir}/log", MINUTE_SCHEMA, ["window_start"])
+
+    def per_minute(batch: DataFrame) -> DataFrame:
+        counts = message_ids(batch).groupBy(F.window("timestamp", "1 minute").alias("w")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("key_status") == ids.VALID, 1)).alias("valid"))
+        return counts.select(F.col("w.start").alias("window_start"), "messages", "valid")
+
+    runner.run_to_end(src.writeStream.foreachBatch(listing_batch(out_dir, dedupe_copies, per_minute)), f"{out_dir}/checkpoint")
+    return runner.appended(spark, f"{out_dir}/out", MINUTE_SCHEMA).groupBy("window_start").agg(
+        F.sum("messages").alias("messages"), F.sum("valid").alias("valid"))
 
 
 def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -349,12 +352,12 @@ def message_status_counts_stream(spark: SparkSession, folder: str, out_dir: str
     """Streaming quality monitor: running message counts by id status (valid, null_key, invalid_key)."""
     out_dir = out_dir or new_job_dir(spark, "message_status_counts_stream")
     src = read_topic(spark, P.TOPIC, path=table_path(folder, "profile_messages"), stream=True)
-    msgs = message_ids(once_per_position(src, dedupe_copies))
-    counts = msgs.groupBy(F.col("key_status").alias("status")).agg(F.count(F.lit(1)).alias("messages"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(runner.upsert_log(f"{out_dir}/log"))
-    runner.run_to_end(writer, f"{out_dir}/checkpoint")
-    return runner.read_upsert_log(spark, f"{out_dir}/log", STATUS_SCHEMA, ["status"])
 
+    def per_status(batch: DataFrame) -> DataFrame:
+        return message_ids(batch).groupBy(F.col("key_status").alias("status")).agg(F.count(F.lit(1)).alias("messages"))
+
+    runner.run_to_end(src.writeStream.foreachBatch(listing_batch(out_dir, dedupe_copies, per_status)), f"{out_dir}/checkpoint")
+    return runner.appended(spark, f"{out_dir}/out", STATUS_SCHEMA).groupBy("status").agg(F.sum("messages").alias("messages"))
 
 
 # Reference statements (DuckDB dialect) stating what the jobs above return, used to test them.

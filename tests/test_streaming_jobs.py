@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 import bruteforce as B
 from ingestflow.operators.tables import latest_by_key
 from ingestflow.plans import profiles as P
-from ingestflow.streaming import jobs, runner
+from ingestflow.streaming import jobs, runner, seen
 from ingestflow.sources.tables import stream_table
 
 
@@ -66,3 +66,35 @@ def test_bounded_ingest_leaves_the_rest_to_the_next_run(spark, tmp_path):
 
 def broken(batch, batch_id):
     raise ValueError("broken sink")
+
+
+def test_each_offset_is_handed_on_once(spark, tmp_path):
+    schema = "topic string, partition int, offset long, text string"
+    batches = [
+        [("a", 0, o) for o in (0, 1, 2, 2, 3, 7)] + [("a", 1, 5)],
+        [("a", 0, o) for o in (3, 4, 5, 7, 8)] + [("b", 0, 3), ("a", 1, 5), ("b", 0, 3)],
+        [("a", 0, o) for o in range(12)],
+        [],
+    ]
+    got: dict[int, list[tuple]] = {}
+
+    def keep(rows, batch_id):
+        got[batch_id] = sorted(tuple(r)[:3] for r in rows.collect())
+
+    hand_on = seen.once_per_offset(keep, str(tmp_path / "seen"))
+    had: set[tuple] = set()
+    for n, rows in enumerate(batches):
+        frame = spark.createDataFrame([(*r, "made up") for r in rows], schema)
+        for _ in range(2):  # the second time as after a failure: the same rows again
+            hand_on(frame, n)
+            assert got[n] == sorted(set(rows) - had)
+        had |= set(rows)
+    kept = spark.read.parquet(*runner.committed(spark, runner.batch_folder(str(tmp_path / "seen"), 3)))
+    assert {tuple(r) for r in kept.collect()} == {("a", 0, 0, 12), ("a", 1, 5, 6), ("b", 0, 3, 4)}
+
+
+def test_intervals_grow_with_gaps(spark):
+    offsets = spark.range(5000).filter("id % 1000 <> 999").selectExpr("'a' topic", "0 partition", "id offset")
+    runs = seen.merge_intervals(seen.offset_intervals(offsets, block=64))
+    assert sorted((r.first, r.end) for r in runs.select("first", "end").collect()) == [
+        (k * 1000, k * 1000 + 999) for k in range(5)]
