@@ -1,16 +1,19 @@
 """Exact top-k search by inner product, with a pivot table to leave out candidates.
 
-Some hundred of the vectors serve as pivots, and every vector's distances to them are computed once. For a query and
-a candidate, the largest difference of their pivot distances is a lower bound of their own distance, and so gives an
-upper bound of their inner product. Pivots near the query tell most, so they lie where the data lie. A query looks at the candidates in the order of that bound and stops when its k-th best
-score is above the next bound, so the result is exact.
-
-Vectors are packed into blocks. Candidate blocks are dealt into cells, and every query block meets every cell;
-each meeting yields k rows per query, of which the best k remain.
+Some hundred of the vectors serve as pivots, and candidates are grouped by their nearest one. For a query and a group, the
+gap between the query's distance to a pivot and the group's range of distances to it is a lower bound of their own
+distance, and so gives an upper bound of their inner products. Pivots near the query tell most, so each query asks its
+nearest ones. Groups whose bound is below k scores that a query has already found are left out. The others are scored in
+rounded numbers first, and the candidates that may be among the k best then in whole numbers, so the result is exact.
+
+Candidates are dealt into cells of bounded size, one for each task. Small blocks of queries visit every cell one after the
+other, so a task's memory doesn't grow with their number; each visit yields k rows per query, of which the best k remain.
+Only the vectors travel: a cell works out its distances to the pivots when its first query arrives.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,9 +24,10 @@ from pyspark.sql import functions as F
 
 from ingestflow.sources.tables import read_table
 
-PIVOTS = 256
-_BLOCK, _CELL_ROWS, _STEP = 4096, 32_768, 256
-_BLOCKS = "dim int, ids binary, vectors binary, distances binary"
+PIVOTS, _ASKED_PIVOTS = 256, 16
+_BLOCK, _LEAST_CELL_ROWS, _CELL_ROWS = 1024, 16_384, 131_072
+_FIRST, _STEP, _CAPS = 64, 4096, 2 ** 24
+_BLOCKS = "dim int, width int, ids binary, vectors binary"
 
 
 def whole_vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,17 +55,15 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
 
 
-def _blocks(pivots: dict[int, np.ndarray]) -> Callable:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, whole in (found for batch in batches for found in whole_vectors(batch)):
-            dim = whole.shape[1]
-            for at in range(0, len(whole), _BLOCK):
-                some = whole[at:at + _BLOCK]
-                yield pa.RecordBatch.from_pydict(
-                    {"dim": pa.array([dim], pa.int32()), "ids": [ids[at:at + _BLOCK].tobytes()], "vectors": [some.tobytes()],
-                     "distances": [pivot_distances(some, pivots.get(dim, some[:0])).tobytes()]})
-
-    return run
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of one length, packed in the narrowest whole numbers that hold them."""
+    for ids, whole in (found for batch in batches for found in whole_vectors(batch)):
+        for at in range(0, len(whole), _BLOCK):
+            some = whole[at:at + _BLOCK]
+            width = next((w for w in (2, 4) if -2 ** (8 * w - 1) <= some.min() and some.max() < 2 ** (8 * w - 1)), 8)
+            yield pa.RecordBatch.from_pydict(
+                {"dim": pa.array([whole.shape[1]], pa.int32()), "width": pa.array([width], pa.int32()),
+                 "ids": [ids[at:at + _BLOCK].tobytes()], "vectors": [some.astype(f"i{width}").tobytes()]})
 
 
 def score_bounds(away: np.ndarray, q_away: np.ndarray, squares: np.ndarray, q_square: float) -> np.ndarray:
@@ -76,35 +78,91 @@ def best_of_block(query: np.ndarray, query_id: int, vectors: np.ndarray, ids: np
                   k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best candidates, ties to the smaller id; ``bounds`` cap the scores, and
     candidates whose bound is below the ``k``-th best score are not looked at."""
-    order = np.argsort(-bounds, kind="stable")
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for at in range(0, len(order), _STEP):
-        if len(best) == k and best[-1] > bounds[order[at]]:
-            break
-        some = order[at:at + _STEP]
+    split = len(bounds) - min(_FIRST, len(bounds))
+    order = np.argpartition(bounds, split) if split else np.arange(len(bounds))
+    some, rest = order[split:], order[:split]
+    while len(some):
         some = some[ids[some] != query_id]
-        all_ids, scores = np.append(best_ids, ids[some]), np.append(best, vectors[some] @ query)
+        scores = vectors[some] @ query
+        if len(best) == k:
+            some, scores = some[scores >= best[-1]], scores[scores >= best[-1]]
+        all_ids, scores = np.append(best_ids, ids[some]), np.append(best, scores)
         top = np.lexsort((all_ids, -scores))[:k]
         best_ids, best = all_ids[top], scores[top]
+        if len(best) == k:
+            rest = rest[bounds[rest] >= best[-1]]
+        some, rest = rest[:_STEP], rest[_STEP:]
     return best_ids, best
 
 
-def _search(k: int) -> Callable:
+class Cell:
+    """Candidates of one length that are searched together, grouped by their nearest pivot."""
+
+    def __init__(self, blocks: list[tuple[np.ndarray, np.ndarray]], pivots: np.ndarray):
+        ids, whole = (np.concatenate(parts) for parts in zip(*blocks))
+        nearest = np.zeros(len(ids), int)
+        if len(pivots):
+            nearest = np.concatenate([pivot_distances(v, pivots).argmin(axis=0) for _, v in blocks])
+        order = np.argsort(nearest, kind="stable")
+        starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+        self.ids, self.whole, self.pivots = ids[order], whole[order], pivots
+        self.rounded = self.whole.astype(np.float32)
+        self.groups = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(ids)))]
+        ranges = []
+        for group in self.groups:  # all distances at once would take more memory than the vectors
+            away = pivot_distances(self.whole[group], pivots)
+            squares = (self.whole[group].astype(float) ** 2).sum(axis=1)
+            ranges.append((away.min(axis=1), away.max(axis=1), squares.max()))
+        self.least, self.most, self.squares = (np.stack(ends, axis=-1) for ends in zip(*ranges))
+
+    def score_caps(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For every query and candidate, a number that their score doesn't exceed: minus infinity where the pivots
+        rule the candidate out of the ``k`` best, else the score with room for rounding."""
+        squares, away = (queries.astype(float) ** 2).sum(axis=1), pivot_distances(queries, self.pivots)
+        bounds = np.empty((len(queries), len(self.groups)))
+        for i, near in enumerate(np.argsort(away, axis=0)[:_ASKED_PIVOTS].T):
+            # the distance in a group's range that is nearest to the query's own
+            closest = np.clip(away[near, i, None], self.least[near], self.most[near])
+            bounds[i] = score_bounds(closest, away[near, i], self.squares, squares[i])
+        room = ((queries.shape[1] + 4) * 2.0 ** -23 * np.sqrt(squares * self.squares.max()) + 1e-6).astype(np.float32)[:, None]
+        rounded, caps = queries.astype(np.float32), np.full((len(queries), len(self.ids)), -np.inf, np.float32)
+        first, reached = bounds.argmax(axis=1), np.full(len(queries), -np.inf)
+        for g, group in enumerate(self.groups):
+            asking = np.flatnonzero(first == g)
+            if len(asking) and group.stop - group.start > k:  # one of them may be the query itself
+                caps[asking, group] = rounded[asking] @ self.rounded[group].T + room[asking]
+                reached[asking] = np.partition(caps[asking, group], -k - 1, axis=1)[:, -k - 1] - 2.0 * room[asking, 0]
+        for g, group in enumerate(self.groups):
+            asking = np.flatnonzero(bounds[:, g] >= reached)
+            caps[asking, group] = rounded[asking] @ self.rounded[group].T + room[asking]
+        return caps
+
+    def best(self, q_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
+        """The ``k`` best candidates of every query."""
+        found, some = [], max(_CAPS // len(self.ids), 1)
+        for at in range(0, len(queries), some):
+            caps = self.score_caps(queries[at:at + some], k)
+            for q_id, query, own in zip(q_ids[at:at + some], queries[at:at + some].astype(np.int64), caps):
+                ids, scores = best_of_block(query, q_id, self.whole, self.ids, own, k)
+                found.append((np.full(len(ids), q_id), ids, scores))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                          names=["query_id", "vec_id", "score"])
+
+
+def _search(pivots: dict[int, np.ndarray], k: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                q_ids, ids = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "ids"))
-                queries, vectors = (np.frombuffer(pair[c], np.int64).reshape(-1, pair["dim"]) for c in ("q_vectors", "vectors"))
-                q_away, away = (np.frombuffer(pair[c], np.float32).reshape(-1, n) for c, n in (
-                    ("q_distances", len(queries)), ("distances", len(vectors))))
-                squares = (vectors.astype(float) ** 2).sum(axis=1)
-                found = []
-                for i, query in enumerate(queries):
-                    bounds = score_bounds(away, q_away[:, i], squares, float((query.astype(float) ** 2).sum()))
-                    near, scores = best_of_block(query, q_ids[i], vectors, ids, bounds, k)
-                    found.append((np.full(len(near), q_ids[i]), near, scores))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                                 names=["query_id", "vec_id", "score"])
+        waiting, cells = defaultdict(list), {}
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            dim, ids = row["dim"], np.frombuffer(row["ids"], np.int64)
+            vectors = np.frombuffer(row["vectors"], f"i{row['width']}").reshape(-1, dim)
+            if not row["is_query"]:  # these come first
+                waiting[dim].append((ids, vectors))
+                continue
+            if dim in waiting:
+                cells[dim] = Cell(waiting.pop(dim), pivots.get(dim, vectors[:0]))
+            if dim in cells:
+                yield cells[dim].best(ids, vectors, k)
 
     return run
 
@@ -118,14 +176,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     take no part, and vectors of different lengths do not meet.
     """
     rows = vectors.select("vec_id", "embedding").filter("vec_id is not null")
-    blocks_of = _blocks(pivots_of(rows))
-    queries = rows.filter(is_query)
-    n_cells = -(-rows.count() // _CELL_ROWS) or 1
-    packed = queries.repartition(-(-queries.count() // _BLOCK) or 1).mapInArrow(blocks_of, _BLOCKS).select(
-        "dim", *[F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "distances")],
-        F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))).alias("cell"))
-    blocks = rows.mapInArrow(blocks_of, _BLOCKS).withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(n_cells)).cast("int"))
-    found = blocks.join(packed, ["cell", "dim"]).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    queries, n_rows = rows.filter(is_query), rows.count()
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_cells = max(-(-n_rows // _CELL_ROWS), min(tasks, n_rows // _LEAST_CELL_ROWS), 1)
+    blocks = rows.mapInArrow(_blocks, _BLOCKS).select(
+        "*", F.pmod(F.xxhash64("ids"), F.lit(n_cells)).cast("int").alias("cell"), F.lit(False).alias("is_query"))
+    visits = queries.repartition(-(-queries.count() // (4 * _BLOCK)) or 1).mapInArrow(_blocks, _BLOCKS).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))).alias("cell"), F.lit(True).alias("is_query"))
+    found = blocks.unionByName(visits).repartitionById(n_cells, F.col("cell")).sortWithinPartitions("is_query").mapInArrow(
+        _search(pivots_of(rows), k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

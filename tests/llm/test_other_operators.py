@@ -62,6 +62,33 @@ def test_pivots_rule_out_candidates():
     assert sum(looked_at) < 20 * 3000 / 2
 
 
+def test_queries_visit_cells_one_block_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_CELL_ROWS", 500)
+    rng = np.random.default_rng(4)
+    whole = rng.integers(-300, 300, size=(3000, 16))
+    rows = [(i, [x / 256 for x in v]) for i, v in enumerate(whole.tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest_vectors(frame, F.lit(True), 3)
+    scores = whole @ whole.T
+    want = {(q, n + 1, i, int(scores[q, i])) for q in range(3000) for n, i in enumerate(
+        [i for i in np.lexsort((np.arange(3000), -scores[q]))[:4].tolist() if i != q][:3])}
+    assert {tuple(r) for r in found.collect()} == want
+    # A join would hold all queries of a cell in memory at once.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pivots_rule_out_groups():
+    rng = np.random.default_rng(9)
+    centres = rng.integers(-200, 200, size=(30, 64))
+    vectors = np.repeat(centres, 100, axis=0) + rng.integers(-15, 15, size=(3000, 64))
+    cell = nearest.Cell([(np.arange(3000), vectors)], vectors[::50])
+    queries = vectors[::150]
+    caps, scores = cell.score_caps(queries, 5), queries @ cell.whole.T
+    assert (caps[np.isfinite(caps)] >= scores[np.isfinite(caps)]).all()
+    assert (np.isfinite(caps) | (scores < np.sort(scores, axis=1)[:, -6:-5])).all()
+    assert np.isinf(caps).mean() > 0.5
+
+
 def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     rows = [(1, "https://WWW.Example.com/en/1?x=1"), (2, "http://m.example.com/en/"), (3, "http://example.com/de/2#a"),
             (4, "http://notexample.com/en/"), (5, "http://a.net/es/3"), (6, "http://a.net/en/3"), (7, None), (8, "mailto:x"),
